@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators.closure import ClosureIndex
-from hierarchy_engine.workspace import materialize
+from hierarchy_engine.workspace import keep
 
 _SALT = "_salt"
 _N_SALT = "_n_salt"
@@ -33,30 +33,37 @@ def hot_keys(big: DataFrame, key: str, partitions: int | None = None) -> DataFra
     ``total / partitions`` rows, so there are fewer hot keys than partitions.
     """
     partitions = partitions or _target_partitions(big)
-    counts = materialize(big.groupBy(key).agg(F.count(F.lit(1)).alias(_COUNT)))
+    counts = keep(big.groupBy(key).agg(F.count(F.lit(1)).alias(_COUNT)))
     stats = counts.agg(F.sum(_COUNT).alias("total"), F.max(_COUNT).alias("top")).first()
     total, top = int(stats["total"] or 0), int(stats["top"] or 0)
     share = max(-(-total // partitions), 1)
     if top <= share:
+        counts.unpersist()
         return None
     return counts.where(F.col(_COUNT) > share).select(
         key, F.ceil(F.col(_COUNT) / F.lit(share)).cast("int").alias(_N_SALT)
     )
 
 
+_DETECT = object()
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
     salt_from: Sequence[str],
-    partitions: int | None = None,
+    hot: DataFrame | None | object = _DETECT,
 ) -> DataFrame:
     """Inner equi-join of ``big`` and ``small`` on ``key`` that splits hot keys of ``big``.
 
     ``salt_from`` are columns of ``big`` whose hash spreads a hot key's rows;
     the salt is deterministic, so a retried task sees the same assignment.
+    ``hot`` is a table from :func:`hot_keys` (None: no hot key); by default
+    it is detected from ``big``.
     """
-    hot = hot_keys(big, key, partitions)
+    if hot is _DETECT:
+        hot = hot_keys(big, key)
     if hot is None:
         return big.join(small, key)
     hot = F.broadcast(hot)
@@ -70,24 +77,34 @@ def salted_join(
     return salted_big.drop(_N_SALT).join(spread_small.drop(_N_SALT), [key, _SALT]).drop(_SALT)
 
 
-def encode_facts(facts: DataFrame, dictionary: DataFrame) -> DataFrame:
+def encode_facts(facts: DataFrame, dictionary: DataFrame, hot: DataFrame | None | object = _DETECT) -> DataFrame:
     """Facts with the concept replaced by its interval id: ``(instance, lo, src, line_no)``.
 
     Facts on concepts outside the dictionary are dropped; repeats stay.
     """
     ids = dictionary.select("concept", "lo")
-    return salted_join(facts.select("src", "line_no", "instance", "concept"), ids, "concept", ["src", "line_no"]).select(
-        "instance", "lo", "src", "line_no"
-    )
+    return salted_join(
+        facts.select("src", "line_no", "instance", "concept"), ids, "concept", ["src", "line_no"], hot
+    ).select("instance", "lo", "src", "line_no")
 
 
-def interval_answers(subconcepts: DataFrame, encoded_facts: DataFrame) -> DataFrame:
+def hot_ids(hot: DataFrame | None, dictionary: DataFrame) -> DataFrame | None:
+    """Hot fact concepts keyed by interval id instead of name."""
+    if hot is None:
+        return None
+    return hot.join(dictionary.select("concept", "lo"), "concept").select("lo", _N_SALT)
+
+
+def interval_answers(
+    subconcepts: DataFrame, encoded_facts: DataFrame, hot: DataFrame | None | object = _DETECT
+) -> DataFrame:
     """Bag answers ``(query_id, instance)`` from per-query subconcept ids ``(query_id, lo)``."""
     return salted_join(
         encoded_facts.select("lo", "instance", "src", "line_no"),
         subconcepts.select("query_id", "lo"),
         "lo",
         ["src", "line_no"],
+        hot,
     ).select("query_id", "instance")
 
 
@@ -119,13 +136,14 @@ def closure_superconcepts(workload: DataFrame, index: ClosureIndex) -> DataFrame
     return above.join(index.ids, "id").select("query_id", "concept")
 
 
-def fact_answers(subconcepts: DataFrame, facts: DataFrame) -> DataFrame:
+def fact_answers(subconcepts: DataFrame, facts: DataFrame, hot: DataFrame | None | object = _DETECT) -> DataFrame:
     """Bag answers with their source: ``(query_id, instance, concept)`` for facts on a subconcept."""
     return salted_join(
         facts.select("concept", "instance", "src", "line_no"),
         subconcepts.select("query_id", "concept"),
         "concept",
         ["src", "line_no"],
+        hot,
     ).select("query_id", "instance", "concept")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.iteration import semi_naive
 from hierarchy_engine.operators.ranking import global_rank
-from hierarchy_engine.workspace import materialize
+from hierarchy_engine.workspace import keep
 
 PAIR_KEY = ["ancestor_id", "descendant_id"]
 
@@ -42,9 +42,7 @@ def transitive_closure(encoded_edges: DataFrame, state_dir: str | None = None) -
     joins only the newest pairs to them. With ``state_dir`` each completed
     round is kept there and a restarted job resumes after the last one.
     """
-    links = materialize(
-        encoded_edges.select("parent_id", "child_id").distinct().repartition("parent_id")
-    )
+    links = keep(encoded_edges.select("parent_id", "child_id").distinct())
     seed = links.select(F.col("parent_id").alias("ancestor_id"), F.col("child_id").alias("descendant_id"))
 
     def extend(delta: DataFrame, _known: DataFrame) -> DataFrame:
@@ -64,8 +62,8 @@ class ClosureIndex:
 
 def build_closure_index(edges: DataFrame, state_dir: str | None = None) -> ClosureIndex:
     """Ids and closure pairs for distinct ``(parent, child)`` edges."""
-    ids = materialize(concept_ids(graph.concepts(edges)))
-    pairs = materialize(transitive_closure(encode_edges(edges, ids), state_dir=state_dir))
+    ids = keep(concept_ids(graph.concepts(edges)))
+    pairs = keep(transitive_closure(encode_edges(edges, ids), state_dir=state_dir))
     return ClosureIndex(ids=ids, pairs=pairs)
 
 

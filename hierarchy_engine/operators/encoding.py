@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hierarchy_engine.functions import MAX_CODE_BITS, aligned_low, bit_length, shift_left
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.ranking import global_rank, rank_within_groups
-from hierarchy_engine.workspace import materialize
+from hierarchy_engine.workspace import keep, materialize, materialize_observed
 
 
 class EncodingError(ValueError):
@@ -57,8 +57,10 @@ def sibling_codes(forest: DataFrame) -> DataFrame:
 
 def root_codes(root_concepts: DataFrame) -> DataFrame:
     """Local ids of the roots: ``(concept, local_id, local_bits)``; all share ``local_bits``."""
-    ranked = materialize(global_rank(root_concepts.select("concept"), ["concept"], "local_id", start=1))
-    n_roots = ranked.count()
+    ranked, seen = materialize_observed(
+        global_rank(root_concepts.select("concept"), ["concept"], "local_id", start=1), F.count(F.lit(1)).alias("n")
+    )
+    n_roots = int(seen["n"])
     local_bits = max(n_roots, 1).bit_length()
     return ranked.select(
         "concept",
@@ -73,17 +75,18 @@ def forest_depths(root_concepts: DataFrame, forest: DataFrame) -> DataFrame:
     Concepts on or below a cycle of representative edges are never reached
     and are absent.
     """
-    children = materialize(forest.select("parent", "child").repartition("parent"))
+    children = keep(forest.select("parent", "child"))
     level = materialize(root_concepts.select("concept", F.lit(0).alias("depth")))
     levels = [level]
     while True:
         above = level.select(F.col("concept").alias("parent"), F.col("depth").alias("_parent_depth"))
-        nxt = materialize(
+        nxt, seen = materialize_observed(
             above.join(children, "parent").select(
                 F.col("child").alias("concept"), (F.col("_parent_depth") + 1).alias("depth")
-            )
+            ),
+            F.count(F.lit(1)).alias("n"),
         )
-        if nxt.isEmpty():
+        if not seen["n"]:
             break
         levels.append(nxt)
         level = nxt
@@ -97,6 +100,7 @@ class PathCodes:
     codes: DataFrame
     width: int
     n_encoded: int
+    bit_lengths: list[int]
 
 
 def path_codes(roots: DataFrame, siblings: DataFrame, n_concepts: int | None = None) -> PathCodes:
@@ -105,19 +109,24 @@ def path_codes(roots: DataFrame, siblings: DataFrame, n_concepts: int | None = N
     Raises :class:`EncodingError` when a code needs more than 62 bits or when
     ``n_concepts`` is given and some concept is not reached from any root.
     """
-    children = materialize(siblings.select("parent", "concept", "local_id", "local_bits").repartition("parent"))
-    level = materialize(
+    children = keep(siblings.select("parent", "concept", "local_id", "local_bits"))
+    metrics = (
+        F.count(F.lit(1)).alias("n"),
+        F.max("bits").alias("w"),
+        F.collect_set("bits").alias("lengths"),
+    )
+    level, seen = materialize_observed(
         roots.select(
             "concept",
             F.col("local_id").alias("code"),
             F.col("local_bits").alias("bits"),
             F.lit(0).alias("depth"),
-        )
+        ),
+        *metrics,
     )
-    stats = level.agg(F.count(F.lit(1)).alias("n"), F.max("bits").alias("w")).first()
-    n_encoded, width = int(stats["n"]), int(stats["w"] or 0)
+    n_encoded, width, lengths = int(seen["n"]), int(seen["w"] or 0), set(seen["lengths"] or [])
     levels = [level]
-    while stats["n"]:
+    while seen["n"]:
         if width > MAX_CODE_BITS:
             raise EncodingError(
                 f"codes need {width} bits, more than {MAX_CODE_BITS}; use the closure strategy"
@@ -128,18 +137,19 @@ def path_codes(roots: DataFrame, siblings: DataFrame, n_concepts: int | None = N
             F.col("bits").alias("_parent_bits"),
             F.col("depth").alias("_parent_depth"),
         )
-        nxt = materialize(
+        nxt, seen = materialize_observed(
             above.join(children, "parent").select(
                 "concept",
                 (shift_left(F.col("_parent_code"), F.col("local_bits")) + F.col("local_id")).alias("code"),
                 (F.col("_parent_bits") + F.col("local_bits")).alias("bits"),
                 (F.col("_parent_depth") + 1).alias("depth"),
-            )
+            ),
+            *metrics,
         )
-        stats = nxt.agg(F.count(F.lit(1)).alias("n"), F.max("bits").alias("w")).first()
-        if stats["n"]:
-            n_encoded += int(stats["n"])
-            width = max(width, int(stats["w"]))
+        if seen["n"]:
+            n_encoded += int(seen["n"])
+            width = max(width, int(seen["w"]))
+            lengths |= set(seen["lengths"])
             levels.append(nxt)
             level = nxt
     if width > MAX_CODE_BITS:
@@ -149,7 +159,7 @@ def path_codes(roots: DataFrame, siblings: DataFrame, n_concepts: int | None = N
             f"{n_concepts - n_encoded} concepts are not reached from any root along "
             "representative edges (a cycle of smallest parents); use the closure strategy"
         )
-    return PathCodes(codes=_union_all(levels), width=width, n_encoded=n_encoded)
+    return PathCodes(codes=_union_all(levels), width=width, n_encoded=n_encoded, bit_lengths=sorted(lengths))
 
 
 def interval_dictionary(codes: DataFrame, width: int) -> DataFrame:
@@ -184,6 +194,7 @@ class IntervalIndex:
     dictionary: DataFrame
     exceptions: DataFrame
     width: int
+    bit_lengths: list[int]
     codes: DataFrame | None = None
 
 
@@ -191,14 +202,20 @@ def build_interval_index(
     edges: DataFrame, all_concepts: DataFrame | None = None, forest: DataFrame | None = None
 ) -> IntervalIndex:
     """Encode distinct ``(parent, child)`` edges; raises :class:`EncodingError` when impossible."""
-    all_concepts = materialize(graph.concepts(edges)) if all_concepts is None else all_concepts
-    forest = materialize(graph.spanning_forest(edges)) if forest is None else forest
+    all_concepts = keep(graph.concepts(edges)) if all_concepts is None else all_concepts
+    forest = keep(graph.spanning_forest(edges)) if forest is None else forest
     extra = graph.extra_edges(edges, forest)
     root_concepts = all_concepts.join(forest.select(F.col("child").alias("concept")), "concept", "left_anti")
     encoded = path_codes(root_codes(root_concepts), sibling_codes(forest), all_concepts.count())
-    dictionary = materialize(interval_dictionary(encoded.codes, encoded.width))
-    exceptions = materialize(exception_index(extra, dictionary))
-    return IntervalIndex(dictionary=dictionary, exceptions=exceptions, width=encoded.width, codes=encoded.codes)
+    dictionary = keep(interval_dictionary(encoded.codes, encoded.width))
+    exceptions = keep(exception_index(extra, dictionary))
+    return IntervalIndex(
+        dictionary=dictionary,
+        exceptions=exceptions,
+        width=encoded.width,
+        bit_lengths=encoded.bit_lengths,
+        codes=encoded.codes,
+    )
 
 
 def interval_index_checks(dictionary: DataFrame, all_concepts: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.functions import interval_prefix
 from hierarchy_engine.operators.iteration import semi_naive
-from hierarchy_engine.workspace import materialize
+from hierarchy_engine.workspace import keep
 
 _B = "_bits"
 _P = "_prefix"
@@ -70,18 +70,19 @@ def concept_bounds(workload: DataFrame, dictionary: DataFrame) -> DataFrame:
     return workload.join(dictionary, "concept").select("query_id", "lo", "hi", "bits")
 
 
-def tree_descendants(bounds: DataFrame, dictionary: DataFrame, width: int) -> DataFrame:
-    """Concepts inside each query's own interval, itself included: ``(query_id, concept)``."""
-    probes = materialize(bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P)))
-    lengths = bit_lengths(probes, _B)
+def tree_descendants(bounds: DataFrame, dictionary: DataFrame, width: int, lengths: list[int]) -> DataFrame:
+    """Concepts inside each query's own interval, itself included: ``(query_id, concept)``.
+
+    ``lengths`` are the dictionary's distinct bit lengths.
+    """
+    probes = bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P))
     members = with_prefixes(dictionary.select("concept", "lo", "bits"), "lo", lengths, width, up_to="bits")
     return members.join(probes, [_B, _P]).select("query_id", "concept")
 
 
-def escaping_edges(bounds: DataFrame, exceptions: DataFrame, width: int) -> DataFrame:
+def escaping_edges(bounds: DataFrame, exceptions: DataFrame, width: int, lengths: list[int]) -> DataFrame:
     """Extra edges leaving each query's interval: ``(query_id, child_lo, child_bits)``, one row per edge."""
-    probes = materialize(bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P), "hi"))
-    lengths = bit_lengths(probes, _B)
+    probes = bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P), "hi")
     edges = with_prefixes(exceptions, "parent_lo", lengths, width)
     return (
         edges.join(probes, [_B, _P])
@@ -98,7 +99,7 @@ def interval_cover(
     ``lengths`` are the dictionary's distinct bit lengths. ``outermost`` is true
     when no other interval of the same cover contains the interval.
     """
-    routes = materialize(with_prefixes(exceptions, "parent_lo", lengths, width))
+    routes = keep(with_prefixes(exceptions, "parent_lo", lengths, width))
     seed = bounds.select("query_id", "lo", "hi", "bits").dropDuplicates(["query_id", "lo"])
 
     def follow(delta: DataFrame, _known: DataFrame) -> DataFrame:
@@ -115,7 +116,7 @@ def interval_cover(
             )
         )
 
-    cover = materialize(semi_naive(seed, follow, ["query_id", "lo"]).union())
+    cover = keep(semi_naive(seed, follow, ["query_id", "lo"]).union())
     enclosing = with_prefixes(cover.select("query_id", "lo", "bits"), "lo", lengths, width, "bits", True)
     present = cover.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P))
     nested = (
@@ -129,15 +130,12 @@ def interval_cover(
     )
 
 
-def subconcepts_by_interval(cover: DataFrame, dictionary: DataFrame, width: int) -> DataFrame:
+def subconcepts_by_interval(cover: DataFrame, dictionary: DataFrame, width: int, lengths: list[int]) -> DataFrame:
     """Each query's concept and all subconcepts: ``(query_id, concept, lo)``, each concept once.
 
     Only outermost cover intervals are expanded; they are pairwise disjoint,
     so no concept is produced twice for one query.
     """
-    outer = materialize(
-        cover.where(F.col("outermost")).select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P))
-    )
-    lengths = bit_lengths(outer, _B)
+    outer = cover.where(F.col("outermost")).select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P))
     members = with_prefixes(dictionary.select("concept", "lo", "bits"), "lo", lengths, width, up_to="bits")
     return members.join(outer, [_B, _P]).select("query_id", "concept", "lo")

@@ -13,9 +13,11 @@ from dataclasses import dataclass
 from functools import reduce
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from hierarchy_engine.workspace import materialize
+from pyspark.sql import functions as F
+
+from hierarchy_engine.workspace import materialize_observed
 
 _DONE = ".done"
 
@@ -82,7 +84,7 @@ def semi_naive(
             rounds.append(spark.read.parquet(done))
             k += 1
     if not rounds:
-        first = _store(seed, state_dir, 0)
+        first, _ = _store(seed, state_dir, 0)
         rounds.append(first)
         k = 1
     delta = rounds[-1]
@@ -90,8 +92,8 @@ def semi_naive(
         known = reduce(lambda a, b: a.unionByName(b), rounds)
         candidates = step(delta, known).dropDuplicates(key)
         fresh = candidates.join(known.select(*key), key, "left_anti")
-        fresh = _store(fresh, state_dir, k)
-        if fresh.isEmpty():
+        fresh, n_fresh = _store(fresh, state_dir, k)
+        if not n_fresh:
             break
         rounds.append(fresh)
         delta = fresh
@@ -99,13 +101,17 @@ def semi_naive(
     return FixpointResult(rounds=rounds, n_rounds=k)
 
 
-def _store(df: DataFrame, state_dir: str | None, k: int) -> DataFrame:
+def _store(df: DataFrame, state_dir: str | None, k: int) -> tuple[DataFrame, int]:
+    """Write one round and return the stored table with its row count."""
+    count = F.count(F.lit(1)).alias("n")
     if state_dir is None:
-        return materialize(df)
+        stored, seen = materialize_observed(df, count)
+        return stored, int(seen["n"])
     spark = df.sparkSession
     # Every attempt writes to a new folder; the marker, written last, names
     # the attempt that completed, so a half-written round is never read.
     data_path = f"{state_dir}/round-{k:05d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(data_path)
+    observation = Observation(f"round{uuid.uuid4().hex}")
+    df.observe(observation, count).write.mode("errorifexists").parquet(data_path)
     _write_marker(spark, f"{state_dir}/round-{k:05d}{_DONE}", data_path)
-    return spark.read.parquet(data_path)
+    return spark.read.parquet(data_path), int(observation.get["n"])

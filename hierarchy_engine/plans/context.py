@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.closure import ClosureIndex, build_closure_index
 from hierarchy_engine.operators.encoding import IntervalIndex, build_interval_index
-from hierarchy_engine.operators.intervals import bit_lengths, resolve_workload
+from hierarchy_engine.operators.answers import hot_keys
+from hierarchy_engine.operators.intervals import resolve_workload
 from hierarchy_engine.sources.tables import SourceTables, read_source_tables
 from hierarchy_engine.sources.triples import distinct_edges, type_facts
-from hierarchy_engine.workspace import materialize, new_run_dir, write_table
+from hierarchy_engine.workspace import keep, new_run_dir, write_table
 
 
 class HierarchyRun:
@@ -45,25 +46,25 @@ class HierarchyRun:
     @cached_property
     def edges(self) -> DataFrame:
         """Distinct ``(parent, child)`` edges of the hierarchy lines."""
-        return materialize(distinct_edges(self.sources.tbox_lines))
+        return keep(distinct_edges(self.sources.tbox_lines))
 
     @cached_property
     def concepts(self) -> DataFrame:
-        return materialize(graph.concepts(self.edges))
+        return keep(graph.concepts(self.edges))
 
     @cached_property
     def forest(self) -> DataFrame:
-        return materialize(graph.spanning_forest(self.edges))
+        return keep(graph.spanning_forest(self.edges))
 
     @cached_property
     def facts(self) -> DataFrame:
         """The fact bag ``(src, line_no, instance, concept, loaded_at)``."""
-        return materialize(type_facts(self.sources.abox_lines))
+        return keep(type_facts(self.sources.abox_lines))
 
     @cached_property
     def workload(self) -> DataFrame:
         """Resolved queries ``(query_id, concept)``."""
-        return materialize(resolve_workload(self.sources.type_queries, self.concepts))
+        return keep(resolve_workload(self.sources.type_queries, self.concepts))
 
     @cached_property
     def interval_index(self) -> IntervalIndex:
@@ -71,7 +72,12 @@ class HierarchyRun:
 
     @cached_property
     def bit_lengths(self) -> list[int]:
-        return bit_lengths(self.interval_index.dictionary)
+        return self.interval_index.bit_lengths
+
+    @cached_property
+    def hot_concepts(self) -> DataFrame | None:
+        """Fact concepts holding more than one task's share of the facts, with salt counts."""
+        return hot_keys(self.facts, "concept")
 
     def closure_index(self, state_dir: str | None = None) -> ClosureIndex:
         if "_closure" not in self.__dict__:

@@ -11,21 +11,21 @@ from hierarchy_engine.operators import inference
 from hierarchy_engine.operators.answers import closure_subconcepts, fact_counts_by_concept
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.plans.indexes import _closure
-from hierarchy_engine.workspace import materialize
+from hierarchy_engine.workspace import keep
 
 
 class _TypeRun(HierarchyRun):
     @cached_property
     def asserted(self) -> DataFrame:
-        return materialize(inference.asserted_types(self.facts, self.concepts))
+        return keep(inference.asserted_types(self.facts, self.concepts))
 
     @cached_property
     def upward(self) -> DataFrame:
-        return materialize(inference.ancestors_or_self(_closure(self)))
+        return keep(inference.ancestors_or_self(_closure(self)))
 
     @cached_property
     def inferred(self) -> DataFrame:
-        return materialize(inference.inferred_types(self.asserted, self.upward))
+        return keep(inference.inferred_types(self.asserted, self.upward))
 
 
 def inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from hierarchy_engine.operators.closure import ClosureIndex
 from hierarchy_engine.operators.encoding import EncodingError
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.sources import text_index
-from hierarchy_engine.workspace import job_root, materialize
+from hierarchy_engine.workspace import job_root, keep
 
 
 def edges_fingerprint(edges: DataFrame) -> str:
@@ -115,7 +115,7 @@ def forest_unreached_concepts(spark: SparkSession, tables_dir: str) -> DataFrame
 def hierarchy_profile_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per forest depth: concepts, multi-parent concepts, leaves and the widest fan-out."""
     run = HierarchyRun(spark, tables_dir, "hierarchy_profile_by_level")
-    depths = materialize(encoding.forest_depths(_roots(run), run.forest))
+    depths = keep(encoding.forest_depths(_roots(run), run.forest))
     multi = graph.multi_parent_concepts(run.edges).select("concept", F.lit(1).alias("_multi"))
     leaf = graph.leaves(run.edges, run.concepts).select("concept", F.lit(1).alias("_leaf"))
     fanout = run.forest.groupBy(F.col("parent").alias("concept")).agg(F.count(F.lit(1)).alias("_fanout"))

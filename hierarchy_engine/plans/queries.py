@@ -19,7 +19,7 @@ from hierarchy_engine.operators.ranking import global_rank
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.plans.indexes import _closure
 from hierarchy_engine.sources import text_index
-from hierarchy_engine.workspace import materialize
+from hierarchy_engine.workspace import keep, materialize
 
 
 def _bounds(run: HierarchyRun) -> DataFrame:
@@ -34,22 +34,29 @@ def _cover(run: HierarchyRun, workload: DataFrame | None = None) -> DataFrame:
 
 def _interval_subconcepts(run: HierarchyRun, workload: DataFrame | None = None) -> DataFrame:
     index = run.interval_index
-    return intervals.subconcepts_by_interval(_cover(run, workload), index.dictionary, index.width)
+    return intervals.subconcepts_by_interval(_cover(run, workload), index.dictionary, index.width, index.bit_lengths)
 
 
 def _encoded_facts(run: HierarchyRun) -> DataFrame:
     if "_encoded" not in run.__dict__:
-        run.__dict__["_encoded"] = materialize(answers.encode_facts(run.facts, run.interval_index.dictionary))
+        run.__dict__["_encoded"] = keep(
+            answers.encode_facts(run.facts, run.interval_index.dictionary, run.hot_concepts)
+        )
     return run.__dict__["_encoded"]
 
 
+def _interval_answers(run: HierarchyRun) -> DataFrame:
+    hot = answers.hot_ids(run.hot_concepts, run.interval_index.dictionary)
+    return answers.interval_answers(_interval_subconcepts(run), _encoded_facts(run), hot)
+
+
 def _closure_subconcepts(run: HierarchyRun, include_self: bool = True, workload: DataFrame | None = None) -> DataFrame:
     return answers.closure_subconcepts(run.workload if workload is None else workload, _closure(run), include_self)
 
 
 def _closure_answers(run: HierarchyRun, include_self: bool = True) -> DataFrame:
     """Bag answers with the matched concept: ``(query_id, instance, concept)``."""
-    return answers.fact_answers(_closure_subconcepts(run, include_self), run.facts)
+    return answers.fact_answers(_closure_subconcepts(run, include_self), run.facts, run.hot_concepts)
 
 
 # Interval strategy ------------------------------------------------------------------------------
@@ -63,13 +70,15 @@ def concept_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tree_descendants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each query's concept and its forest descendants, without following extra edges."""
     run = HierarchyRun(spark, tables_dir, "tree_descendants")
-    return intervals.tree_descendants(_bounds(run), run.interval_index.dictionary, run.interval_index.width)
+    index = run.interval_index
+    return intervals.tree_descendants(_bounds(run), index.dictionary, index.width, index.bit_lengths)
 
 
 def escaping_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extra edges leaving each query's interval, one row per edge."""
     run = HierarchyRun(spark, tables_dir, "escaping_edges")
-    return intervals.escaping_edges(_bounds(run), run.interval_index.exceptions, run.interval_index.width)
+    index = run.interval_index
+    return intervals.escaping_edges(_bounds(run), index.exceptions, index.width, index.bit_lengths)
 
 
 def interval_cover(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,14 +108,13 @@ def encode_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_type_queries_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag answers ``(query_id, instance)`` of every workload query by the interval index."""
     run = HierarchyRun(spark, tables_dir, "answer_type_queries_interval")
-    found = answers.interval_answers(_interval_subconcepts(run), _encoded_facts(run))
-    return run.save("answers", found)
+    return run.save("answers", _interval_answers(run))
 
 
 def distinct_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct instances of each query's concept or subconcepts."""
     run = HierarchyRun(spark, tables_dir, "distinct_instances")
-    return answers.interval_answers(_interval_subconcepts(run), _encoded_facts(run)).distinct()
+    return _interval_answers(run).distinct()
 
 
 # Closure strategy -------------------------------------------------------------------------------
@@ -198,7 +206,9 @@ def answer_variant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     inherited = _closure_counts(run, include_self=False).withColumnRenamed("n_closure", "n_inherited")
     pairs = run.facts.select("concept", "instance").distinct()
     distinct = (
-        answers.salted_join(pairs, _closure_subconcepts(run).select("query_id", "concept"), "concept", ["instance"])
+        answers.salted_join(
+            pairs, _closure_subconcepts(run).select("query_id", "concept"), "concept", ["instance"], run.hot_concepts
+        )
         .groupBy("query_id")
         .agg(F.count_distinct("instance").alias("n_distinct"))
     )
@@ -265,7 +275,7 @@ def strategy_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers whose multiplicity differs between the two strategies (empty when both are right)."""
     run = HierarchyRun(spark, tables_dir, "strategy_mismatches")
     by_interval = (
-        answers.interval_answers(_interval_subconcepts(run), _encoded_facts(run))
+        _interval_answers(run)
         .groupBy("query_id", "instance")
         .agg(F.count(F.lit(1)).alias("n_interval"))
     )
@@ -298,7 +308,7 @@ def draw_workload(all_concepts: DataFrame, n: int = 15, seed: int = 42) -> DataF
     ranked = global_rank(
         all_concepts.select("concept", F.length("concept").alias("_len")), ["_len", "concept"], "pos"
     )
-    ranked = materialize(ranked.select("concept", "pos"))
+    ranked = keep(ranked.select("concept", "pos"))
     half = ranked.count() // 2
     if half == 0:
         return spark.createDataFrame([], "query_id bigint, concept string")

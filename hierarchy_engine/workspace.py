@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 ROOT_NAME = "hierarchy_engine"
 
@@ -43,14 +44,34 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{job_root(spark, job)}/run-{stamp}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_dir(spark: SparkSession) -> str:
+    """A fresh folder for an intermediate table of the current application."""
+    app = spark.sparkContext.applicationId
+    return f"{shared_root(spark)}/{ROOT_NAME}/_intermediate/{app}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet in the shared folder and continue from the stored table.
 
-    Used where a result feeds several later steps or a loop, so that a lost
-    executor never forces a replay of the whole history.
+    This cuts the lineage in one job: loops and results that several steps
+    read never replay their history, even after an executor is lost.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_dir(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def materialize_observed(df: DataFrame, *metrics: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning aggregate ``metrics`` gathered while writing."""
+    observation = Observation(f"m{uuid.uuid4().hex}")
+    path = scratch_dir(df.sparkSession)
+    df.observe(observation, *metrics).write.parquet(path)
+    return df.sparkSession.read.parquet(path), observation.get
+
+
+def keep(df: DataFrame) -> DataFrame:
+    """Cache a table that several later steps read; a lost block is recomputed from lineage."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
