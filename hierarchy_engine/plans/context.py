@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.closure import ClosureIndex, build_closure_index
-from hierarchy_engine.operators.encoding import IntervalIndex, build_interval_index
-from hierarchy_engine.operators.answers import hot_keys
+from hierarchy_engine.operators.encoding import EncodingError, IntervalIndex, build_interval_index
+from hierarchy_engine.indexstore import IndexStore, source_fingerprint
+from hierarchy_engine.operators.answers import encode_facts, hot_keys
 from hierarchy_engine.operators.intervals import resolve_workload
 from hierarchy_engine.sources.tables import SourceTables, read_source_tables
 from hierarchy_engine.sources.triples import distinct_edges, type_facts
@@ -24,11 +25,15 @@ from hierarchy_engine.workspace import keep, new_run_dir, write_table
 
 
 class HierarchyRun:
-    """Lazily derived tables for one run of a job over one folder of source tables."""
+    """Lazily derived tables for one run of a job over one folder of source tables.
+
+    Parsed edges, the fact bag and both indexes come from the index store
+    when an earlier job already built them from the same source files.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, job: str):
         self.spark = spark
-        self.tables_dir = tables_dir
+        self.tables_dir = tables_dir.rstrip("/")
         self.job = job
 
     @cached_property
@@ -44,22 +49,50 @@ class HierarchyRun:
         return read_source_tables(self.spark, self.tables_dir)
 
     @cached_property
+    def store(self) -> IndexStore:
+        return IndexStore(self.spark)
+
+    @cached_property
+    def hierarchy_key(self) -> str:
+        return source_fingerprint(self.spark, f"{self.tables_dir}/tbox_lines.parquet")
+
+    @cached_property
+    def facts_key(self) -> str:
+        return source_fingerprint(self.spark, f"{self.tables_dir}/abox_lines.parquet")
+
+    @cached_property
+    def _hierarchy(self) -> dict[str, DataFrame]:
+        def build():
+            edges = keep(distinct_edges(self.sources.tbox_lines))
+            return {
+                "edges": edges,
+                "concepts": graph.concepts(edges),
+                "forest": graph.spanning_forest(edges),
+            }, {}
+
+        tables, _ = self.store.get_or_build("hierarchy", self.hierarchy_key, build)
+        return {name: keep(df) for name, df in tables.items()}
+
+    @property
     def edges(self) -> DataFrame:
         """Distinct ``(parent, child)`` edges of the hierarchy lines."""
-        return keep(distinct_edges(self.sources.tbox_lines))
+        return self._hierarchy["edges"]
 
-    @cached_property
+    @property
     def concepts(self) -> DataFrame:
-        return keep(graph.concepts(self.edges))
+        return self._hierarchy["concepts"]
 
-    @cached_property
+    @property
     def forest(self) -> DataFrame:
-        return keep(graph.spanning_forest(self.edges))
+        return self._hierarchy["forest"]
 
     @cached_property
     def facts(self) -> DataFrame:
         """The fact bag ``(src, line_no, instance, concept, loaded_at)``."""
-        return keep(type_facts(self.sources.abox_lines))
+        tables, _ = self.store.get_or_build(
+            "facts", self.facts_key, lambda: ({"facts": type_facts(self.sources.abox_lines)}, {})
+        )
+        return keep(tables["facts"])
 
     @cached_property
     def workload(self) -> DataFrame:
@@ -68,7 +101,20 @@ class HierarchyRun:
 
     @cached_property
     def interval_index(self) -> IntervalIndex:
-        return build_interval_index(self.edges, self.concepts, self.forest)
+        def build():
+            index = build_interval_index(self.edges, self.concepts, self.forest)
+            meta = {"width": index.width, "bit_lengths": index.bit_lengths}
+            return {"dictionary": index.dictionary, "exceptions": index.exceptions}, meta
+
+        tables, meta = self.store.get_or_build(
+            "interval", self.hierarchy_key, build, remembered_errors=(EncodingError,)
+        )
+        return IntervalIndex(
+            dictionary=keep(tables["dictionary"]),
+            exceptions=keep(tables["exceptions"]),
+            width=int(meta["width"]),
+            bit_lengths=[int(b) for b in meta["bit_lengths"]],
+        )
 
     @cached_property
     def bit_lengths(self) -> list[int]:
@@ -77,13 +123,33 @@ class HierarchyRun:
     @cached_property
     def hot_concepts(self) -> DataFrame | None:
         """Fact concepts holding more than one task's share of the facts, with salt counts."""
-        return hot_keys(self.facts, "concept")
+        hot = hot_keys(self.facts, "concept")
+        return None if hot is None else keep(hot)
 
     def closure_index(self, state_dir: str | None = None) -> ClosureIndex:
+        def build():
+            index = build_closure_index(self.edges, state_dir=state_dir)
+            return {"ids": index.ids, "pairs": index.pairs}, {}
+
         if "_closure" not in self.__dict__:
-            self.__dict__["_closure"] = build_closure_index(self.edges, state_dir=state_dir)
+            tables, _ = self.store.get_or_build("closure", self.hierarchy_key, build)
+            self.__dict__["_closure"] = ClosureIndex(ids=keep(tables["ids"]), pairs=keep(tables["pairs"]))
         return self.__dict__["_closure"]
 
+    @cached_property
+    def encoded_facts(self) -> DataFrame:
+        """Facts keyed by interval id ``(instance, lo, src, line_no)``, stored with their dictionary."""
+        index = self.interval_index
+
+        def build():
+            encoded = encode_facts(self.facts, index.dictionary, self.hot_concepts)
+            ordered = encoded.repartitionByRange("lo").sortWithinPartitions("lo")
+            return {"encoded_facts": ordered, "dictionary": index.dictionary}, {"width": index.width}
+
+        key = f"{self.hierarchy_key}-{self.facts_key}"
+        tables, _ = self.store.get_or_build("encoded_facts", key, build)
+        return keep(tables["encoded_facts"])
+
     def known(self, df: DataFrame, column: str = "concept") -> DataFrame:
         """Rows of ``df`` whose ``column`` is a concept of the hierarchy."""
         return df.join(self.concepts.select(F.col("concept").alias(column)), column, "left_semi")

@@ -38,11 +38,7 @@ def _interval_subconcepts(run: HierarchyRun, workload: DataFrame | None = None)
 
 
 def _encoded_facts(run: HierarchyRun) -> DataFrame:
-    if "_encoded" not in run.__dict__:
-        run.__dict__["_encoded"] = keep(
-            answers.encode_facts(run.facts, run.interval_index.dictionary, run.hot_concepts)
-        )
-    return run.__dict__["_encoded"]
+    return run.encoded_facts
 
 
 def _interval_answers(run: HierarchyRun) -> DataFrame:
@@ -96,13 +92,12 @@ def subconcepts_by_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the facts keyed by interval id, next to the dictionary that produced the ids.
 
-    Writes ``dictionary`` and ``encoded_facts`` (range-partitioned and sorted by
-    ``lo``, so a range filter on ``lo`` skips row groups) and returns the latter.
+    The encoded facts are range-partitioned and sorted by ``lo``, so a range
+    filter on ``lo`` skips row groups. They are kept in the index store next
+    to a copy of the dictionary, under a key naming both source tables.
     """
     run = HierarchyRun(spark, tables_dir, "encode_facts")
-    run.save("dictionary", run.interval_index.dictionary)
-    encoded = _encoded_facts(run).select("instance", "lo")
-    return run.save("encoded_facts", encoded.repartitionByRange("lo").sortWithinPartitions("lo"))
+    return run.encoded_facts.select("instance", "lo")
 
 
 def answer_type_queries_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
