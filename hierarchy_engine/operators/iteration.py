@@ -71,7 +71,7 @@ def semi_naive(
 
     ``step(delta, known)`` derives candidate rows from the previous round's new
     rows; candidates are made distinct on ``key`` and rows whose ``key`` is
-    already known are dropped. ``seed`` must be distinct on ``key``. With
+    already known are dropped. Columns outside ``key`` must be determined by it. ``seed`` must be distinct on ``key``. With
     ``state_dir``, each round is stored below it with a marker written last,
     and a later call with the same folder continues after the last marked round.
     """
@@ -90,8 +90,7 @@ def semi_naive(
     delta = rounds[-1]
     while max_rounds is None or k < max_rounds:
         known = reduce(lambda a, b: a.unionByName(b), rounds)
-        candidates = step(delta, known).dropDuplicates(key)
-        fresh = candidates.join(known.select(*key), key, "left_anti")
+        fresh = _unseen(step(delta, known), known, key)
         fresh, n_fresh = _store(fresh, state_dir, k)
         if not n_fresh:
             break
@@ -101,6 +100,24 @@ def semi_naive(
     return FixpointResult(rounds=rounds, n_rounds=k)
 
 
+def _unseen(candidates: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
+    """Candidates whose key is not known yet, one row per key.
+
+    De-duplication and the anti-join are one aggregation over candidates and
+    known keys together: a single shuffle, with duplicates combined map-side.
+    """
+    others = [c for c in candidates.columns if c not in key]
+    flagged = candidates.select(*key, *others, F.lit(0).alias("_seen"))
+    seen = known.select(*key, F.lit(1).alias("_seen"))
+    merged = flagged.unionByName(seen, allowMissingColumns=True)
+    return (
+        merged.groupBy(*key)
+        .agg(*[F.first(c, ignorenulls=True).alias(c) for c in others], F.max("_seen").alias("_seen"))
+        .where(F.col("_seen") == 0)
+        .select(*candidates.columns)
+    )
+
+
 def _store(df: DataFrame, state_dir: str | None, k: int) -> tuple[DataFrame, int]:
     """Write one round and return the stored table with its row count."""
     count = F.count(F.lit(1)).alias("n")
