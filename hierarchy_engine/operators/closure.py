@@ -59,6 +59,21 @@ class ClosureIndex:
     ids: DataFrame
     pairs: DataFrame
 
+    def subconcepts(self, workload: DataFrame, include_self: bool = True) -> DataFrame:
+        """Each query's concept (unless excluded) and descendants ``(query_id, concept)``."""
+        from hierarchy_engine.operators.answers import closure_subconcepts
+
+        return closure_subconcepts(workload, self, include_self)
+
+    def instances(
+        self, facts: DataFrame, workload: DataFrame, include_self: bool = True, distinct: bool = False
+    ) -> DataFrame:
+        """Answers ``(query_id, instance)`` over facts ``(src, line_no, instance, concept)``: a bag, or a set."""
+        from hierarchy_engine.operators.answers import fact_answers
+
+        found = fact_answers(self.subconcepts(workload, include_self), facts).select("query_id", "instance")
+        return found.distinct() if distinct else found
+
 
 def build_closure_index(edges: DataFrame, state_dir: str | None = None) -> ClosureIndex:
     """Ids and closure pairs for distinct ``(parent, child)`` edges."""

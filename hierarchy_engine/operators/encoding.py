@@ -197,6 +197,28 @@ class IntervalIndex:
     bit_lengths: list[int]
     codes: DataFrame | None = None
 
+    def subconcepts(self, workload: DataFrame, include_self: bool = True) -> DataFrame:
+        """Each query's concept and subconcepts ``(query_id, concept, lo)`` for ``(query_id, concept)`` rows."""
+        from hierarchy_engine.operators import intervals
+
+        bounds = intervals.concept_bounds(workload, self.dictionary)
+        cover = intervals.interval_cover(bounds, self.exceptions, self.width, self.bit_lengths)
+        found = intervals.subconcepts_by_interval(cover, self.dictionary, self.width, self.bit_lengths)
+        if include_self:
+            return found
+        asked = workload.select("query_id", F.col("concept").alias("_asked"))
+        return found.join(asked, "query_id").where(F.col("concept") != F.col("_asked")).drop("_asked")
+
+    def instances(
+        self, facts: DataFrame, workload: DataFrame, include_self: bool = True, distinct: bool = False
+    ) -> DataFrame:
+        """Answers ``(query_id, instance)`` over facts ``(src, line_no, instance, concept)``: a bag, or a set."""
+        from hierarchy_engine.operators import answers
+
+        encoded = answers.encode_facts(facts, self.dictionary)
+        found = answers.interval_answers(self.subconcepts(workload, include_self), encoded)
+        return found.distinct() if distinct else found
+
 
 def build_interval_index(
     edges: DataFrame, all_concepts: DataFrame | None = None, forest: DataFrame | None = None

@@ -40,6 +40,16 @@ def bit_lengths(df: DataFrame, column: str = "bits") -> list[int]:
     return sorted(int(r[0]) for r in df.select(column).distinct().collect() if r[0] is not None)
 
 
+def _present(probes: DataFrame, lengths: list[int]) -> list[int]:
+    """The bit lengths among ``lengths`` that some probe interval has (one small action).
+
+    Expanding the dictionary only by these keeps the expansion proportional to
+    the lengths in play rather than all lengths of the hierarchy.
+    """
+    used = set(bit_lengths(probes, _B))
+    return [b for b in lengths if b in used]
+
+
 def with_prefixes(
     df: DataFrame,
     point: str,
@@ -75,7 +85,8 @@ def tree_descendants(bounds: DataFrame, dictionary: DataFrame, width: int, lengt
 
     ``lengths`` are the dictionary's distinct bit lengths.
     """
-    probes = bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P))
+    probes = keep(bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P)))
+    lengths = _present(probes, lengths)
     members = with_prefixes(dictionary.select("concept", "lo", "bits"), "lo", lengths, width, up_to="bits")
     return members.join(probes, [_B, _P]).select("query_id", "concept")
 
@@ -136,6 +147,7 @@ def subconcepts_by_interval(cover: DataFrame, dictionary: DataFrame, width: int,
     Only outermost cover intervals are expanded; they are pairwise disjoint,
     so no concept is produced twice for one query.
     """
-    outer = cover.where(F.col("outermost")).select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P))
+    outer = keep(cover.where(F.col("outermost")).select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P)))
+    lengths = _present(outer, lengths)
     members = with_prefixes(dictionary.select("concept", "lo", "bits"), "lo", lengths, width, up_to="bits")
     return members.join(outer, [_B, _P]).select("query_id", "concept", "lo")

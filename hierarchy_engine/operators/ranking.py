@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.workspace import materialize
 
+# A window partition of up to this many rows is ranked inside one task; any
+# larger group takes the range-partitioned path.
+SINGLE_TASK_ROWS = 2_000_000
+
 _PART = "_rank_part"
 _MONO = "_rank_mono"
 _OFFSET = "_rank_offset"
@@ -26,13 +30,27 @@ _FIRST = "_rank_first"
 _ROW_BITS = 33
 
 
-def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank", start: int = 0) -> DataFrame:
+def global_rank(
+    df: DataFrame,
+    order: Sequence[str],
+    rank_col: str = "rank",
+    start: int = 0,
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """Add ``rank_col``: the row's position in ascending ``order``, counted from ``start``.
 
     ``order`` must identify rows uniquely so that the ranks are reproducible.
-    The sorted rows are checkpointed, so the partition layout used for the
-    offsets is the one the ranks are read from, even after executor loss.
+    Up to ``single_task_rows`` rows are ranked by one window in one task;
+    beyond that the sorted rows are stored, so the partition layout used for
+    the offsets is the one the ranks are read from, even after executor loss.
     """
+    if df.count() <= single_task_rows:
+        window = Window.orderBy(*[F.col(c).asc() for c in order])
+        return df.withColumn(rank_col, F.row_number().over(window) - F.lit(1) + F.lit(start).cast("long"))
+    return _distributed_rank(df, order, rank_col, start)
+
+
+def _distributed_rank(df: DataFrame, order: Sequence[str], rank_col: str, start: int) -> DataFrame:
     ordered = df.orderBy(*[F.col(c).asc() for c in order])
     tagged = materialize(
         ordered.select(
@@ -59,12 +77,22 @@ def rank_within_groups(
     order: Sequence[str],
     rank_col: str = "rank",
     count_col: str = "group_size",
+    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``rank_col`` (1..n inside each group, ascending ``order``) and ``count_col`` (n).
 
-    ``group`` plus ``order`` must identify rows uniquely.
+    ``group`` plus ``order`` must identify rows uniquely. When no group holds
+    more than ``single_task_rows`` rows, a window per group ranks them;
+    otherwise all rows are ranked globally and each group's first position is
+    subtracted, so a huge group spreads over many tasks.
     """
-    positioned = global_rank(df, [*group, *order], _POS)
+    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= single_task_rows:
+        by_group = Window.partitionBy(*group)
+        return df.withColumn(rank_col, F.row_number().over(by_group.orderBy(*order)).cast("long")).withColumn(
+            count_col, F.count(F.lit(1)).over(by_group)
+        )
+    positioned = _distributed_rank(df, [*group, *order], _POS, 0)
     firsts = positioned.groupBy(*group).agg(
         F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias(count_col)
     )

@@ -18,7 +18,7 @@ from hierarchy_engine.operators.closure import ClosureIndex, build_closure_index
 from hierarchy_engine.operators.encoding import EncodingError, IntervalIndex, build_interval_index
 from hierarchy_engine.indexstore import IndexStore, source_fingerprint
 from hierarchy_engine.operators.answers import encode_facts, hot_keys
-from hierarchy_engine.operators.intervals import resolve_workload
+from hierarchy_engine.operators.intervals import concept_bounds, interval_cover, resolve_workload
 from hierarchy_engine.sources.tables import SourceTables, read_source_tables
 from hierarchy_engine.sources.triples import distinct_edges, type_facts
 from hierarchy_engine.workspace import keep, new_run_dir, write_table
@@ -56,6 +56,10 @@ class HierarchyRun:
     def hierarchy_key(self) -> str:
         return source_fingerprint(self.spark, f"{self.tables_dir}/tbox_lines.parquet")
 
+    @cached_property
+    def queries_key(self) -> str:
+        return source_fingerprint(self.spark, f"{self.tables_dir}/type_queries.parquet")
+
     @cached_property
     def facts_key(self) -> str:
         return source_fingerprint(self.spark, f"{self.tables_dir}/abox_lines.parquet")
@@ -127,6 +131,8 @@ class HierarchyRun:
         return None if hot is None else keep(hot)
 
     def closure_index(self, state_dir: str | None = None) -> ClosureIndex:
+        """The closure index; a build keeps its completed rounds in ``state_dir`` to resume."""
+
         def build():
             index = build_closure_index(self.edges, state_dir=state_dir)
             return {"ids": index.ids, "pairs": index.pairs}, {}
@@ -137,8 +143,12 @@ class HierarchyRun:
         return self.__dict__["_closure"]
 
     @cached_property
-    def encoded_facts(self) -> DataFrame:
-        """Facts keyed by interval id ``(instance, lo, src, line_no)``, stored with their dictionary."""
+    def encoded_facts_table(self) -> DataFrame:
+        """Facts keyed by interval id ``(instance, lo, src, line_no)``, stored with their dictionary.
+
+        Read straight from the stored Parquet table, sorted by ``lo``, so range
+        filters on ``lo`` are pushed into the scan.
+        """
         index = self.interval_index
 
         def build():
@@ -148,7 +158,25 @@ class HierarchyRun:
 
         key = f"{self.hierarchy_key}-{self.facts_key}"
         tables, _ = self.store.get_or_build("encoded_facts", key, build)
-        return keep(tables["encoded_facts"])
+        return tables["encoded_facts"]
+
+    @property
+    def encoded_facts(self) -> DataFrame:
+        """The stored encoded facts. They are not cached: scans of the sorted table prune by ``lo``."""
+        return self.encoded_facts_table
+
+    @cached_property
+    def workload_cover(self) -> DataFrame:
+        """Cover intervals of the resolved workload, stored with the index and workload they came from."""
+        index = self.interval_index
+
+        def build():
+            bounds = concept_bounds(self.workload, index.dictionary)
+            return {"cover": interval_cover(bounds, index.exceptions, index.width, index.bit_lengths)}, {}
+
+        key = f"{self.hierarchy_key}-{self.queries_key}"
+        tables, _ = self.store.get_or_build("workload_cover", key, build)
+        return keep(tables["cover"])
 
     def known(self, df: DataFrame, column: str = "concept") -> DataFrame:
         """Rows of ``df`` whose ``column`` is a concept of the hierarchy."""

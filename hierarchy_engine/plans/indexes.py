@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,18 +15,9 @@ from hierarchy_engine.sources import text_index
 from hierarchy_engine.workspace import job_root, keep
 
 
-def edges_fingerprint(edges: DataFrame) -> str:
-    """Order-independent digest of a distinct edge set; names resumable loop state."""
-    row = edges.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64("parent", "child").cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.hash("child", "parent").cast("decimal(38,0)")).alias("h2"),
-    ).first()
-    return hashlib.sha256(f"{row['n']}:{row['h1']}:{row['h2']}".encode()).hexdigest()[:24]
-
-
 def _closure_state_dir(run: HierarchyRun) -> str:
-    return f"{job_root(run.spark, 'closure_rounds')}/{edges_fingerprint(run.edges)}"
+    """Folder of the closure loop's completed rounds, named after the hierarchy source files."""
+    return f"{job_root(run.spark, 'closure_rounds')}/{run.hierarchy_key}"
 
 
 def _roots(run: HierarchyRun) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.operators import answers
 from hierarchy_engine.operators import intervals
+from hierarchy_engine.operators.encoding import EncodingError
 from hierarchy_engine.operators.ranking import global_rank
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.plans.indexes import _closure
@@ -27,6 +28,8 @@ def _bounds(run: HierarchyRun) -> DataFrame:
 
 
 def _cover(run: HierarchyRun, workload: DataFrame | None = None) -> DataFrame:
+    if workload is None:
+        return run.workload_cover
     index = run.interval_index
     bounds = intervals.concept_bounds(run.workload if workload is None else workload, index.dictionary)
     return intervals.interval_cover(bounds, index.exceptions, index.width, run.bit_lengths)
@@ -159,20 +162,46 @@ def typed_answers_with_source(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+# Above this many disjoint ranges the filter becomes a join instead.
+MAX_PUSHED_RANGES = 64
+
+
 def instances_of_concept(
     spark: SparkSession, tables_dir: str, concept: str, include_self: bool = True
 ) -> DataFrame:
     """Bag of instances typed with ``concept`` or a subconcept; fails when ``concept`` is unknown.
 
     The concept must equal a concept of the hierarchy exactly. Without
-    ``include_self`` facts on the concept itself are left out.
+    ``include_self`` facts on the concept itself are left out. With the
+    interval index, the answer is a few ranges of ``lo`` over the stored facts,
+    which are sorted by ``lo``: the range filters reach the Parquet scan and
+    skip row groups. Hierarchies that cannot be interval-encoded use the closure.
     """
     run = HierarchyRun(spark, tables_dir, "instances_of_concept")
     if run.concepts.where(F.col("concept") == F.lit(concept)).isEmpty():
         raise ValueError(f"unknown concept {concept!r}: no hierarchy edge mentions it")
     workload = spark.range(1).select(F.col("id").alias("query_id"), F.lit(concept).alias("concept"))
-    members = _closure_subconcepts(run, include_self, workload).select("concept")
-    return run.facts.join(members, "concept", "left_semi").select("instance")
+    try:
+        index = run.interval_index
+    except EncodingError:
+        members = _closure_subconcepts(run, include_self, workload).select("concept")
+        return run.facts.join(members, "concept", "left_semi").select("instance")
+    cover = _cover(run, workload)
+    outer = cover.where(F.col("outermost")).select("lo", "hi")
+    ranges = outer.limit(MAX_PUSHED_RANGES + 1).collect()
+    facts = run.encoded_facts_table
+    if len(ranges) <= MAX_PUSHED_RANGES:
+        inside = F.lit(False)
+        for r in ranges:
+            inside = inside | ((F.col("lo") >= F.lit(r["lo"])) & (F.col("lo") < F.lit(r["hi"])))
+        found = facts.where(inside)
+    else:
+        members = intervals.subconcepts_by_interval(cover, index.dictionary, index.width, index.bit_lengths)
+        found = facts.join(members.select("lo"), "lo", "left_semi")
+    if not include_self:
+        own = index.dictionary.where(F.col("concept") == F.lit(concept)).select("lo").first()["lo"]
+        found = found.where(F.col("lo") != F.lit(own))
+    return found.select("instance")
 
 
 # Counts and checks ------------------------------------------------------------------------------

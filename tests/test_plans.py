@@ -28,3 +28,15 @@ def test_scan_prunes_columns(spark):
     tables = f"{data_dir()}/sf0.001"
     text = _plan(plans.unresolved_queries(spark, tables))
     assert "submitted_at" not in text
+
+
+def test_single_concept_ranges_reach_the_scan(spark):
+    from hierarchy_engine.plans.context import HierarchyRun
+
+    tables = f"{data_dir()}/sf0.001"
+    concept = HierarchyRun(spark, tables, "pick").workload.orderBy("query_id").first()["concept"]
+    df = plans.instances_of_concept(spark, tables, concept)
+    text = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = [line for line in text.splitlines() if line.startswith("PushedFilters")]
+    assert any("GreaterThanOrEqual(lo," in line and "LessThan(lo," in line for line in pushed), text
+    assert "ReadSchema: struct<instance:string,lo:bigint>" in text
