@@ -5,6 +5,7 @@
 shared checkpoint folder (see :mod:`hierarchy_engine.workspace`).
 """
 
+from hierarchy_engine.plans.deliveries import answer_counts_by_export_day, fact_load_delays
 from hierarchy_engine.plans.extents import (
     approx_concept_extent_sizes,
     approx_distinct_instances_per_query,

@@ -236,6 +236,19 @@ SELECT f.instance, count(*)::BIGINT AS n_facts,
        (SELECT count(*) FROM inferred i WHERE i.instance = f.instance)::BIGINT AS n_inferred
 FROM facts f GROUP BY f.instance"""
 
+_DAY = "CAST(NULLIF(regexp_extract(src, '(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE)"
+ANSWER_COUNTS_BY_EXPORT_DAY_SQL = VIEWS_SQL + f"""
+SELECT s.query_id, {_DAY} AS export_day, count(*)::BIGINT AS n_matches
+FROM subconcepts s JOIN facts f ON f.concept = s.concept GROUP BY ALL"""
+FACT_LOAD_DELAYS_SQL = VIEWS_SQL + f"""
+SELECT export_day, count(*)::BIGINT AS n_facts,
+       count(*) FILTER (WHERE delay_hours > 48)::BIGINT AS n_late,
+       count(*) FILTER (WHERE loaded_at IS NULL)::BIGINT AS n_unloaded,
+       round(max(delay_hours), 3) AS max_delay_hours
+FROM (SELECT {_DAY} AS export_day, loaded_at,
+             (epoch(loaded_at) - epoch(CAST({_DAY} AS TIMESTAMPTZ))) / 3600.0 AS delay_hours
+      FROM facts) GROUP BY export_day"""
+
 
 def expected_sql() -> dict[str, str]:
     """Reference SQL keyed by job name."""
