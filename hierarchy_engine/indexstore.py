@@ -20,6 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hierarchy_engine.workspace import ROOT_NAME, shared_root
 
+# Part of every entry's name; raised whenever stored tables change meaning,
+# so entries written by an older version are never reused.
+STORE_FORMAT = 3
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -51,7 +55,7 @@ class IndexStore:
         self.root = f"{shared_root(spark)}/{ROOT_NAME}/indexes"
 
     def _record_path(self, kind: str, key: str) -> str:
-        return f"{self.root}/{kind}-{key}.json"
+        return f"{self.root}/{kind}-v{STORE_FORMAT}-{key}.json"
 
     def _read_record(self, kind: str, key: str) -> dict | None:
         fs, hpath = _fs(self.spark, self._record_path(kind, key))
@@ -100,7 +104,7 @@ class IndexStore:
         except remembered_errors as err:
             self._write_record(kind, key, {"error": {"type": type(err).__name__, "message": str(err)}})
             raise
-        attempt = f"{self.root}/{kind}-{key}-{uuid.uuid4().hex[:12]}"
+        attempt = f"{self.root}/{kind}-v{STORE_FORMAT}-{key}-{uuid.uuid4().hex[:12]}"
         paths = {}
         for name, df in tables.items():
             paths[name] = f"{attempt}/{name}"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hierarchy_engine.indexstore import STORE_FORMAT
 from hierarchy_engine.operators import closure as closure_ops
 from hierarchy_engine.operators import encoding
 from hierarchy_engine.operators import graph
@@ -17,7 +18,7 @@ from hierarchy_engine.workspace import job_root, keep
 
 def _closure_state_dir(run: HierarchyRun) -> str:
     """Folder of the closure loop's completed rounds, named after the hierarchy source files."""
-    return f"{job_root(run.spark, 'closure_rounds')}/{run.hierarchy_key}"
+    return f"{job_root(run.spark, 'closure_rounds')}/v{STORE_FORMAT}-{run.hierarchy_key}"
 
 
 def _roots(run: HierarchyRun) -> DataFrame:
