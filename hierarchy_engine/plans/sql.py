@@ -94,7 +94,7 @@ SELECT n_parents::BIGINT AS n_parents, count(*)::BIGINT AS n_concepts
 FROM (SELECT child, count(*) AS n_parents FROM edges GROUP BY child) GROUP BY n_parents"""
 
 INGEST_TBOX_SQL = VIEWS_SQL + "SELECT parent, child, n_lines::BIGINT AS n_lines FROM edge_lines"
-INGEST_ABOX_SQL = VIEWS_SQL + "SELECT src, line_no, instance, concept, loaded_at FROM facts"
+INGEST_ABOX_SQL = VIEWS_SQL + "SELECT src, line_no, instance, concept, timezone('UTC', loaded_at) AS loaded_at FROM facts"
 MALFORMED_LINES_SQL = f"""
 WITH t AS (SELECT 'tbox' AS source, src, line_no, line FROM (SELECT DISTINCT * FROM tbox_lines)
            UNION ALL
