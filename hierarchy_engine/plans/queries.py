@@ -258,15 +258,16 @@ def _timed(timings: list, label: str, fn):
     return out
 
 
-def _benchmark(run: HierarchyRun, workload: DataFrame, keep_all: DataFrame) -> DataFrame:
+def _benchmark(run: HierarchyRun, workload: DataFrame, keep_all: DataFrame, write_text: bool) -> DataFrame:
     """Per-query bag counts under both strategies; builds and answers are timed separately."""
     timings: list = []
     interval_index = _timed(timings, "interval_build", lambda: run.interval_index)
-    text_index.write_interval_dictionary(interval_index.dictionary, f"{run.run_dir}/interval_dictionary")
-    text_index.write_exception_index(interval_index.exceptions, f"{run.run_dir}/interval_exceptions")
     closure_index = _timed(timings, "closure_build", lambda: _closure(run))
-    text_index.write_id_dictionary(closure_index.ids, f"{run.run_dir}/closure_ids")
-    text_index.write_closure_triples(closure_index.pairs, f"{run.run_dir}/closure_pairs")
+    if write_text:
+        text_index.write_interval_dictionary(interval_index.dictionary, f"{run.run_dir}/interval_dictionary")
+        text_index.write_exception_index(interval_index.exceptions, f"{run.run_dir}/interval_exceptions")
+        text_index.write_id_dictionary(closure_index.ids, f"{run.run_dir}/closure_ids")
+        text_index.write_closure_triples(closure_index.pairs, f"{run.run_dir}/closure_pairs")
     n_interval = _timed(timings, "interval_answers", lambda: materialize(_interval_counts(run, workload)))
     n_closure = _timed(timings, "closure_answers", lambda: materialize(_closure_counts(run, workload)))
     run.save("timings", run.spark.createDataFrame(timings, "step string, seconds double"))
@@ -290,7 +291,7 @@ def run_type_query_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = HierarchyRun(spark, tables_dir, "run_type_query_benchmark")
     queries = run.sources.type_queries.select("query_id", "concept")
-    counts = _benchmark(run, run.workload, queries)
+    counts = _benchmark(run, run.workload, queries, write_text=False)
     result = counts.withColumn("agree", F.col("n_interval") == F.col("n_closure"))
     return run.save("counts", result)
 
@@ -353,4 +354,4 @@ def sampled_benchmark(spark: SparkSession, tables_dir: str, n: int = 15, seed: i
     """Build both indexes, draw a seeded workload, answer it both ways and count matches per query."""
     run = HierarchyRun(spark, tables_dir, "sampled_benchmark")
     workload = materialize(draw_workload(run.concepts, n, seed))
-    return run.save("counts", _benchmark(run, workload, workload))
+    return run.save("counts", _benchmark(run, workload, workload, write_text=True))
