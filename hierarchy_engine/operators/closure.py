@@ -9,8 +9,9 @@ accepted; a concept on a cycle pairs with itself.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators import graph
@@ -35,8 +36,8 @@ def encode_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     return edges.join(parent, "parent").join(child, "child").select("parent_id", "child_id")
 
 
-def transitive_closure(encoded_edges: DataFrame, state_dir: str | None = None) -> DataFrame:
-    """All distinct ``(ancestor_id, descendant_id)`` joined by a path of one or more edges.
+def closure_rounds(encoded_edges: DataFrame, state_dir: str | None = None) -> list[DataFrame]:
+    """The closure pairs by round: round ``k`` (from 0) holds the pairs whose shortest path has ``k + 1`` edges.
 
     The edges are stored once, hash-partitioned by parent, and every round
     joins only the newest pairs to them. With ``state_dir`` each completed
@@ -49,7 +50,43 @@ def transitive_closure(encoded_edges: DataFrame, state_dir: str | None = None) -
         reached = delta.select("ancestor_id", F.col("descendant_id").alias("parent_id"))
         return reached.join(links, "parent_id").select("ancestor_id", F.col("child_id").alias("descendant_id"))
 
-    return semi_naive(seed, extend, PAIR_KEY, state_dir=state_dir).union()
+    return semi_naive(seed, extend, PAIR_KEY, state_dir=state_dir).rounds
+
+
+def transitive_closure(encoded_edges: DataFrame, state_dir: str | None = None) -> DataFrame:
+    """All distinct ``(ancestor_id, descendant_id)`` joined by a path of one or more edges."""
+    return reduce(lambda a, b: a.unionByName(b), closure_rounds(encoded_edges, state_dir))
+
+
+def closure_growth(rounds: list[DataFrame]) -> DataFrame:
+    """Pairs each closure round adds: ``(round, new_pairs, new_self_pairs, total_pairs)``.
+
+    ``round`` is the shortest path length of the pairs it adds (from 1);
+    ``new_self_pairs`` counts concepts whose shortest cycle has that length.
+    Each round is counted where it is stored; only one row per round meets
+    the running total, so the ordered window holds as many rows as the loop
+    had rounds.
+    """
+    tagged = reduce(
+        lambda a, b: a.unionByName(b),
+        [
+            r.select(
+                F.lit(k + 1).alias("round"),
+                (F.col("ancestor_id") == F.col("descendant_id")).cast("long").alias("_self"),
+            )
+            for k, r in enumerate(rounds)
+        ],
+    )
+    per_round = tagged.groupBy("round").agg(
+        F.count(F.lit(1)).alias("new_pairs"), F.sum("_self").alias("new_self_pairs")
+    )
+    running = Window.orderBy("round").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_round.select(
+        F.col("round").cast("int"),
+        F.col("new_pairs").cast("long"),
+        F.col("new_self_pairs").cast("long"),
+        F.sum("new_pairs").over(running).cast("long").alias("total_pairs"),
+    )
 
 
 @dataclass

@@ -83,6 +83,9 @@ def semi_naive(
         while (done := _completed_attempt(spark, f"{state_dir}/round-{k:05d}{_DONE}")) is not None:
             rounds.append(spark.read.parquet(done))
             k += 1
+        if rounds and rounds[-1].isEmpty():
+            # The stored loop already reached its fixpoint.
+            return FixpointResult(rounds=rounds, n_rounds=k - 1)
     if not rounds:
         first, _ = _store(seed, state_dir, 0)
         rounds.append(first)

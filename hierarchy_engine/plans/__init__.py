@@ -30,6 +30,7 @@ from hierarchy_engine.plans.hierarchy import (
 from hierarchy_engine.plans.indexes import (
     build_closure_index,
     build_interval_index,
+    closure_growth_by_round,
     concept_ids,
     cyclic_concepts,
     descendant_counts,

@@ -174,6 +174,20 @@ def descendant_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return closure_ops.descendant_counts(_closure(HierarchyRun(spark, tables_dir, "descendant_counts")))
 
 
+def closure_growth_by_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs added per round of the closure build, with the running total.
+
+    Sizes a cluster for the closure from a smaller hierarchy, and shows
+    cycles early: a concept pairs with itself in the round equal to the
+    length of its shortest cycle. The rounds a build kept are read back;
+    missing ones are computed and kept.
+    """
+    run = HierarchyRun(spark, tables_dir, "closure_growth_by_round")
+    ids = _closure(run).ids
+    rounds = closure_ops.closure_rounds(closure_ops.encode_edges(run.edges, ids), state_dir=_closure_state_dir(run))
+    return closure_ops.closure_growth(rounds)
+
+
 def hierarchy_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row: concepts, roots, code width (null if the interval build fails), closure size."""
     run = HierarchyRun(spark, tables_dir, "hierarchy_stats")

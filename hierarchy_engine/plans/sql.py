@@ -78,6 +78,27 @@ inferred AS (
 """
 
 CONCEPTS_SQL = VIEWS_SQL + "SELECT concept FROM concepts"
+
+# Shortest path length of every closure pair: a keyed recursion extends only
+# pairs that were never reached before, so cycles end it.
+CLOSURE_GROWTH_BY_ROUND_SQL = """
+WITH RECURSIVE
+tparsed AS (
+  SELECT regexp_extract(line, '{p}', 1) AS s, regexp_extract(line, '{p}', 3) AS o FROM tbox_lines),
+edges AS (SELECT DISTINCT o AS parent, s AS child FROM tparsed WHERE s <> ''),
+dist(ancestor, descendant, k) USING KEY (ancestor, descendant) AS (
+  SELECT parent, child, 1 FROM edges
+  UNION
+  SELECT t.ancestor, e.child, t.k + 1
+  FROM dist t JOIN edges e ON e.parent = t.descendant
+  LEFT JOIN recurring.dist r ON r.ancestor = t.ancestor AND r.descendant = e.child
+  WHERE r.ancestor IS NULL),
+per_round AS (
+  SELECT k AS round, count(*) AS new_pairs, count(*) FILTER (WHERE ancestor = descendant) AS new_self_pairs
+  FROM dist GROUP BY k)
+SELECT round::INT AS round, new_pairs::BIGINT AS new_pairs, new_self_pairs::BIGINT AS new_self_pairs,
+       (sum(new_pairs) OVER (ORDER BY round))::BIGINT AS total_pairs
+FROM per_round""".format(p=_P)
 PARENT_COUNTS_SQL = VIEWS_SQL + "SELECT child AS concept, count(*)::BIGINT AS n_parents FROM edges GROUP BY child"
 MULTI_PARENT_CONCEPTS_SQL = (
     VIEWS_SQL + "SELECT child AS concept, count(*)::BIGINT AS n_parents FROM edges GROUP BY child HAVING count(*) > 1"

@@ -126,3 +126,46 @@ def test_fanout_bit_width(spark, fanout, bits):
     rows = plans.sibling_codes(spark, folder).collect()
     assert {r.local_bits for r in rows} == {bits}
     assert sorted(r.local_id for r in rows) == list(range(1, fanout + 1))
+
+
+def _growth_by_search(edges: list[tuple[str, str]]) -> list[tuple[int, int, int, int]]:
+    """Rounds of the closure from a breadth-first search out of every concept."""
+    children: dict[str, set[str]] = {}
+    for p, c in edges:
+        children.setdefault(p, set()).add(c)
+    lengths: list[tuple[int, bool]] = []
+    for start in {x for e in edges for x in e}:
+        seen: dict[str, int] = {}
+        frontier, k = {start}, 0
+        while frontier:
+            k += 1
+            frontier = {c for n in frontier for c in children.get(n, ())} - set(seen)
+            for c in frontier:
+                seen[c] = k
+        lengths += [(k, d == start) for d, k in seen.items()]
+    rows, total = [], 0
+    for k in sorted({k for k, _ in lengths}):
+        new = sum(1 for j, _ in lengths if j == k)
+        total += new
+        rows.append((k, new, sum(1 for j, s in lengths if j == k and s), total))
+    return rows
+
+
+def test_closure_growth_matches_search(spark):
+    edges = [
+        *chain(5),
+        (iri("k00"), iri("k03")),
+        (iri("E"), iri("F")),
+        (iri("F"), iri("G")),
+        (iri("G"), iri("E")),
+        (iri("G"), iri("k01")),
+        (iri("H"), iri("H")),
+    ]
+    # The shortcut edge is repeated to check it is counted once.
+    folder = write_tables(spark, edges=edges + [(iri("k00"), iri("k03"))])
+    first = [tuple(r) for r in plans.closure_growth_by_round(spark, folder).orderBy("round").collect()]
+    assert first == _growth_by_search(edges)
+    assert first[-1][3] == plans.build_closure_index(spark, folder).count()
+    # A second run reads the stored rounds back.
+    again = [tuple(r) for r in plans.closure_growth_by_round(spark, folder).orderBy("round").collect()]
+    assert again == first
