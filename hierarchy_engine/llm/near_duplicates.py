@@ -9,8 +9,10 @@ shingle sets were compared.
 Documents with the same words are one node from the start, so a large group of
 copies costs as much as a single document. A table entry shared by many
 different texts is worked off in rounds: one member is compared with all
-others, then 4, 16 and so on, and pairs that have already met in one component
-are skipped. Every candidate pair is thus compared or already connected.
+others, then 16, 256 and so on. Pairs already in one component are skipped, and
+so are pairs that can't be similar enough: each set has a signature of parity
+bits, one per class of shingles, and two sets differ in at least as many
+shingles as their signatures do in bits. No link is lost by either.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from hierarchy_engine.workspace import materialize, materialize_observed
 # table with probability (1 - (1 - 0.8**3)**8)**2 = 0.994, a pair of 0.85 with 0.999.
 BANDS, BAND_HASHES = 8, 3
 _FACTORS = np.random.default_rng(7).integers(1, 1 << 63, 2 * BANDS * BAND_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Classes of shingles in a signature, 64 to a number.
+CLASSES = 512
 _STEP = np.uint64(0xD1342543DE82EF95)
 _TEXT_BASES = (0xD6E8FEB86659FD93, 0xA0761D6478BD642F)
 
@@ -69,6 +73,18 @@ def _bands(sets: list[np.ndarray]) -> np.ndarray:
     return value
 
 
+def _parities(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, whether it has an odd number of shingles of each class."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    cell = row * CLASSES + (np.concatenate(sets) % np.uint64(CLASSES)).astype(np.int64)
+    odd = np.bincount(cell, minlength=len(sets) * CLASSES) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _lists(values: np.ndarray, size: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, len(values) + 1, size), pa.int32()), pa.array(values))
+
+
 def _sketches(docs: DataFrame, width: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -80,20 +96,18 @@ def _sketches(docs: DataFrame, width: int) -> DataFrame:
                     bands = np.zeros((len(sets), 2 * BANDS), dtype=np.uint64)
                     if full.any():
                         bands[full] = _bands([s for s in sets if len(s)])
-                    flat = pa.array(bands.reshape(-1).view(np.int64))
                     yield pa.RecordBatch.from_pydict(
                         {
                             "doc_id": ids[part.start : part.stop],
                             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                             "key_1": pa.array(keys[:, 0].copy().view(np.int64)),
                             "key_2": pa.array(keys[:, 1].copy().view(np.int64)),
-                            "bands": pa.ListArray.from_arrays(
-                                pa.array(np.arange(len(sets) + 1) * 2 * BANDS, pa.int32()), flat
-                            ),
+                            "bands": _lists(bands.reshape(-1).view(np.int64), 2 * BANDS),
+                            "parity": _lists(_parities(sets), CLASSES // 64),
                         }
                     )
 
-    schema = "doc_id bigint, n_shingles bigint, key_1 bigint, key_2 bigint, bands array<bigint>"
+    schema = "doc_id bigint, n_shingles bigint, key_1 bigint, key_2 bigint, bands array<bigint>, parity array<bigint>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
 
 
@@ -113,15 +127,18 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _table_entries(nodes: DataFrame) -> DataFrame:
-    """Members of every table entry with two or more texts: ``entry``, ``node``, ``n_shingles``, ``place``, ``size``."""
+    """Members of every table entry with two or more texts: ``entry``, ``node`` with its sketch, ``place`` and ``size``."""
     tables = (
         f"flatten(transform(sequence(0, {BANDS - 1}), i -> transform(sequence(0, {BANDS - 1}), "
         f"j -> xxhash64(i, j, bands[i], bands[j + {BANDS}]))))"
     )
-    entries = nodes.select("node", "n_shingles", F.explode(F.expr(tables)).alias("entry"))
+    entries = nodes.select("node", "n_shingles", "parity", F.explode(F.expr(tables)).alias("entry"))
     shared = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    by_entry = Window.partitionBy("entry").orderBy("node")
-    return entries.join(shared, "entry").withColumn("place", F.row_number().over(by_entry))
+    members = materialize(entries.join(shared, "entry"))
+    # The text that others were made from meets most of them, so it comes first and saves comparisons among the others.
+    met = members.groupBy("node").agg(F.sum("size").alias("met"))
+    by_entry = Window.partitionBy("entry").orderBy(F.desc("met"), "node")
+    return members.join(met, "node").withColumn("place", F.row_number().over(by_entry)).drop("met")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -146,7 +163,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     filled = sketches.where("n_shingles > 0")
     originals = filled.groupBy("key_1", "key_2").agg(F.min("doc_id").alias("node"))
     first = F.col("doc_id") == F.col("node")
-    nodes = filled.join(originals, ["key_1", "key_2"]).where(first).select("node", "n_shingles", "bands")
+    nodes = filled.join(originals, ["key_1", "key_2"]).where(first).select("node", "n_shingles", "bands", "parity")
     members, seen = materialize_observed(_table_entries(nodes), F.max("size").alias("largest"))
     largest = seen["largest"] or 0
 
@@ -154,16 +171,17 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     sets = materialize(_full_sets(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), width)) if largest else None
     links, labels, tested, centres = None, None, 0, 1
     while tested < largest - 1:
-        current = members.where(F.col("size") > tested + 1).select("entry", "node", "n_shingles", "place")
+        current = members.where(F.col("size") > tested + 1).select("entry", "node", "n_shingles", "parity", "place")
         if labels is None:
             current = current.withColumn("component", F.col("node"))
         else:
             current = current.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
         centre = current.where(F.col("place").between(tested + 1, tested + centres)).select(
-            "entry", *[F.col(c).alias(f"c_{c}") for c in ("node", "n_shingles", "place", "component")]
+            "entry", *[F.col(c).alias(f"c_{c}") for c in ("node", "n_shingles", "parity", "place", "component")]
         )
         apart = (F.col("place") > F.col("c_place")) & (F.col("component") != F.col("c_component"))
-        alike = 100 * F.least("n_shingles", "c_n_shingles") >= percent * F.greatest("n_shingles", "c_n_shingles")
+        differ = sum(F.bit_count(F.col("parity")[i].bitwiseXOR(F.col("c_parity")[i])) for i in range(CLASSES // 64))
+        alike = (100 - percent) * (F.col("n_shingles") + F.col("c_n_shingles")) >= (100 + percent) * differ
         pairs = (
             current.join(centre, "entry")
             .where(apart & alike)
@@ -174,7 +192,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         if seen["n"]:
             links = found if links is None else links.union(found)
             labels = connected_components(links)
-        tested, centres = tested + centres, centres * 4
+        tested, centres = tested + centres, centres * 16
 
     grouped = sketches.join(originals, ["key_1", "key_2"], "left").withColumn(
         "node", F.when(F.col("n_shingles") > 0, F.col("node")).otherwise(F.col("doc_id"))

@@ -10,7 +10,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hierarchy_engine.llm import decontamination, length_buckets, near_duplicates, packed_ids, quality, secret_scan
+from hierarchy_engine.llm import (
+    decontamination,
+    length_buckets,
+    main_text,
+    near_duplicates,
+    nearest,
+    packed_ids,
+    quality,
+    secret_scan,
+)
 from hierarchy_engine.workspace import scratch_dir
 
 
@@ -81,3 +90,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality_model(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
     scored = quality.score_documents(docs, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every web page, without menus, adverts and other boilerplate."""
+    return main_text.extract_main_text(_table(spark, tables_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 embeddings with the highest inner product for every hundredth one."""
+    return nearest.top_k_by_inner_product(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
