@@ -18,6 +18,7 @@ from hierarchy_engine.llm import (
     nearest,
     packed_ids,
     quality,
+    repeated_passages,
     secret_scan,
 )
 from hierarchy_engine.workspace import scratch_dir
@@ -100,3 +101,8 @@ def main_text_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 embeddings with the highest inner product for every hundredth one."""
     return nearest.top_k_by_inner_product(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 or more words that occur earlier."""
+    return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), width=20)
