@@ -5,7 +5,8 @@ documents travel to the task that owns their hash in compact blocks: hashes,
 and places as gaps between word positions. There the earliest place of each
 hash stays and all others are repeats. A window that repeats within its batch is
 settled before the shuffle, so a passage that a large share of all documents
-hold arrives once per batch, not once per document.
+hold arrives once per batch, not once per document. The places of the repeats
+then travel to the task that owns their document.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def _later_ones(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.nd
 
 
 def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and ``starts`` (packed word positions) of all windows that also start earlier; many rows per document."""
+    """``doc_id`` and ``starts`` (packed word positions) of all windows that also start earlier, one row per document."""
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,27 +100,26 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                         if len(chosen):
                             yield _block(int(bucket[chosen[0]]), doc[chosen], start[chosen], hashes[chosen])
 
-    def per_document(doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
-        if len(doc):
-            order = np.argsort(doc, kind="stable")
-            doc, start = doc[order], start[order].astype("<i4")
-            first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-            packed = [part.tobytes() for part in np.split(start, first[1:])]
-            yield pa.RecordBatch.from_arrays([pa.array(doc[first], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "starts"])
+    def to_owners(doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
+        owner = (doc % buckets).astype(np.int64)
+        order = np.lexsort((start, doc, owner))
+        for chosen in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
+            if len(chosen):
+                yield _block(int(owner[chosen[0]]), doc[chosen], start[chosen], None)
 
     def settle(held: list[dict]) -> Iterator[pa.RecordBatch]:
         if held:
             places = [_places(row) for row in held]
             doc, start = (np.concatenate(side) for side in zip(*places))
             again = _later_ones(np.concatenate([np.frombuffer(row["hashes"], np.uint64) for row in held]), doc, start)
-            yield from per_document(doc[again], start[again])
+            yield from to_owners(doc[again], start[again])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
         for batch in batches:
             for row in batch.to_pylist():
                 if row["hashes"] is None:
-                    yield from per_document(*_places(row))
+                    yield from to_owners(*_places(row))
                     continue
                 if held and held[-1]["bucket"] != row["bucket"]:
                     yield from settle(held)
@@ -127,8 +127,18 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
                 held.append(row)
         yield from settle(held)
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        if rows:
+            doc, start = (np.concatenate(side) for side in zip(*map(_places, rows)))
+            order = np.argsort(doc, kind="stable")
+            doc, start = doc[order], start[order].astype("<i4")
+            first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
+            packed = [part.tobytes() for part in np.split(start, first[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(doc[first], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "starts"])
+
     blocks = docs.mapInArrow(send, _BLOCKS).repartition("bucket").sortWithinPartitions("bucket")
-    return blocks.mapInArrow(judge, _REPEATS)
+    return blocks.mapInArrow(judge, _BLOCKS).repartition("bucket").mapInArrow(gather, _REPEATS)
 
 
 def remove_repeated_passages(docs: DataFrame, width: int = 20, with_text: bool = False) -> DataFrame:
@@ -141,9 +151,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, with_text: bool =
     nothing. ``doc_id`` must identify the rows; rows without one are left as they are.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    repeats = _repeated_windows(rows.where("doc_id IS NOT NULL AND text IS NOT NULL"), width)
-    # At most one position per word of a document.
-    starts = repeats.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
+    starts = _repeated_windows(rows.where("doc_id IS NOT NULL AND text IS NOT NULL"), width)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,7 +161,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20, with_text: bool =
                 words = text.encode("utf-8", "surrogatepass").split() if text else []
                 n_words = len(words)
                 if found:
-                    at = np.concatenate([np.frombuffer(part, "<i4") for part in found])
+                    at = np.frombuffer(found, "<i4")
                     cover = np.bincount(at, minlength=n_words + width) - np.bincount(at + width, minlength=n_words + width)
                     words = [word for word, covered in zip(words, np.cumsum(cover).tolist()) if not covered]
                 kept = b" ".join(words)
