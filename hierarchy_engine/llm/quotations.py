@@ -67,18 +67,16 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
     linked = materialize(rows.join(links, "row", "left").withColumn("text", F.trim(own)).drop("lines"))
 
-    # Follow the replies upwards, twice as far in every round.
+    # Follow the replies upwards, twice as far in every round; messages that have reached their first turn rest.
     replies = linked.where("reply_to IS NOT NULL").groupBy("conv_id", "turn").agg(F.max("reply_to").alias("thread"))
-    open_ends = 1
-    while open_ends:
+    replies, climbing = replies.withColumn("open", F.lit(True)), 1
+    while climbing:
         above = replies.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"))
-        moved = replies.join(above, ["conv_id", "thread"], "left")
-        further = F.coalesce("higher", "thread").alias("thread")
-        replies, seen = materialize_observed(
-            moved.select("conv_id", "turn", further, F.col("higher").isNotNull().alias("open")), F.sum(F.col("open").cast("int")).alias("open")
-        )
-        replies, open_ends = replies.drop("open"), seen["open"] or 0
-    threaded = linked.join(replies, ["conv_id", "turn"], "left")
+        moved = replies.where("open").join(above, ["conv_id", "thread"], "left")
+        moved = moved.select("conv_id", "turn", F.coalesce("higher", "thread").alias("thread"), F.col("higher").isNotNull().alias("open"))
+        replies, seen = materialize_observed(replies.where("NOT open").union(moved), F.sum(F.col("open").cast("int")).alias("open"))
+        climbing = seen["open"] or 0
+    threaded = linked.join(replies.drop("open"), ["conv_id", "turn"], "left")
     return (
         threaded.select(
             "conv_id",
