@@ -95,7 +95,7 @@ def _logits(model: QualityModel, features: np.ndarray) -> np.ndarray:
     return (np.tanh(((features - model.centre) / model.scale) @ w1 + b1) @ w2 + b2)[:, 0]
 
 
-def _train(features: np.ndarray, labels: np.ndarray, vectors: np.ndarray, seed: int = 3, epochs: int = 60) -> QualityModel:
+def _train(features: np.ndarray, labels: np.ndarray, vectors: np.ndarray, seed: int = 3, steps: int = 7500) -> QualityModel:
     """Fit the network on four fifths of the rows and the temperature on the rest."""
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(labels))
@@ -104,7 +104,7 @@ def _train(features: np.ndarray, labels: np.ndarray, vectors: np.ndarray, seed:
     x, y = (features[fit] - model.centre) / model.scale, labels[fit, None].astype(np.float64)
     weights = [rng.normal(0, x.shape[1] ** -0.5, (x.shape[1], HIDDEN)), np.zeros(HIDDEN), rng.normal(0, HIDDEN**-0.5, (HIDDEN, 1)), np.zeros(1)]
     first, second, t = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
-    for _ in range(epochs):
+    while t < steps:
         mixed = rng.permutation(len(x))
         for a in range(0, len(x), 64):
             rows = mixed[a : a + 64]

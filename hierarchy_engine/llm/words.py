@@ -32,7 +32,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def powers(base: int, n: int) -> np.ndarray:
     """``base ** i`` modulo 2**64 for i below ``n``; the longest table is kept."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         table = np.full(max(n, BATCH_BYTES), base, dtype=np.uint64)
         table[0] = 1
         _powers[base] = np.multiply.accumulate(table)
