@@ -65,7 +65,6 @@ def semi_naive(
     step: Callable[[DataFrame, DataFrame], DataFrame],
     key: Sequence[str],
     state_dir: str | None = None,
-    max_rounds: int | None = None,
 ) -> FixpointResult:
     """Iterate ``delta <- step(delta, known) minus known`` until no new row appears.
 
@@ -91,7 +90,7 @@ def semi_naive(
         rounds.append(first)
         k = 1
     delta = rounds[-1]
-    while max_rounds is None or k < max_rounds:
+    while True:
         known = reduce(lambda a, b: a.unionByName(b), rounds)
         fresh = _unseen(step(delta, known), known, key)
         fresh, n_fresh = _store(fresh, state_dir, k)

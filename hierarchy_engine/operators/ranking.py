@@ -4,8 +4,8 @@ A global ``row_number()`` window sends every row to one task, and a window
 per group sends a whole group to one task, which breaks when one group holds
 a large share of the rows. Here the rows are range-partitioned and sorted
 instead, so a large group spreads over many tasks. Each row takes its position
-inside its partition, the partition sizes (one row per partition) give the
-offsets, and a group's rank is its global position minus the group's first one.
+inside its partition; one row per partition (or per partition and group) then
+gives the offsets.
 """
 
 from __future__ import annotations
@@ -17,57 +17,42 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.workspace import materialize
 
-# A window partition of up to this many rows is ranked inside one task; any
-# larger group takes the range-partitioned path.
-SINGLE_TASK_ROWS = 2_000_000
-
 _PART = "_rank_part"
 _MONO = "_rank_mono"
 _OFFSET = "_rank_offset"
-_POS = "_rank_pos"
 _FIRST = "_rank_first"
-# monotonically_increasing_id() puts the partition index above bit 33.
-_ROW_BITS = 33
+_SIZE = "_rank_size"
 
 
-def global_rank(
-    df: DataFrame,
-    order: Sequence[str],
-    rank_col: str = "rank",
-    start: int = 0,
-    single_task_rows: int = SINGLE_TASK_ROWS,
-) -> DataFrame:
-    """Add ``rank_col``: the row's position in ascending ``order``, counted from ``start``.
+def _sorted_and_stored(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``df`` in ascending ``order``, stored with each row's partition and place.
 
-    ``order`` must identify rows uniquely so that the ranks are reproducible.
-    Up to ``single_task_rows`` rows are ranked by one window in one task;
-    beyond that the sorted rows are stored, so the partition layout used for
-    the offsets is the one the ranks are read from, even after executor loss.
+    The offsets must come from the very layout the ranks are read from, also
+    after an executor is lost, so the sorted rows are written once.
     """
-    if df.count() <= single_task_rows:
-        window = Window.orderBy(*[F.col(c).asc() for c in order])
-        return df.withColumn(rank_col, F.row_number().over(window) - F.lit(1) + F.lit(start).cast("long"))
-    return _distributed_rank(df, order, rank_col, start)
-
-
-def _distributed_rank(df: DataFrame, order: Sequence[str], rank_col: str, start: int) -> DataFrame:
-    ordered = df.orderBy(*[F.col(c).asc() for c in order])
-    tagged = materialize(
-        ordered.select(
+    return materialize(
+        df.orderBy(*[F.col(c).asc() for c in order]).select(
             "*",
             F.spark_partition_id().alias(_PART),
             F.monotonically_increasing_id().alias(_MONO),
         )
     )
-    sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def global_rank(df: DataFrame, order: Sequence[str], rank_col: str = "rank", start: int = 0) -> DataFrame:
+    """Add ``rank_col``: the row's position in ascending ``order``, counted from ``start``.
+
+    ``order`` must identify rows uniquely so that the ranks are reproducible.
+    """
+    stored = _sorted_and_stored(df, order)
+    sizes = stored.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE), F.min(_MONO).alias(_FIRST))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
-    local = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), _ROW_BITS)
+    offsets = sizes.select(_PART, _FIRST, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))
     return (
-        tagged.join(F.broadcast(offsets), _PART)
-        .withColumn(rank_col, F.col(_OFFSET) + local + F.lit(start).cast("long"))
-        .drop(_PART, _MONO, _OFFSET)
+        stored.join(F.broadcast(offsets), _PART)
+        .withColumn(rank_col, F.col(_OFFSET) + F.col(_MONO) - F.col(_FIRST) + F.lit(start).cast("long"))
+        .drop(_PART, _MONO, _OFFSET, _FIRST)
     )
 
 
@@ -77,27 +62,27 @@ def rank_within_groups(
     order: Sequence[str],
     rank_col: str = "rank",
     count_col: str = "group_size",
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Add ``rank_col`` (1..n inside each group, ascending ``order``) and ``count_col`` (n).
 
-    ``group`` plus ``order`` must identify rows uniquely. When no group holds
-    more than ``single_task_rows`` rows, a window per group ranks them;
-    otherwise all rows are ranked globally and each group's first position is
-    subtracted, so a huge group spreads over many tasks.
+    ``group`` plus ``order`` must identify rows uniquely, and ``group`` columns
+    hold no nulls. Offsets are kept per partition and group and joined on both,
+    so the rows of a huge group stay spread over the partitions it was sorted into.
     """
-    largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
-    if largest <= single_task_rows:
-        by_group = Window.partitionBy(*group)
-        return df.withColumn(rank_col, F.row_number().over(by_group.orderBy(*order)).cast("long")).withColumn(
-            count_col, F.count(F.lit(1)).over(by_group)
-        )
-    positioned = _distributed_rank(df, [*group, *order], _POS, 0)
-    firsts = positioned.groupBy(*group).agg(
-        F.min(_POS).alias(_FIRST), F.count(F.lit(1)).alias(count_col)
+    stored = _sorted_and_stored(df, [*group, *order])
+    parts = stored.groupBy(_PART, *group).agg(F.count(F.lit(1)).alias(_SIZE), F.min(_MONO).alias(_FIRST))
+    # At most one row per partition for each group.
+    by_group = Window.partitionBy(*group)
+    before = by_group.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select(
+        _PART,
+        *group,
+        _FIRST,
+        F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET),
+        F.sum(_SIZE).over(by_group).alias(count_col),
     )
     return (
-        positioned.join(firsts, list(group))
-        .withColumn(rank_col, F.col(_POS) - F.col(_FIRST) + F.lit(1))
-        .drop(_POS, _FIRST)
+        stored.join(offsets, [_PART, *group])
+        .withColumn(rank_col, F.col(_OFFSET) + F.col(_MONO) - F.col(_FIRST) + F.lit(1))
+        .drop(_PART, _MONO, _OFFSET, _FIRST)
     )

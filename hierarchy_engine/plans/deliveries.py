@@ -43,7 +43,7 @@ def fact_load_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per export day: kept fact lines, lines loaded late, lines without a load time, largest delay."""
     run = HierarchyRun(spark, tables_dir, "fact_load_delays")
     day = export_day(F.col("src"))
-    delay_hours = (F.unix_timestamp("loaded_at") - F.unix_timestamp(day.cast("timestamp"))) / F.lit(3600.0)
+    delay_hours = (F.unix_timestamp("loaded_at") - F.unix_date(day) * 86400) / F.lit(3600.0)
     dated = run.facts.select(day.alias("export_day"), delay_hours.alias("delay_hours"), "loaded_at")
     return dated.groupBy("export_day").agg(
         F.count(F.lit(1)).cast("long").alias("n_facts"),

@@ -162,10 +162,6 @@ def typed_answers_with_source(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
-# Above this many disjoint ranges the filter becomes a join instead.
-MAX_PUSHED_RANGES = 64
-
-
 def instances_of_concept(
     spark: SparkSession, tables_dir: str, concept: str, include_self: bool = True
 ) -> DataFrame:
@@ -173,9 +169,8 @@ def instances_of_concept(
 
     The concept must equal a concept of the hierarchy exactly. Without
     ``include_self`` facts on the concept itself are left out. With the
-    interval index, the answer is a few ranges of ``lo`` over the stored facts,
-    which are sorted by ``lo``: the range filters reach the Parquet scan and
-    skip row groups. Hierarchies that cannot be interval-encoded use the closure.
+    interval index, the subconcepts' smallest and largest ``lo`` bound the scan
+    of the stored facts, which are sorted by ``lo``. Hierarchies that cannot be interval-encoded use the closure.
     """
     run = HierarchyRun(spark, tables_dir, "instances_of_concept")
     if run.concepts.where(F.col("concept") == F.lit(concept)).isEmpty():
@@ -187,17 +182,9 @@ def instances_of_concept(
         members = _closure_subconcepts(run, include_self, workload).select("concept")
         return run.facts.join(members, "concept", "left_semi").select("instance")
     cover = _cover(run, workload)
-    outer = cover.where(F.col("outermost")).select("lo", "hi")
-    ranges = outer.limit(MAX_PUSHED_RANGES + 1).collect()
-    facts = run.encoded_facts_table
-    if len(ranges) <= MAX_PUSHED_RANGES:
-        inside = F.lit(False)
-        for r in ranges:
-            inside = inside | ((F.col("lo") >= F.lit(r["lo"])) & (F.col("lo") < F.lit(r["hi"])))
-        found = facts.where(inside)
-    else:
-        members = intervals.subconcepts_by_interval(cover, index.dictionary, index.width, index.bit_lengths)
-        found = facts.join(members.select("lo"), "lo", "left_semi")
+    members = intervals.subconcepts_by_interval(cover, index.dictionary, index.width, index.bit_lengths).select("lo")
+    low, high = members.agg(F.min("lo"), F.max("lo")).first()
+    found = run.encoded_facts_table.where(F.col("lo").between(low, high)).join(members, "lo", "left_semi")
     if not include_self:
         own = index.dictionary.where(F.col("concept") == F.lit(concept)).select("lo").first()["lo"]
         found = found.where(F.col("lo") != F.lit(own))

@@ -8,8 +8,7 @@ Formats, one record per line, fields separated by single spaces:
 * id dictionary: ``concept id``;
 * closure: ``ancestor_id 1 descendant_id``.
 
-Writers run in parallel, one part file per task, unless ``single_file`` asks
-for one part (which funnels the whole file through one task).
+Writers run in parallel, one part file per task.
 """
 
 from __future__ import annotations
@@ -20,17 +19,16 @@ from pyspark.sql import functions as F
 from hierarchy_engine.functions import shift_left
 
 
-def _write_lines(lines: DataFrame, path: str, single_file: bool) -> None:
-    out = lines.coalesce(1) if single_file else lines
-    out.write.mode("errorifexists").text(path)
+def _write_lines(lines: DataFrame, path: str) -> None:
+    lines.write.mode("errorifexists").text(path)
 
 
-def write_interval_dictionary(dictionary: DataFrame, path: str, single_file: bool = False) -> None:
+def write_interval_dictionary(dictionary: DataFrame, path: str) -> None:
     line = F.concat_ws(" ", F.col("concept"), F.col("lo").cast("string"), F.col("bits").cast("string"))
-    _write_lines(dictionary.select(line.alias("value")), path, single_file)
+    _write_lines(dictionary.select(line.alias("value")), path)
 
 
-def write_exception_index(exceptions: DataFrame, path: str, single_file: bool = False) -> None:
+def write_exception_index(exceptions: DataFrame, path: str) -> None:
     children = exceptions.groupBy("parent_lo").agg(
         F.array_sort(F.collect_list(F.struct("child_lo", "child_bits"))).alias("children")
     )
@@ -42,17 +40,17 @@ def write_exception_index(exceptions: DataFrame, path: str, single_file: bool =
         "",
     )
     line = F.concat(F.col("parent_lo").cast("string"), F.lit(" "), rendered)
-    _write_lines(children.select(line.alias("value")), path, single_file)
+    _write_lines(children.select(line.alias("value")), path)
 
 
-def write_id_dictionary(ids: DataFrame, path: str, single_file: bool = False) -> None:
+def write_id_dictionary(ids: DataFrame, path: str) -> None:
     line = F.concat_ws(" ", F.col("concept"), F.col("id").cast("string"))
-    _write_lines(ids.select(line.alias("value")), path, single_file)
+    _write_lines(ids.select(line.alias("value")), path)
 
 
-def write_closure_triples(pairs: DataFrame, path: str, single_file: bool = False) -> None:
+def write_closure_triples(pairs: DataFrame, path: str) -> None:
     line = F.concat_ws(" ", F.col("ancestor_id").cast("string"), F.lit("1"), F.col("descendant_id").cast("string"))
-    _write_lines(pairs.select(line.alias("value")), path, single_file)
+    _write_lines(pairs.select(line.alias("value")), path)
 
 
 def _text(spark: SparkSession, path: str) -> DataFrame:

@@ -22,21 +22,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for job state, without a trailing slash.
 
     It is the checkpoint folder (``spark.checkpoint.dir`` or the one set with
-    ``SparkContext.setCheckpointDir``). A session with neither uses a folder
-    inside its table warehouse (``spark.sql.warehouse.dir``), the other
-    location a cluster configures for shared tables.
+    ``SparkContext.setCheckpointDir``); a session with neither fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError(
-                "No shared folder is configured: set spark.checkpoint.dir (or call "
-                "SparkContext.setCheckpointDir) to a folder every executor can reach."
-            )
-        configured = f"{warehouse.rstrip('/')}/_hierarchy_engine_state"
+        raise RuntimeError(
+            "No shared folder is configured: set spark.checkpoint.dir (or call "
+            "SparkContext.setCheckpointDir) to a folder every executor can reach."
+        )
     return configured.rstrip("/")
 
 

@@ -2,26 +2,23 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators.ranking import global_rank, rank_within_groups
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**9])
-def test_global_rank_matches_sorted_order(spark, single_task_rows):
+def test_global_rank_matches_sorted_order(spark):
     words = [f"w{(k * 7919) % 1000:04d}" for k in range(1000)]
     df = spark.createDataFrame([(w,) for w in words], "concept string").repartition(7)
-    ranked = global_rank(df, ["concept"], "rank", single_task_rows=single_task_rows)
+    ranked = global_rank(df, ["concept"], "rank")
     assert {r.concept: r.rank for r in ranked.collect()} == {w: n for n, w in enumerate(sorted(words))}
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10**9])
-def test_rank_within_a_hot_group(spark, single_task_rows):
+def test_rank_within_a_hot_group(spark):
     # One parent holds 90% of the children; the rest are small groups.
     rows = [("hot", f"c{k:05d}") for k in range(900)] + [(f"p{k % 20}", f"d{k:05d}") for k in range(100)]
     df = spark.createDataFrame(rows, "parent string, child string").repartition(5)
-    ranked = rank_within_groups(df, ["parent"], ["child"], single_task_rows=single_task_rows)
+    ranked = rank_within_groups(df, ["parent"], ["child"])
     got = {(r.parent, r.child): (r.rank, r.group_size) for r in ranked.collect()}
     expected = {}
     for parent in {p for p, _ in rows}:
@@ -33,6 +30,6 @@ def test_rank_within_a_hot_group(spark, single_task_rows):
 
 def test_rank_is_independent_of_partitioning(spark):
     df = spark.range(500).select(F.format_string("x%05d", F.col("id")).alias("concept"))
-    a = {r.concept: r.rank for r in global_rank(df.repartition(3), ["concept"], single_task_rows=0).collect()}
-    b = {r.concept: r.rank for r in global_rank(df.repartition(11), ["concept"], single_task_rows=0).collect()}
+    a = {r.concept: r.rank for r in global_rank(df.repartition(3), ["concept"]).collect()}
+    b = {r.concept: r.rank for r in global_rank(df.repartition(11), ["concept"]).collect()}
     assert a == b

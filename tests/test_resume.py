@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators.closure import PAIR_KEY, transitive_closure
@@ -25,8 +26,16 @@ def test_resume_after_stop(spark):
         reached = delta.select("ancestor_id", F.col("descendant_id").alias("parent_id"))
         return reached.join(links, "parent_id").select("ancestor_id", F.col("child_id").alias("descendant_id"))
 
-    stopped = semi_naive(seed, extend, PAIR_KEY, state_dir=state, max_rounds=3)
-    assert stopped.n_rounds == 3
+    calls = []
+
+    def stops_in_third_round(delta, known):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return extend(delta, known)
+
+    with pytest.raises(RuntimeError, match="stopped"):
+        semi_naive(seed, stops_in_third_round, PAIR_KEY, state_dir=state)
     resumed = semi_naive(seed, extend, PAIR_KEY, state_dir=state)
     assert resumed.n_rounds > 3
     full = transitive_closure(edges)

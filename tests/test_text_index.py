@@ -25,7 +25,7 @@ def test_exception_lines_have_trailing_space_and_sorted_children(spark):
     edges = distinct_edges(spark.read.parquet(f"{folder}/tbox_lines.parquet"))
     index = build_interval_index(edges)
     out = tempfile.mkdtemp(dir=SCRATCH) + "/exceptions"
-    text_index.write_exception_index(index.exceptions, out, single_file=True)
+    text_index.write_exception_index(index.exceptions, out)
     lines = [r.value for r in spark.read.text(out).collect()]
     assert lines and all(line.endswith(" ") for line in lines)
     for line in lines:
