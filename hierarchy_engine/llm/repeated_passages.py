@@ -1,12 +1,19 @@
 """Remove passages of many words that already occur earlier in the corpus.
 
-Every run of ``width`` words (a window) is hashed. The windows of a batch of
-documents travel to the task that owns their hash in compact blocks: hashes,
-and places as gaps between word positions. There the earliest place of each
-hash stays and all others are repeats. A window that repeats within its batch is
-settled before the shuffle, so a passage that a large share of all documents
-hold arrives once per batch, not once per document. The places of the repeats
-then travel to the task that owns their document.
+A passage is found by its windows of ``width`` words. Three steps lead to them:
+
+1. Every window has an anchor, the smallest hash among the short runs of words in
+   it. Equal windows have equal anchors, so only neighbourhoods of anchors that
+   occur twice or more can hold a repeat. Neighbouring windows share an anchor and
+   make one segment.
+2. Segments travel to the shard that owns their anchor. An anchor with more
+   segments than a shard should hold is spread by the hashes of its windows.
+3. Each shard builds a compressed full-text index over its different segments and
+   searches it for every window. All but the earliest place of a window are repeats.
+
+A segment that repeats within its batch of documents is settled before the
+shuffle, so a passage that a large share of all documents hold arrives once per
+batch, not once per document.
 """
 
 from __future__ import annotations
@@ -19,11 +26,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hierarchy_engine.llm.fm_index import FmIndex
 from hierarchy_engine.llm.words import batches_by_size, hash_words, mix, powers
+from hierarchy_engine.workspace import materialize, materialize_observed
 
 _STEP = 0xD1342543DE82EF95
 _INVERSE = pow(_STEP, -1, 1 << 64)
-_BLOCKS = "bucket int, docs binary, counts binary, gaps binary, hashes binary"
+# Segments that one index should hold, which bounds the memory of a task.
+SHARD_SEGMENTS = 20_000
+_RUNS = "doc_id bigint, anchor bigint, first int, windows int"
+_BLOCKS = "shard bigint, docs binary, counts binary, gaps binary, lengths binary, words binary"
 _REPEATS = "doc_id bigint, starts binary"
 
 
@@ -36,96 +48,180 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4")[:, 0].astype(np.int64)
 
 
-def _block(bucket: int, doc: np.ndarray, start: np.ndarray, hashes: np.ndarray | None) -> pa.RecordBatch:
-    """One row of windows in order of document and position; without hashes they are known repeats."""
+def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """``first[i]``, ``first[i] + 1`` and so on, ``count[i]`` numbers for each ``i``."""
+    return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+
+
+def _block(
+    shard: int, doc: np.ndarray, start: np.ndarray, length: np.ndarray | None = None, words: np.ndarray | None = None
+) -> pa.RecordBatch:
+    """One row of segments in order of document and position; without words they are windows known to repeat."""
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
     gaps = np.diff(start, prepend=0)
     gaps[first] = start[first]
     counts = np.diff(np.append(first, len(doc)))
-    row = [bucket, doc[first].astype("<i8").tobytes(), _planes(counts), _planes(gaps), None if hashes is None else hashes.tobytes()]
-    types = [pa.int32()] + [pa.binary()] * 4
-    return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], ["bucket", "docs", "counts", "gaps", "hashes"])
+    row = [shard, doc[first].astype("<i8").tobytes(), _planes(counts), _planes(gaps)]
+    row += [None, None] if words is None else [_planes(length), words.tobytes()]
+    types = [pa.int64()] + [pa.binary()] * 5
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v], t) for v, t in zip(row, types)], ["shard", "docs", "counts", "gaps", "lengths", "words"]
+    )
 
 
 def _places(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Documents and positions of a block's windows."""
+    """Documents and positions of a block."""
     counts, gaps = _from_planes(row["counts"]), _from_planes(row["gaps"])
     total = np.cumsum(gaps)
     first = np.cumsum(counts) - counts
     return np.repeat(np.frombuffer(row["docs"], "<i8"), counts), total - np.repeat(total[first] - gaps[first], counts)
 
 
-def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
-    """A hash for the ``width`` words from each position on."""
-    if len(words) < width:
-        return np.zeros(0, dtype=np.uint64)
+def _range_hashes(words: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the words from each ``start`` to its ``end``."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(_STEP, len(words)))])
-    return mix((sums[width:] - sums[:-width]) * powers(_INVERSE, len(words))[: len(words) - width + 1])
+    return mix((sums[end] - sums[start]) * powers(_INVERSE, len(words))[start] + (end - start).astype(np.uint64))
 
 
-def _later_ones(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Whether each window has an equal one in an earlier document or at an earlier position."""
-    order = np.lexsort((start, doc, hashes))
-    again = np.zeros(len(hashes), dtype=bool)
-    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+def _later_ones(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Whether each place has an equal key in an earlier document or at an earlier position."""
+    order = np.lexsort((start, doc, key))
+    again = np.zeros(len(key), dtype=bool)
+    again[order[1:]] = key[order[1:]] == key[order[:-1]]
     return again
 
 
-def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id`` and ``starts`` (packed word positions) of all windows that also start earlier, one row per document."""
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window its anchor, and the position where that first occurs in the window."""
+    n, short = len(words) - width + 1, max(1, width * 2 // 5)
+    at = np.arange(len(words) - short + 1)
+    hashes = _range_hashes(words, at, at + short)
+    anchor, place = hashes[:n].copy(), at[:n].copy()
+    for k in range(1, width - short + 1):
+        less = hashes[k : k + n] < anchor
+        np.copyto(anchor, hashes[k : k + n], where=less)
+        np.copyto(place, at[k : k + n], where=less)
+    return anchor, place
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _anchor_runs(docs: DataFrame, width: int) -> DataFrame:
+    """Runs of neighbouring windows with one anchor: ``anchor``, the ``first`` window's position, number of ``windows``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in batches:
                 ids, texts = batch.column("doc_id").to_numpy(), batch.column("text").to_pylist()
                 for part in batches_by_size(texts):
                     words, bounds = hash_words(texts[part])
-                    hashes = window_hashes(words, width)
-                    number = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                    whole = number[: len(hashes)] == number[width - 1 :][: len(hashes)]
-                    at = np.flatnonzero(whole)
-                    hashes, doc, start = hashes[at], ids[part][number[at]], at - bounds[number[at]]
-                    if not len(at):
+                    if len(words) < width:
                         continue
+                    number = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                    anchor, place = _anchors(words, width)
+                    whole = np.flatnonzero(number[: len(anchor)] == number[width - 1 :])
+                    new = np.flatnonzero(np.diff(place[whole], prepend=-1))
+                    first = whole[new]
+                    columns = [ids[part][number[first]], anchor[first].view(np.int64)]
+                    columns += [(first - bounds[number[first]]).astype(np.int32), np.diff(np.append(new, len(whole))).astype(np.int32)]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "anchor", "first", "windows"])
+
+    return docs.mapInArrow(find, _RUNS)
+
+
+def _repeats_in_shard(
+    doc: np.ndarray, start: np.ndarray, length: np.ndarray, words: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and positions of all windows of a shard's segments that also start earlier."""
+    begin = np.cumsum(length) - length
+    copies = _later_ones(_range_hashes(words, begin, begin + length), doc, start)
+    windows = length - width + 1
+    copied = np.repeat(doc[copies], windows[copies]), _ranges(start[copies], windows[copies])
+
+    doc, start, length, begin, windows = (a[~copies] for a in (doc, start, length, begin, windows))
+    # Segments side by side with a 0 after each; words count from 1.
+    offset = np.cumsum(length + 1) - length - 1
+    text = np.zeros(len(length) + length.sum(), dtype=np.int64)
+    text[_ranges(offset, length)] = np.unique(words[_ranges(begin, length)], return_inverse=True)[1] + 1
+    found, same = FmIndex(text, width).repeated(_ranges(offset, windows), width)
+    doc, start = np.repeat(doc, windows)[found], _ranges(start, windows)[found]
+    again = _later_ones(same, doc, start)
+    return np.append(copied[0], doc[again]), np.append(copied[1], start[again])
+
+
+def _repeated_windows(docs: DataFrame, width: int, shard_segments: int) -> DataFrame:
+    """``doc_id`` and ``starts`` (packed word positions) of all windows that also start earlier, one row per document."""
+    owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = materialize(_anchor_runs(docs, width))
+    counts = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = runs.join(counts, "anchor").select(
+        "doc_id", F.struct("first", "windows", "anchor", (F.col("n") > shard_segments).alias("spread")).alias("run")
+    )
+    segments = F.sum(F.expr("aggregate(runs, 0L, (n, r) -> n + if(r.spread, r.windows, 1))"))
+    by_document, seen = materialize_observed(
+        shared.groupBy("doc_id").agg(F.collect_list("run").alias("runs")), segments.alias("segments")
+    )
+    shards = (seen["segments"] or 0) // shard_segments + 1
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                texts = batch.column("text").to_pylist()
+                for part in batches_by_size(texts):
+                    words, bounds = hash_words(texts[part])
+                    rows = batch.slice(part.start, part.stop - part.start)
+                    runs = rows.column("runs")
+                    number = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+                    first, windows, anchor, spread = (
+                        runs.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(4)
+                    )
+                    # A spread run becomes one segment per window.
+                    pieces = np.where(spread, windows, 1)
+                    alone = np.repeat(spread, pieces)
+                    number, start = np.repeat(number, pieces), _ranges(first.astype(np.int64), pieces)
+                    length = np.where(alone, 1, np.repeat(windows, pieces)).astype(np.int64) + width - 1
+                    doc, begin = rows.column("doc_id").to_numpy()[number], start + bounds[number]
+                    hashes = _range_hashes(words, begin, begin + length)
+                    key = np.where(alone, hashes, np.repeat(anchor.view(np.uint64), pieces))
+                    shard = (key % np.uint64(shards)).astype(np.int64)
+
                     known = _later_ones(hashes, doc, start)
                     if known.any():
-                        order = np.lexsort((start[known], doc[known]))
-                        yield _block(int(hashes[known][0] % buckets), doc[known][order], start[known][order], None)
-                    hashes, doc, start = hashes[~known], doc[~known], start[~known]
-                    bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-                    order = np.lexsort((start, doc, bucket))
-                    cuts = np.flatnonzero(np.diff(bucket[order])) + 1
-                    for chosen in np.split(order, cuts):
-                        if len(chosen):
-                            yield _block(int(bucket[chosen[0]]), doc[chosen], start[chosen], hashes[chosen])
+                        count = length[known] - width + 1
+                        places = np.repeat(doc[known], count), _ranges(start[known], count)
+                        order = np.lexsort(places[::-1])
+                        yield _block(int(shard[known][0]), places[0][order], places[1][order])
+                    order = np.lexsort((start, doc, shard))
+                    order = order[~known[order]]
+                    for chosen in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+                        own = words[_ranges(begin[chosen], length[chosen])]
+                        yield _block(int(shard[chosen[0]]), doc[chosen], start[chosen], length[chosen], own)
 
     def to_owners(doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
-        owner = (doc % buckets).astype(np.int64)
+        owner = (doc % owners).astype(np.int64)
         order = np.lexsort((start, doc, owner))
         for chosen in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
             if len(chosen):
-                yield _block(int(owner[chosen[0]]), doc[chosen], start[chosen], None)
+                yield _block(int(owner[chosen[0]]), doc[chosen], start[chosen])
 
     def settle(held: list[dict]) -> Iterator[pa.RecordBatch]:
         if held:
-            places = [_places(row) for row in held]
-            doc, start = (np.concatenate(side) for side in zip(*places))
-            again = _later_ones(np.concatenate([np.frombuffer(row["hashes"], np.uint64) for row in held]), doc, start)
-            yield from to_owners(doc[again], start[again])
+            doc, start = (np.concatenate(side) for side in zip(*map(_places, held)))
+            length = np.concatenate([_from_planes(row["lengths"]) for row in held])
+            words = np.concatenate([np.frombuffer(row["words"], np.uint64) for row in held])
+            yield from to_owners(*_repeats_in_shard(doc, start, length, words, width))
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["hashes"] is None:
-                    yield from to_owners(*_places(row))
-                    continue
-                if held and held[-1]["bucket"] != row["bucket"]:
-                    yield from settle(held)
-                    held = []
-                held.append(row)
-        yield from settle(held)
+        with np.errstate(over="ignore"):
+            for batch in batches:
+                for row in batch.to_pylist():
+                    if row["words"] is None:
+                        yield from to_owners(*_places(row))
+                        continue
+                    if held and held[-1]["shard"] != row["shard"]:
+                        yield from settle(held)
+                        held = []
+                    held.append(row)
+            yield from settle(held)
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [row for batch in batches for row in batch.to_pylist()]
@@ -137,21 +233,23 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
             packed = [part.tobytes() for part in np.split(start, first[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(doc[first], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "starts"])
 
-    blocks = docs.mapInArrow(send, _BLOCKS).repartition("bucket").sortWithinPartitions("bucket")
-    return blocks.mapInArrow(judge, _BLOCKS).repartition("bucket").mapInArrow(gather, _REPEATS)
+    blocks = docs.join(by_document, "doc_id").mapInArrow(send, _BLOCKS).repartition("shard").sortWithinPartitions("shard")
+    return blocks.mapInArrow(search, _BLOCKS).repartition("shard").mapInArrow(gather, _REPEATS)
 
 
-def remove_repeated_passages(docs: DataFrame, width: int = 20, with_text: bool = False) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, width: int = 20, with_text: bool = False, shard_segments: int = SHARD_SEGMENTS
+) -> DataFrame:
     """Drop each word covered by a window of ``width`` words that also starts earlier in ``docs`` (``doc_id``, ``text``).
 
     Earlier means a smaller ``doc_id``, or the same document and an earlier
     start. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` of the kept
     words joined by one space; ``with_text`` adds these words as ``text``. Windows are
     judged on the input, not on what is left. Null, empty and short texts lose
-    nothing. ``doc_id`` must identify the rows; rows without one are left as they are.
+    nothing. ``shard_segments`` sets the size of an index, never the result. ``doc_id`` must identify the rows; rows without one are left as they are.
     """
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    starts = _repeated_windows(rows.where("doc_id IS NOT NULL AND text IS NOT NULL"), width)
+    starts = _repeated_windows(rows.where("doc_id IS NOT NULL AND text IS NOT NULL"), width, shard_segments)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
