@@ -28,13 +28,13 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.llm.fm_index import FmIndex
 from hierarchy_engine.llm.words import batches_by_size, hash_words, mix, powers
-from hierarchy_engine.workspace import materialize, materialize_observed
+from hierarchy_engine.workspace import materialize_observed
 
 _STEP = 0xD1342543DE82EF95
 _INVERSE = pow(_STEP, -1, 1 << 64)
 # Segments that one index should hold, which bounds the memory of a task.
 SHARD_SEGMENTS = 20_000
-_RUNS = "doc_id bigint, anchor bigint, first int, windows int"
+_RUNS = "doc_id bigint, anchor bigint, place bigint"
 _BLOCKS = "shard bigint, docs binary, counts binary, gaps binary, lengths binary, words binary"
 _REPEATS = "doc_id bigint, starts binary"
 
@@ -105,7 +105,7 @@ def _anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _anchor_runs(docs: DataFrame, width: int) -> DataFrame:
-    """Runs of neighbouring windows with one anchor: ``anchor``, the ``first`` window's position, number of ``windows``."""
+    """Runs of neighbouring windows with one ``anchor``; ``place`` is the first one's position times ``width`` plus their number."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -120,9 +120,10 @@ def _anchor_runs(docs: DataFrame, width: int) -> DataFrame:
                     whole = np.flatnonzero(number[: len(anchor)] == number[width - 1 :])
                     new = np.flatnonzero(np.diff(place[whole], prepend=-1))
                     first = whole[new]
-                    columns = [ids[part][number[first]], anchor[first].view(np.int64)]
-                    columns += [(first - bounds[number[first]]).astype(np.int32), np.diff(np.append(new, len(whole))).astype(np.int32)]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "anchor", "first", "windows"])
+                    windows = np.diff(np.append(new, len(whole)))
+                    place = (first - bounds[number[first]]) * width + windows
+                    columns = [ids[part][number[first]], anchor[first].view(np.int64), place]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "anchor", "place"])
 
     return docs.mapInArrow(find, _RUNS)
 
@@ -147,41 +148,47 @@ def _repeats_in_shard(
     return np.append(copied[0], doc[again]), np.append(copied[1], start[again])
 
 
-def _repeated_windows(docs: DataFrame, width: int, shard_segments: int) -> DataFrame:
-    """``doc_id`` and ``starts`` (packed word positions) of all windows that also start earlier, one row per document."""
+def _repeated_windows(docs: DataFrame, by_id: DataFrame, width: int, shard_segments: int) -> DataFrame:
+    """``doc_id`` and ``starts`` (packed word positions) of all windows that also start earlier, one row per document.
+
+    ``by_id`` holds the rows of ``docs`` partitioned by ``doc_id``.
+    """
     owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs = materialize(_anchor_runs(docs, width))
+    runs, seen = materialize_observed(_anchor_runs(docs.where("doc_id IS NOT NULL"), width), F.count(F.lit(1)).alias("n"))
+    shards = (seen["n"] or 0) // shard_segments + 1
     counts = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = runs.join(counts, "anchor").select(
-        "doc_id", F.struct("first", "windows", "anchor", (F.col("n") > shard_segments).alias("spread")).alias("run")
-    )
-    segments = F.sum(F.expr("aggregate(runs, 0L, (n, r) -> n + if(r.spread, r.windows, 1))"))
-    by_document, seen = materialize_observed(
-        shared.groupBy("doc_id").agg(F.collect_list("run").alias("runs")), segments.alias("segments")
+    # Runs of a frequent anchor have no shard of their own: each of their windows gets one.
+    shard = F.when(F.col("n") <= shard_segments, F.pmod("anchor", F.lit(shards)))
+    by_document = (
+        runs.join(counts, "anchor")
+        .select("doc_id", F.struct("place", shard.alias("shard")).alias("run"))
+        .groupBy("doc_id")
+        .agg(F.collect_list("run").alias("runs"))
     )
-    shards = (seen["segments"] or 0) // shard_segments + 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
             for batch in batches:
+                batch = batch.filter(batch.column("runs").is_valid())
                 texts = batch.column("text").to_pylist()
                 for part in batches_by_size(texts):
                     words, bounds = hash_words(texts[part])
                     rows = batch.slice(part.start, part.stop - part.start)
                     runs = rows.column("runs")
                     number = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
-                    first, windows, anchor, spread = (
-                        runs.flatten().field(k).to_numpy(zero_copy_only=False) for k in range(4)
-                    )
+                    place, shard = runs.flatten().flatten()
+                    spread = shard.is_null().to_numpy(zero_copy_only=False)
+                    first, windows = np.divmod(place.to_numpy() - 1, width)
+                    windows += 1
                     # A spread run becomes one segment per window.
                     pieces = np.where(spread, windows, 1)
                     alone = np.repeat(spread, pieces)
-                    number, start = np.repeat(number, pieces), _ranges(first.astype(np.int64), pieces)
-                    length = np.where(alone, 1, np.repeat(windows, pieces)).astype(np.int64) + width - 1
+                    number, start = np.repeat(number, pieces), _ranges(first, pieces)
+                    length = np.where(alone, 1, np.repeat(windows, pieces)) + width - 1
                     doc, begin = rows.column("doc_id").to_numpy()[number], start + bounds[number]
                     hashes = _range_hashes(words, begin, begin + length)
-                    key = np.where(alone, hashes, np.repeat(anchor.view(np.uint64), pieces))
-                    shard = (key % np.uint64(shards)).astype(np.int64)
+                    own_shard = (hashes % np.uint64(shards)).astype(np.int64)
+                    shard = np.where(alone, own_shard, np.repeat(shard.fill_null(0).to_numpy(), pieces))
 
                     known = _later_ones(hashes, doc, start)
                     if known.any():
@@ -233,7 +240,7 @@ def _repeated_windows(docs: DataFrame, width: int, shard_segments: int) -> DataF
             packed = [part.tobytes() for part in np.split(start, first[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(doc[first], pa.int64()), pa.array(packed, pa.binary())], ["doc_id", "starts"])
 
-    blocks = docs.join(by_document, "doc_id").mapInArrow(send, _BLOCKS).repartition("shard").sortWithinPartitions("shard")
+    blocks = by_id.join(by_document, "doc_id", "left").mapInArrow(send, _BLOCKS).repartition("shard").sortWithinPartitions("shard")
     return blocks.mapInArrow(search, _BLOCKS).repartition("shard").mapInArrow(gather, _REPEATS)
 
 
@@ -248,8 +255,10 @@ def remove_repeated_passages(
     judged on the input, not on what is left. Null, empty and short texts lose
     nothing. ``shard_segments`` sets the size of an index, never the result. ``doc_id`` must identify the rows; rows without one are left as they are.
     """
+    # Partitioned once for both joins, so the texts are shuffled once.
     rows = docs.select(F.col("doc_id").cast("long"), "text")
-    starts = _repeated_windows(rows.where("doc_id IS NOT NULL AND text IS NOT NULL"), width, shard_segments)
+    by_id = rows.repartition("doc_id")
+    starts = _repeated_windows(rows, by_id, width, shard_segments)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -270,4 +279,4 @@ def remove_repeated_passages(
 
     names = ["doc_id", "n_words", "n_removed", "kept_sha256"] + ["text"] * with_text
     schema = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string" + ", text string" * with_text
-    return rows.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(cut, schema)
+    return by_id.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(cut, schema)
