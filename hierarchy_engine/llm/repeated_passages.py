@@ -48,6 +48,17 @@ def _from_planes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4")[:, 0].astype(np.int64)
 
 
+def _six_bytes(hashes: np.ndarray) -> bytes:
+    """The lower 48 bits of each hash: windows that differ in a single word still look equal once in 2**48 pairs only."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _from_six_bytes(data: bytes) -> np.ndarray:
+    wide = np.zeros((len(data) // 6, 8), np.uint8)
+    wide[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return wide.view("<u8")[:, 0]
+
+
 def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
     """``first[i]``, ``first[i] + 1`` and so on, ``count[i]`` numbers for each ``i``."""
     return np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
@@ -62,7 +73,7 @@ def _block(
     gaps[first] = start[first]
     counts = np.diff(np.append(first, len(doc)))
     row = [shard, doc[first].astype("<i8").tobytes(), _planes(counts), _planes(gaps)]
-    row += [None, None] if words is None else [_planes(length), words.tobytes()]
+    row += [None, None] if words is None else [_planes(length), _six_bytes(words)]
     types = [pa.int64()] + [pa.binary()] * 5
     return pa.RecordBatch.from_arrays(
         [pa.array([v], t) for v, t in zip(row, types)], ["shard", "docs", "counts", "gaps", "lengths", "words"]
@@ -93,9 +104,10 @@ def _later_ones(key: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarr
 
 def _anchors(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """For each window its anchor, and the position where that first occurs in the window."""
-    n, short = len(words) - width + 1, max(1, width * 2 // 5)
+    n, short = len(words) - width + 1, max(1, width * 3 // 10)
     at = np.arange(len(words) - short + 1)
-    hashes = _range_hashes(words, at, at + short)
+    # 48 bits: anchors that collide only bring more candidates.
+    hashes = _range_hashes(words, at, at + short) >> np.uint64(16)
     anchor, place = hashes[:n].copy(), at[:n].copy()
     for k in range(1, width - short + 1):
         less = hashes[k : k + n] < anchor
@@ -213,7 +225,7 @@ def _repeated_windows(docs: DataFrame, by_id: DataFrame, width: int, shard_segme
         if held:
             doc, start = (np.concatenate(side) for side in zip(*map(_places, held)))
             length = np.concatenate([_from_planes(row["lengths"]) for row in held])
-            words = np.concatenate([np.frombuffer(row["words"], np.uint64) for row in held])
+            words = _from_six_bytes(b"".join(row["words"] for row in held))
             yield from to_owners(*_repeats_in_shard(doc, start, length, words, width))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
