@@ -22,7 +22,7 @@ from hierarchy_engine.workspace import ROOT_NAME, shared_root
 
 # Part of every entry's name; raised whenever stored tables change meaning,
 # so entries written by an older version are never reused.
-STORE_FORMAT = 3
+STORE_FORMAT = 4
 
 
 def _fs(spark: SparkSession, path: str):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators.closure import ClosureIndex
-from hierarchy_engine.workspace import keep
+from hierarchy_engine.workspace import materialize
 
 _SALT = "_salt"
 _N_SALT = "_n_salt"
@@ -26,22 +26,22 @@ def _target_partitions(df: DataFrame) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def hot_keys(big: DataFrame, key: str, partitions: int | None = None) -> DataFrame | None:
+def hot_keys(big: DataFrame, key: str | list[str], partitions: int | None = None) -> DataFrame | None:
     """Keys of ``big`` holding more than one task's share of rows, with a salt count each.
 
     Returns None when no key is hot. A hot key holds more than
     ``total / partitions`` rows, so there are fewer hot keys than partitions.
     """
     partitions = partitions or _target_partitions(big)
-    counts = keep(big.groupBy(key).agg(F.count(F.lit(1)).alias(_COUNT)))
+    key = [key] if isinstance(key, str) else key
+    counts = materialize(big.groupBy(*key).agg(F.count(F.lit(1)).alias(_COUNT)))
     stats = counts.agg(F.sum(_COUNT).alias("total"), F.max(_COUNT).alias("top")).first()
     total, top = int(stats["total"] or 0), int(stats["top"] or 0)
     share = max(-(-total // partitions), 1)
     if top <= share:
-        counts.unpersist()
         return None
     return counts.where(F.col(_COUNT) > share).select(
-        key, F.ceil(F.col(_COUNT) / F.lit(share)).cast("int").alias(_N_SALT)
+        *key, F.ceil(F.col(_COUNT) / F.lit(share)).cast("int").alias(_N_SALT)
     )
 
 
@@ -51,7 +51,7 @@ _DETECT = object()
 def salted_join(
     big: DataFrame,
     small: DataFrame,
-    key: str,
+    key: str | list[str],
     salt_from: Sequence[str],
     hot: DataFrame | None | object = _DETECT,
 ) -> DataFrame:
@@ -66,6 +66,7 @@ def salted_join(
         hot = hot_keys(big, key)
     if hot is None:
         return big.join(small, key)
+    key = [key] if isinstance(key, str) else key
     hot = F.broadcast(hot)
     n_salt = F.coalesce(F.col(_N_SALT), F.lit(1))
     salted_big = big.join(hot, key, "left").withColumn(
@@ -74,7 +75,7 @@ def salted_join(
     spread_small = small.join(hot, key, "left").withColumn(
         _SALT, F.explode(F.sequence(F.lit(0), n_salt - F.lit(1)))
     )
-    return salted_big.drop(_N_SALT).join(spread_small.drop(_N_SALT), [key, _SALT]).drop(_SALT)
+    return salted_big.drop(_N_SALT).join(spread_small.drop(_N_SALT), [*key, _SALT]).drop(_SALT)
 
 
 def encode_facts(facts: DataFrame, dictionary: DataFrame, hot: DataFrame | None | object = _DETECT) -> DataFrame:
@@ -116,7 +117,7 @@ def closure_subconcepts(workload: DataFrame, index: ClosureIndex, include_self:
     """
     asked = workload.join(index.ids, "concept").select("query_id", F.col("id").alias("ancestor_id"))
     below = (
-        asked.join(index.pairs, "ancestor_id")
+        salted_join(index.pairs, asked, "ancestor_id", ["descendant_id"])
         .where(F.col("descendant_id") != F.col("ancestor_id"))
         .select("query_id", F.col("descendant_id").alias("id"))
     )
@@ -133,7 +134,7 @@ def closure_superconcepts(workload: DataFrame, index: ClosureIndex) -> DataFrame
         .where(F.col("descendant_id") != F.col("ancestor_id"))
         .select("query_id", F.col("ancestor_id").alias("id"))
     )
-    return above.join(index.ids, "id").select("query_id", "concept")
+    return salted_join(above, index.ids, "id", ["query_id"]).select("query_id", "concept")
 
 
 def fact_answers(subconcepts: DataFrame, facts: DataFrame, hot: DataFrame | None | object = _DETECT) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.iteration import semi_naive
 from hierarchy_engine.operators.ranking import global_rank
-from hierarchy_engine.workspace import keep
+from hierarchy_engine.workspace import materialize
 
 PAIR_KEY = ["ancestor_id", "descendant_id"]
 
@@ -39,11 +39,11 @@ def encode_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
 def closure_rounds(encoded_edges: DataFrame, state_dir: str | None = None) -> list[DataFrame]:
     """The closure pairs by round: round ``k`` (from 0) holds the pairs whose shortest path has ``k + 1`` edges.
 
-    The edges are stored once, hash-partitioned by parent, and every round
+    The edges are stored once, and every round
     joins only the newest pairs to them. With ``state_dir`` each completed
     round is kept there and a restarted job resumes after the last one.
     """
-    links = keep(encoded_edges.select("parent_id", "child_id").distinct())
+    links = materialize(encoded_edges.select("parent_id", "child_id").distinct())
     seed = links.select(F.col("parent_id").alias("ancestor_id"), F.col("child_id").alias("descendant_id"))
 
     def extend(delta: DataFrame, _known: DataFrame) -> DataFrame:
@@ -114,8 +114,8 @@ class ClosureIndex:
 
 def build_closure_index(edges: DataFrame, state_dir: str | None = None) -> ClosureIndex:
     """Ids and closure pairs for distinct ``(parent, child)`` edges."""
-    ids = keep(concept_ids(graph.concepts(edges)))
-    pairs = keep(transitive_closure(encode_edges(edges, ids), state_dir=state_dir))
+    ids = materialize(concept_ids(graph.concepts(edges)))
+    pairs = transitive_closure(encode_edges(edges, ids), state_dir=state_dir)
     return ClosureIndex(ids=ids, pairs=pairs)
 
 

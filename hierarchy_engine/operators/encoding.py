@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hierarchy_engine.functions import MAX_CODE_BITS, aligned_low, bit_length, shift_left
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.ranking import global_rank, rank_within_groups
-from hierarchy_engine.workspace import keep, materialize, materialize_observed
+from hierarchy_engine.workspace import materialize, materialize_observed
 
 
 class EncodingError(ValueError):
@@ -75,7 +75,7 @@ def forest_depths(root_concepts: DataFrame, forest: DataFrame) -> DataFrame:
     Concepts on or below a cycle of representative edges are never reached
     and are absent.
     """
-    children = keep(forest.select("parent", "child"))
+    children = materialize(forest.select("parent", "child"))
     level = materialize(root_concepts.select("concept", F.lit(0).alias("depth")))
     levels = [level]
     while True:
@@ -109,7 +109,7 @@ def path_codes(roots: DataFrame, siblings: DataFrame, n_concepts: int | None = N
     Raises :class:`EncodingError` when a code needs more than 62 bits or when
     ``n_concepts`` is given and some concept is not reached from any root.
     """
-    children = keep(siblings.select("parent", "concept", "local_id", "local_bits"))
+    children = materialize(siblings.select("parent", "concept", "local_id", "local_bits"))
     metrics = (
         F.count(F.lit(1)).alias("n"),
         F.max("bits").alias("w"),
@@ -224,13 +224,13 @@ def build_interval_index(
     edges: DataFrame, all_concepts: DataFrame | None = None, forest: DataFrame | None = None
 ) -> IntervalIndex:
     """Encode distinct ``(parent, child)`` edges; raises :class:`EncodingError` when impossible."""
-    all_concepts = keep(graph.concepts(edges)) if all_concepts is None else all_concepts
-    forest = keep(graph.spanning_forest(edges)) if forest is None else forest
+    all_concepts = materialize(graph.concepts(edges)) if all_concepts is None else all_concepts
+    forest = materialize(graph.spanning_forest(edges)) if forest is None else forest
     extra = graph.extra_edges(edges, forest)
     root_concepts = all_concepts.join(forest.select(F.col("child").alias("concept")), "concept", "left_anti")
     encoded = path_codes(root_codes(root_concepts), sibling_codes(forest), all_concepts.count())
-    dictionary = keep(interval_dictionary(encoded.codes, encoded.width))
-    exceptions = keep(exception_index(extra, dictionary))
+    dictionary = materialize(interval_dictionary(encoded.codes, encoded.width))
+    exceptions = materialize(exception_index(extra, dictionary))
     return IntervalIndex(
         dictionary=dictionary,
         exceptions=exceptions,

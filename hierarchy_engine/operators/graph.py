@@ -66,20 +66,20 @@ def extra_children(extra: DataFrame) -> DataFrame:
 def roots(edges: DataFrame, all_concepts: DataFrame | None = None) -> DataFrame:
     """Concepts that are never a child."""
     all_concepts = concepts(edges) if all_concepts is None else all_concepts
-    children = edges.select(F.col("child").alias("concept"))
+    children = edges.select(F.col("child").alias("concept")).distinct()
     return all_concepts.join(children, "concept", "left_anti")
 
 
 def leaves(edges: DataFrame, all_concepts: DataFrame | None = None) -> DataFrame:
     """Concepts that are never a parent."""
     all_concepts = concepts(edges) if all_concepts is None else all_concepts
-    parents = edges.select(F.col("parent").alias("concept"))
+    parents = edges.select(F.col("parent").alias("concept")).distinct()
     return all_concepts.join(parents, "concept", "left_anti")
 
 
 def leaf_edges(edges: DataFrame) -> DataFrame:
     """Edges whose child is never a parent: the leaves with their direct parents."""
-    parents = edges.select(F.col("parent").alias("child"))
+    parents = edges.select(F.col("parent").alias("child")).distinct()
     return edges.join(parents, "child", "left_anti").select("parent", "child")
 
 

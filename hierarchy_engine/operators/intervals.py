@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.functions import interval_prefix
+from hierarchy_engine.operators.answers import hot_keys, salted_join
 from hierarchy_engine.operators.iteration import semi_naive
-from hierarchy_engine.workspace import keep
+from hierarchy_engine.workspace import materialize
 
 _B = "_bits"
 _P = "_prefix"
@@ -85,10 +86,10 @@ def tree_descendants(bounds: DataFrame, dictionary: DataFrame, width: int, lengt
 
     ``lengths`` are the dictionary's distinct bit lengths.
     """
-    probes = keep(bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P)))
+    probes = materialize(bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P)))
     lengths = _present(probes, lengths)
     members = with_prefixes(dictionary.select("concept", "lo", "bits"), "lo", lengths, width, up_to="bits")
-    return members.join(probes, [_B, _P]).select("query_id", "concept")
+    return salted_join(members, probes, [_B, _P], ["concept"]).select("query_id", "concept")
 
 
 def escaping_edges(bounds: DataFrame, exceptions: DataFrame, width: int, lengths: list[int]) -> DataFrame:
@@ -96,7 +97,7 @@ def escaping_edges(bounds: DataFrame, exceptions: DataFrame, width: int, lengths
     probes = bounds.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P), "hi")
     edges = with_prefixes(exceptions, "parent_lo", lengths, width)
     return (
-        edges.join(probes, [_B, _P])
+        salted_join(edges, probes, [_B, _P], ["child_lo"])
         .where((F.col("child_lo") < F.col(_P)) | (F.col("child_lo") >= F.col("hi")))
         .select("query_id", "child_lo", "child_bits")
     )
@@ -110,14 +111,15 @@ def interval_cover(
     ``lengths`` are the dictionary's distinct bit lengths. ``outermost`` is true
     when no other interval of the same cover contains the interval.
     """
-    routes = keep(with_prefixes(exceptions, "parent_lo", lengths, width))
+    routes = materialize(with_prefixes(exceptions, "parent_lo", lengths, width))
+    hot = hot_keys(routes, [_B, _P])
     seed = bounds.select("query_id", "lo", "hi", "bits").dropDuplicates(["query_id", "lo"])
 
     def follow(delta: DataFrame, _known: DataFrame) -> DataFrame:
         reached = delta.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P), F.col("hi").alias("_hi"))
         leaving = (F.col("child_lo") < F.col(_P)) | (F.col("child_lo") >= F.col("_hi"))
         return (
-            reached.join(routes, [_B, _P])
+            salted_join(routes, reached, [_B, _P], ["child_lo"], hot)
             .where(leaving)
             .select(
                 "query_id",
@@ -127,7 +129,7 @@ def interval_cover(
             )
         )
 
-    cover = keep(semi_naive(seed, follow, ["query_id", "lo"]).union())
+    cover = semi_naive(seed, follow, ["query_id", "lo"]).union()
     enclosing = with_prefixes(cover.select("query_id", "lo", "bits"), "lo", lengths, width, "bits", True)
     present = cover.select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P))
     nested = (
@@ -147,7 +149,7 @@ def subconcepts_by_interval(cover: DataFrame, dictionary: DataFrame, width: int,
     Only outermost cover intervals are expanded; they are pairwise disjoint,
     so no concept is produced twice for one query.
     """
-    outer = keep(cover.where(F.col("outermost")).select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P)))
+    outer = materialize(cover.where(F.col("outermost")).select("query_id", F.col("bits").alias(_B), F.col("lo").alias(_P)))
     lengths = _present(outer, lengths)
     members = with_prefixes(dictionary.select("concept", "lo", "bits"), "lo", lengths, width, up_to="bits")
-    return members.join(outer, [_B, _P]).select("query_id", "concept", "lo")
+    return salted_join(members, outer, [_B, _P], ["concept"]).select("query_id", "concept", "lo")

@@ -8,6 +8,7 @@ stored table instead of parsing the source lines again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,8 @@ from hierarchy_engine.indexstore import IndexStore, source_fingerprint
 from hierarchy_engine.operators.answers import encode_facts, hot_keys
 from hierarchy_engine.operators.intervals import concept_bounds, interval_cover, resolve_workload
 from hierarchy_engine.sources.tables import SourceTables, read_source_tables
-from hierarchy_engine.sources.triples import distinct_edges, type_facts
-from hierarchy_engine.workspace import keep, new_run_dir, write_table
+from hierarchy_engine.sources.triples import hierarchy_edges, parse_lines, quarantined_lines, type_facts
+from hierarchy_engine.workspace import materialize, new_run_dir, write_table
 
 
 class HierarchyRun:
@@ -64,44 +65,51 @@ class HierarchyRun:
     def facts_key(self) -> str:
         return source_fingerprint(self.spark, f"{self.tables_dir}/abox_lines.parquet")
 
+    def _stored(self, name: str, key: str, derive: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name`` of the index store, derived if no earlier job over the same files did."""
+        tables, _ = self.store.get_or_build(name, key, lambda: ({name: derive()}, {}))
+        return tables[name]
+
     @cached_property
-    def _hierarchy(self) -> dict[str, DataFrame]:
-        def build():
-            edges = keep(distinct_edges(self.sources.tbox_lines))
-            return {
-                "edges": edges,
-                "concepts": graph.concepts(edges),
-                "forest": graph.spanning_forest(edges),
-            }, {}
+    def hierarchy_lines(self) -> DataFrame:
+        """Parsed hierarchy lines, malformed ones included."""
+        return self._stored("hierarchy_lines", self.hierarchy_key, lambda: parse_lines(self.sources.tbox_lines))
 
-        tables, _ = self.store.get_or_build("hierarchy", self.hierarchy_key, build)
-        return {name: keep(df) for name, df in tables.items()}
+    @cached_property
+    def fact_lines(self) -> DataFrame:
+        """Parsed fact lines, malformed ones included."""
+        return self._stored("fact_lines", self.facts_key, lambda: parse_lines(self.sources.abox_lines))
 
-    @property
+    def quarantine(self, facts: bool = True) -> None:
+        """Write the malformed hierarchy lines, and with ``facts`` the malformed fact lines, as tables of this run."""
+        self.save("hierarchy_quarantine", quarantined_lines(self.hierarchy_lines))
+        if facts:
+            self.save("fact_quarantine", quarantined_lines(self.fact_lines))
+
+    @cached_property
     def edges(self) -> DataFrame:
         """Distinct ``(parent, child)`` edges of the hierarchy lines."""
-        return self._hierarchy["edges"]
+        return self._stored(
+            "edges", self.hierarchy_key, lambda: hierarchy_edges(self.hierarchy_lines).select("parent", "child")
+        )
 
-    @property
+    @cached_property
     def concepts(self) -> DataFrame:
-        return self._hierarchy["concepts"]
+        return self._stored("concepts", self.hierarchy_key, lambda: graph.concepts(self.edges))
 
-    @property
+    @cached_property
     def forest(self) -> DataFrame:
-        return self._hierarchy["forest"]
+        return self._stored("forest", self.hierarchy_key, lambda: graph.spanning_forest(self.edges))
 
     @cached_property
     def facts(self) -> DataFrame:
         """The fact bag ``(src, line_no, instance, concept, loaded_at)``."""
-        tables, _ = self.store.get_or_build(
-            "facts", self.facts_key, lambda: ({"facts": type_facts(self.sources.abox_lines)}, {})
-        )
-        return keep(tables["facts"])
+        return type_facts(self.fact_lines)
 
     @cached_property
     def workload(self) -> DataFrame:
         """Resolved queries ``(query_id, concept)``."""
-        return keep(resolve_workload(self.sources.type_queries, self.concepts))
+        return materialize(resolve_workload(self.sources.type_queries, self.concepts))
 
     @cached_property
     def interval_index(self) -> IntervalIndex:
@@ -114,8 +122,8 @@ class HierarchyRun:
             "interval", self.hierarchy_key, build, remembered_errors=(EncodingError,)
         )
         return IntervalIndex(
-            dictionary=keep(tables["dictionary"]),
-            exceptions=keep(tables["exceptions"]),
+            dictionary=tables["dictionary"],
+            exceptions=tables["exceptions"],
             width=int(meta["width"]),
             bit_lengths=[int(b) for b in meta["bit_lengths"]],
         )
@@ -127,8 +135,7 @@ class HierarchyRun:
     @cached_property
     def hot_concepts(self) -> DataFrame | None:
         """Fact concepts holding more than one task's share of the facts, with salt counts."""
-        hot = hot_keys(self.facts, "concept")
-        return None if hot is None else keep(hot)
+        return hot_keys(self.facts, "concept")
 
     def closure_index(self, state_dir: str | None = None) -> ClosureIndex:
         """The closure index; a build keeps its completed rounds in ``state_dir`` to resume."""
@@ -139,21 +146,38 @@ class HierarchyRun:
 
         if "_closure" not in self.__dict__:
             tables, _ = self.store.get_or_build("closure", self.hierarchy_key, build)
-            self.__dict__["_closure"] = ClosureIndex(ids=keep(tables["ids"]), pairs=keep(tables["pairs"]))
+            self.__dict__["_closure"] = ClosureIndex(ids=tables["ids"], pairs=tables["pairs"])
         return self.__dict__["_closure"]
 
+    def rebuild_interval_index(self) -> None:
+        """Build the interval index anew, stored with this run, even where an earlier job left one."""
+        built = build_interval_index(self.edges, self.concepts, self.forest)
+        self.interval_index = IntervalIndex(
+            dictionary=self.save("interval_index", built.dictionary),
+            exceptions=self.save("exception_index", built.exceptions),
+            width=built.width,
+            bit_lengths=built.bit_lengths,
+        )
+
+    def rebuild_closure_index(self) -> None:
+        """Build the closure index anew, stored with this run, even where an earlier job left one."""
+        built = build_closure_index(self.edges)
+        self.__dict__["_closure"] = ClosureIndex(
+            ids=self.save("concept_ids", built.ids), pairs=self.save("closure_index", built.pairs)
+        )
+
     @cached_property
     def encoded_facts_table(self) -> DataFrame:
         """Facts keyed by interval id ``(instance, lo, src, line_no)``, stored with their dictionary.
 
         Read straight from the stored Parquet table, sorted by ``lo``, so range
-        filters on ``lo`` are pushed into the scan.
+        filters on ``lo`` are pushed into the scan. The facts of a popular concept span several files.
         """
         index = self.interval_index
 
         def build():
             encoded = encode_facts(self.facts, index.dictionary, self.hot_concepts)
-            ordered = encoded.repartitionByRange("lo").sortWithinPartitions("lo")
+            ordered = encoded.repartitionByRange("lo", "src", "line_no").sortWithinPartitions("lo")
             return {"encoded_facts": ordered, "dictionary": index.dictionary}, {"width": index.width}
 
         key = f"{self.hierarchy_key}-{self.facts_key}"
@@ -176,7 +200,7 @@ class HierarchyRun:
 
         key = f"{self.hierarchy_key}-{self.queries_key}"
         tables, _ = self.store.get_or_build("workload_cover", key, build)
-        return keep(tables["cover"])
+        return tables["cover"]
 
     def known(self, df: DataFrame, column: str = "concept") -> DataFrame:
         """Rows of ``df`` whose ``column`` is a concept of the hierarchy."""

@@ -11,21 +11,21 @@ from hierarchy_engine.operators import inference
 from hierarchy_engine.operators.answers import closure_subconcepts, fact_counts_by_concept
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.plans.indexes import _closure
-from hierarchy_engine.workspace import keep
+from hierarchy_engine.workspace import materialize
 
 
 class _TypeRun(HierarchyRun):
     @cached_property
     def asserted(self) -> DataFrame:
-        return keep(inference.asserted_types(self.facts, self.concepts))
+        return inference.asserted_types(self.facts)
 
     @cached_property
     def upward(self) -> DataFrame:
-        return keep(inference.ancestors_or_self(_closure(self)))
+        return materialize(inference.ancestors_or_self(_closure(self)))
 
     @cached_property
     def inferred(self) -> DataFrame:
-        return keep(inference.inferred_types(self.asserted, self.upward))
+        return inference.inferred_types(self.asserted, self.upward)
 
 
 def inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,12 +43,12 @@ def instance_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance: fact lines, distinct known asserted types and distinct inferred types."""
     run = _TypeRun(spark, tables_dir, "instance_type_counts")
     lines = run.facts.groupBy("instance").agg(F.count(F.lit(1)).alias("n_facts"))
-    asserted = run.asserted.groupBy("instance").agg(F.count(F.lit(1)).alias("n_asserted"))
-    inferred = run.inferred.groupBy("instance").agg(F.count(F.lit(1)).alias("n_inferred"))
+    types = run.inferred.groupBy("instance").agg(
+        F.count_if("asserted").alias("n_asserted"), F.count(F.lit(1)).alias("n_inferred")
+    )
     zero = F.lit(0).cast("long")
     return (
-        lines.join(asserted, "instance", "left")
-        .join(inferred, "instance", "left")
+        lines.join(types, "instance", "left")
         .select(
             "instance",
             F.col("n_facts").cast("long"),
@@ -85,7 +85,7 @@ def concept_extent_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_concept_extent_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct instances under every concept, from mergeable per-concept sketches."""
     run = _TypeRun(spark, tables_dir, "approx_concept_extent_sizes")
-    sketches = inference.concept_sketches(run.asserted)
+    sketches = inference.concept_sketches(run.facts)
     members = run.upward.select(F.col("ancestor").alias("group_concept"), F.col("descendant").alias("concept"))
     estimates = inference.merged_estimates(members, sketches, "group_concept")
     return run.concepts.join(
@@ -100,7 +100,7 @@ def approx_distinct_instances_per_query(spark: SparkSession, tables_dir: str) ->
     subconcepts, so no fact is joined to the workload.
     """
     run = _TypeRun(spark, tables_dir, "approx_distinct_instances_per_query")
-    sketches = inference.concept_sketches(run.asserted)
+    sketches = inference.concept_sketches(run.facts)
     members = closure_subconcepts(run.workload, _closure(run))
     estimates = inference.merged_estimates(members, sketches, "query_id")
     return run.workload.select("query_id").join(estimates, "query_id", "left").select(

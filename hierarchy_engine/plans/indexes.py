@@ -13,7 +13,7 @@ from hierarchy_engine.operators.closure import ClosureIndex
 from hierarchy_engine.operators.encoding import EncodingError
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.sources import text_index
-from hierarchy_engine.workspace import job_root, keep
+from hierarchy_engine.workspace import job_root
 
 
 def _closure_state_dir(run: HierarchyRun) -> str:
@@ -56,6 +56,7 @@ def build_interval_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = HierarchyRun(spark, tables_dir, "build_interval_index")
     index = run.interval_index
+    run.quarantine(facts=False)
     text_index.write_interval_dictionary(index.dictionary, f"{run.run_dir}/dictionary")
     text_index.write_exception_index(index.exceptions, f"{run.run_dir}/exceptions")
     return index.dictionary
@@ -105,7 +106,7 @@ def forest_unreached_concepts(spark: SparkSession, tables_dir: str) -> DataFrame
 def hierarchy_profile_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per forest depth: concepts, multi-parent concepts, leaves and the widest fan-out."""
     run = HierarchyRun(spark, tables_dir, "hierarchy_profile_by_level")
-    depths = keep(encoding.forest_depths(_roots(run), run.forest))
+    depths = encoding.forest_depths(_roots(run), run.forest)
     multi = graph.multi_parent_concepts(run.edges).select("concept", F.lit(1).alias("_multi"))
     leaf = graph.leaves(run.edges, run.concepts).select("concept", F.lit(1).alias("_leaf"))
     fanout = run.forest.groupBy(F.col("parent").alias("concept")).agg(F.count(F.lit(1)).alias("_fanout"))
@@ -146,6 +147,7 @@ def build_closure_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the pairs ``(ancestor_id, descendant_id)``.
     """
     run = HierarchyRun(spark, tables_dir, "build_closure_index")
+    run.quarantine(facts=False)
     index = _closure(run)
     text_index.write_id_dictionary(index.ids, f"{run.run_dir}/ids")
     text_index.write_closure_triples(index.pairs, f"{run.run_dir}/pairs")

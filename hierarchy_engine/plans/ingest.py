@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.sources.triples import hierarchy_edges, malformed_lines as malformed_rows
-from hierarchy_engine.sources.triples import quarantined_lines, type_facts
+from hierarchy_engine.sources.triples import quarantined_lines
 
 
 def ingest_tbox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,9 +17,8 @@ def ingest_tbox(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``(parent, child, n_lines)``.
     """
     run = HierarchyRun(spark, tables_dir, "ingest_tbox")
-    lines = run.sources.tbox_lines
-    run.save("quarantine", quarantined_lines(lines))
-    return run.save("edges", hierarchy_edges(lines))
+    run.save("quarantine", quarantined_lines(run.hierarchy_lines))
+    return run.save("edges", hierarchy_edges(run.hierarchy_lines))
 
 
 def ingest_abox(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,9 +29,8 @@ def ingest_abox(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``(src, line_no, instance, concept, loaded_at)``.
     """
     run = HierarchyRun(spark, tables_dir, "ingest_abox")
-    lines = run.sources.abox_lines
-    run.save("quarantine", quarantined_lines(lines))
-    return run.save("facts", type_facts(lines))
+    run.save("quarantine", quarantined_lines(run.fact_lines))
+    return run.save("facts", run.facts)
 
 
 def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ def malformed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges stated on more than one distinct source line."""
     run = HierarchyRun(spark, tables_dir, "duplicate_edges")
-    return hierarchy_edges(run.sources.tbox_lines).where(F.col("n_lines") > 1).select(
+    return hierarchy_edges(run.hierarchy_lines).where(F.col("n_lines") > 1).select(
         "parent", "child", F.col("n_lines").cast("long")
     )
 
@@ -69,11 +67,7 @@ def _fact_concept_counts(run: HierarchyRun) -> DataFrame:
 def unknown_concept_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact concepts that no hierarchy edge mentions; their facts never match a query."""
     run = HierarchyRun(spark, tables_dir, "unknown_concept_facts")
-    unknown = run.facts.join(run.concepts, "concept", "left_anti")
-    return unknown.groupBy("concept").agg(
-        F.count(F.lit(1)).cast("long").alias("n_facts"),
-        F.count_distinct("instance").cast("long").alias("n_instances"),
-    )
+    return _fact_concept_counts(run).join(run.concepts, "concept", "left_anti")
 
 
 def direct_fact_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

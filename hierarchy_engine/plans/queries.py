@@ -20,7 +20,7 @@ from hierarchy_engine.operators.ranking import global_rank
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.plans.indexes import _closure
 from hierarchy_engine.sources import text_index
-from hierarchy_engine.workspace import keep, materialize
+from hierarchy_engine.workspace import materialize
 
 
 def _bounds(run: HierarchyRun) -> DataFrame:
@@ -31,7 +31,7 @@ def _cover(run: HierarchyRun, workload: DataFrame | None = None) -> DataFrame:
     if workload is None:
         return run.workload_cover
     index = run.interval_index
-    bounds = intervals.concept_bounds(run.workload if workload is None else workload, index.dictionary)
+    bounds = intervals.concept_bounds(workload, index.dictionary)
     return intervals.interval_cover(bounds, index.exceptions, index.width, run.bit_lengths)
 
 
@@ -106,6 +106,7 @@ def encode_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_type_queries_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag answers ``(query_id, instance)`` of every workload query by the interval index."""
     run = HierarchyRun(spark, tables_dir, "answer_type_queries_interval")
+    run.quarantine()
     return run.save("answers", _interval_answers(run))
 
 
@@ -121,6 +122,7 @@ def distinct_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_type_queries_closure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag answers ``(query_id, instance)`` of every workload query by the closure index."""
     run = HierarchyRun(spark, tables_dir, "answer_type_queries_closure")
+    run.quarantine()
     return run.save("answers", _closure_answers(run).select("query_id", "instance"))
 
 
@@ -149,16 +151,13 @@ def inherited_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_answers_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bag answers with the fact's concept and whether it differs from the query concept."""
     run = HierarchyRun(spark, tables_dir, "typed_answers_with_source")
-    asked = run.workload.select("query_id", F.col("concept").alias("_asked"))
-    return (
-        _closure_answers(run)
-        .join(asked, "query_id")
-        .select(
-            "query_id",
-            "instance",
-            F.col("concept").alias("matched_concept"),
-            (F.col("concept") != F.col("_asked")).alias("inherited"),
-        )
+    asked = run.workload.select("query_id", "concept", F.lit(False).alias("inherited"))
+    members = _closure_subconcepts(run).join(asked, ["query_id", "concept"], "left")
+    return answers.salted_join(run.facts, members, "concept", ["src", "line_no"], run.hot_concepts).select(
+        "query_id",
+        "instance",
+        F.col("concept").alias("matched_concept"),
+        F.coalesce("inherited", F.lit(True)).alias("inherited"),
     )
 
 
@@ -179,16 +178,16 @@ def instances_of_concept(
     try:
         index = run.interval_index
     except EncodingError:
-        members = _closure_subconcepts(run, include_self, workload).select("concept")
-        return run.facts.join(members, "concept", "left_semi").select("instance")
+        members = _closure_subconcepts(run, include_self, workload)
+        return answers.fact_answers(members, run.facts, run.hot_concepts).select("instance")
     cover = _cover(run, workload)
-    members = intervals.subconcepts_by_interval(cover, index.dictionary, index.width, index.bit_lengths).select("lo")
-    low, high = members.agg(F.min("lo"), F.max("lo")).first()
-    found = run.encoded_facts_table.where(F.col("lo").between(low, high)).join(members, "lo", "left_semi")
+    members = intervals.subconcepts_by_interval(cover, index.dictionary, index.width, index.bit_lengths)
     if not include_self:
-        own = index.dictionary.where(F.col("concept") == F.lit(concept)).select("lo").first()["lo"]
-        found = found.where(F.col("lo") != F.lit(own))
-    return found.select("instance")
+        members = members.where(F.col("concept") != F.lit(concept))
+    low, high = members.agg(F.min("lo"), F.max("lo")).first()
+    found = run.encoded_facts_table.where((F.col("lo") >= F.lit(low)) & (F.col("lo") < F.lit(high) + 1))
+    hot = answers.hot_ids(run.hot_concepts, index.dictionary)
+    return answers.salted_join(found.select("lo", "instance"), members.select("lo"), "lo", ["instance"], hot).select("instance")
 
 
 # Counts and checks ------------------------------------------------------------------------------
@@ -245,11 +244,16 @@ def _timed(timings: list, label: str, fn):
     return out
 
 
-def _benchmark(run: HierarchyRun, workload: DataFrame, keep_all: DataFrame, write_text: bool) -> DataFrame:
-    """Per-query bag counts under both strategies; builds and answers are timed separately."""
+def _benchmark(run: HierarchyRun, workload: DataFrame | None, keep_all: DataFrame, write_text: bool) -> DataFrame:
+    """Per-query bag counts under both strategies; builds and answers are timed separately.
+
+    Both indexes are built here, so the times are those of real builds. ``workload``
+    is None for the submitted queries, whose stored cover is then used.
+    """
     timings: list = []
-    interval_index = _timed(timings, "interval_build", lambda: run.interval_index)
-    closure_index = _timed(timings, "closure_build", lambda: _closure(run))
+    _timed(timings, "interval_build", run.rebuild_interval_index)
+    _timed(timings, "closure_build", run.rebuild_closure_index)
+    interval_index, closure_index = run.interval_index, _closure(run)
     if write_text:
         text_index.write_interval_dictionary(interval_index.dictionary, f"{run.run_dir}/interval_dictionary")
         text_index.write_exception_index(interval_index.exceptions, f"{run.run_dir}/interval_exceptions")
@@ -278,7 +282,7 @@ def run_type_query_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = HierarchyRun(spark, tables_dir, "run_type_query_benchmark")
     queries = run.sources.type_queries.select("query_id", "concept")
-    counts = _benchmark(run, run.workload, queries, write_text=False)
+    counts = _benchmark(run, None, queries, write_text=False)
     result = counts.withColumn("agree", F.col("n_interval") == F.col("n_closure"))
     return run.save("counts", result)
 
@@ -320,7 +324,7 @@ def draw_workload(all_concepts: DataFrame, n: int = 15, seed: int = 42) -> DataF
     ranked = global_rank(
         all_concepts.select("concept", F.length("concept").alias("_len")), ["_len", "concept"], "pos"
     )
-    ranked = keep(ranked.select("concept", "pos"))
+    ranked = materialize(ranked.select("concept", "pos"))
     half = ranked.count() // 2
     if half == 0:
         return spark.createDataFrame([], "query_id bigint, concept string")

@@ -12,61 +12,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.functions import line_kind, triple_object, triple_subject
+from hierarchy_engine.functions.terms import BLANK_PATTERN, COMMENT_PATTERN
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``subject``, ``object`` and ``kind`` to a table with a ``line`` column.
+    """Distinct triple and malformed lines, each parsed once: facts, edges and quarantine are all read from it.
 
-    ``subject`` and ``object`` are null unless ``kind`` is ``'triple'``.
+    Rows identical in all columns are one line delivered twice and give one
+    row. A triple has ``subject`` and ``object`` and no ``line``; a malformed line
+    keeps its ``line`` and has neither.
     """
-    kind = line_kind(F.col("line"))
-    is_triple = kind == F.lit("triple")
-    return lines.select(
+    line = F.col("line")
+    skipped = F.coalesce(line.rlike(BLANK_PATTERN) | line.rlike(COMMENT_PATTERN), F.lit(False))
+    parsed = lines.where(~skipped).distinct().select(
         "*",
-        F.when(is_triple, triple_subject(F.col("line"))).alias("subject"),
-        F.when(is_triple, triple_object(F.col("line"))).alias("object"),
-        kind.alias("kind"),
+        F.nullif(triple_subject(line), F.lit("")).alias("subject"),
+        F.nullif(triple_object(line), F.lit("")).alias("object"),
     )
+    return parsed.withColumn("line", F.when(F.col("subject").isNull(), line))
 
 
-def _well_formed(lines: DataFrame) -> DataFrame:
-    """Rows whose line is a triple, with ``subject`` and ``object``; one regex pass each."""
-    subject = triple_subject(F.col("line"))
+def hierarchy_edges(parsed: DataFrame) -> DataFrame:
+    """Distinct ``(parent, child)`` edges of parsed lines with ``n_lines``, the source lines stating each."""
     return (
-        lines.select("*", subject.alias("subject"), triple_object(F.col("line")).alias("object"))
-        .where(F.col("subject") != F.lit(""))
-    )
-
-
-def hierarchy_edges(tbox_lines: DataFrame) -> DataFrame:
-    """Distinct ``(parent, child)`` edges with ``n_lines``, the source lines stating each.
-
-    Rows identical in all columns are one physical line and count once.
-    """
-    return (
-        _well_formed(tbox_lines)
+        parsed.where(F.col("subject").isNotNull())
         .groupBy(F.col("object").alias("parent"), F.col("subject").alias("child"))
-        .agg(F.count_distinct("src", "line_no", "line").alias("n_lines"))
+        .agg(F.count(F.lit(1)).alias("n_lines"))
     )
 
 
 def distinct_edges(tbox_lines: DataFrame) -> DataFrame:
-    """Distinct ``(parent, child)`` edges, without line counts."""
-    return (
-        _well_formed(tbox_lines)
-        .select(F.col("object").alias("parent"), F.col("subject").alias("child"))
-        .distinct()
-    )
-
+    """Distinct ``(parent, child)`` edges of raw hierarchy lines, without line counts."""
+    return hierarchy_edges(parse_lines(tbox_lines)).select("parent", "child")
 
-def type_facts(abox_lines: DataFrame) -> DataFrame:
-    """The fact bag: one row per kept line, ``(src, line_no, instance, concept, loaded_at)``.
 
-    Rows identical in all four source columns are one line delivered twice and
-    give one row. Every other repeat of a fact keeps its own row.
-    """
-    kept = _well_formed(abox_lines).dropDuplicates(["src", "line_no", "line", "loaded_at"])
-    return kept.select(
+def type_facts(parsed: DataFrame) -> DataFrame:
+    """The fact bag of parsed lines: one row per line, ``(src, line_no, instance, concept, loaded_at)``."""
+    return parsed.where(F.col("subject").isNotNull()).select(
         "src",
         "line_no",
         F.col("subject").alias("instance"),
@@ -75,13 +57,9 @@ def type_facts(abox_lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """Lines that are neither triples, blank nor comments: ``(src, line_no, line)``."""
-    return (
-        lines.dropDuplicates()
-        .where(line_kind(F.col("line")) == F.lit("malformed"))
-        .select("src", "line_no", "line")
-    )
+def quarantined_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines that are neither triples, blank nor comments: ``(src, line_no, line)``."""
+    return parsed.where(F.col("subject").isNull()).select("src", "line_no", "line")
 
 
 def malformed_lines(tbox_lines: DataFrame, abox_lines: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 ROOT_NAME = "hierarchy_engine"
@@ -71,11 +70,6 @@ def materialize_observed(df: DataFrame, *metrics: Column) -> tuple[DataFrame, di
     return df.sparkSession.read.parquet(path), observation.get
 
 
-def keep(df: DataFrame) -> DataFrame:
-    """Cache a table that several later steps read; a lost block is recomputed from lineage."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at a fresh ``path`` and return the stored table."""
     df.write.mode("errorifexists").parquet(path)
