@@ -34,6 +34,8 @@ _STEP = 0xD1342543DE82EF95
 _INVERSE = pow(_STEP, -1, 1 << 64)
 # Segments that one index should hold, which bounds the memory of a task.
 SHARD_SEGMENTS = 20_000
+# Characters of text cut into segments together: each such part sends one block to a shard, so larger parts mean fewer blocks.
+PART_CHARACTERS = 5_000_000
 _RUNS = "doc_id bigint, anchor bigint, place bigint"
 _BLOCKS = "shard bigint, docs binary, counts binary, gaps binary, lengths binary, words binary"
 _REPEATS = "doc_id bigint, starts binary"
@@ -66,17 +68,21 @@ def _ranges(first: np.ndarray, count: np.ndarray) -> np.ndarray:
 
 def _block(
     shard: int, doc: np.ndarray, start: np.ndarray, length: np.ndarray | None = None, words: np.ndarray | None = None
-) -> pa.RecordBatch:
+) -> list:
     """One row of segments in order of document and position; without words they are windows known to repeat."""
     first = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
     gaps = np.diff(start, prepend=0)
     gaps[first] = start[first]
     counts = np.diff(np.append(first, len(doc)))
     row = [shard, doc[first].astype("<i8").tobytes(), _planes(counts), _planes(gaps)]
-    row += [None, None] if words is None else [_planes(length), _six_bytes(words)]
+    return row + ([None, None] if words is None else [_planes(length), _six_bytes(words)])
+
+
+def _batch(blocks: list[list]) -> pa.RecordBatch:
     types = [pa.int64()] + [pa.binary()] * 5
     return pa.RecordBatch.from_arrays(
-        [pa.array([v], t) for v, t in zip(row, types)], ["shard", "docs", "counts", "gaps", "lengths", "words"]
+        [pa.array(column, t) for column, t in zip(zip(*blocks), types)],
+        ["shard", "docs", "counts", "gaps", "lengths", "words"],
     )
 
 
@@ -183,7 +189,7 @@ def _repeated_windows(docs: DataFrame, by_id: DataFrame, width: int, shard_segme
             for batch in batches:
                 batch = batch.filter(batch.column("runs").is_valid())
                 texts = batch.column("text").to_pylist()
-                for part in batches_by_size(texts):
+                for part in batches_by_size(texts, PART_CHARACTERS):
                     words, bounds = hash_words(texts[part])
                     rows = batch.slice(part.start, part.stop - part.start)
                     runs = rows.column("runs")
@@ -202,24 +208,26 @@ def _repeated_windows(docs: DataFrame, by_id: DataFrame, width: int, shard_segme
                     own_shard = (hashes % np.uint64(shards)).astype(np.int64)
                     shard = np.where(alone, own_shard, np.repeat(shard.fill_null(0).to_numpy(), pieces))
 
+                    blocks = []
                     known = _later_ones(hashes, doc, start)
                     if known.any():
                         count = length[known] - width + 1
                         places = np.repeat(doc[known], count), _ranges(start[known], count)
                         order = np.lexsort(places[::-1])
-                        yield _block(int(shard[known][0]), places[0][order], places[1][order])
+                        blocks.append(_block(int(shard[known][0]), places[0][order], places[1][order]))
                     order = np.lexsort((start, doc, shard))
                     order = order[~known[order]]
                     for chosen in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
                         own = words[_ranges(begin[chosen], length[chosen])]
-                        yield _block(int(shard[chosen[0]]), doc[chosen], start[chosen], length[chosen], own)
+                        blocks.append(_block(int(shard[chosen[0]]), doc[chosen], start[chosen], length[chosen], own))
+                    yield _batch(blocks)
 
     def to_owners(doc: np.ndarray, start: np.ndarray) -> Iterator[pa.RecordBatch]:
         owner = (doc % owners).astype(np.int64)
         order = np.lexsort((start, doc, owner))
-        for chosen in np.split(order, np.flatnonzero(np.diff(owner[order])) + 1):
-            if len(chosen):
-                yield _block(int(owner[chosen[0]]), doc[chosen], start[chosen])
+        if len(order):
+            parts = np.split(order, np.flatnonzero(np.diff(owner[order])) + 1)
+            yield _batch([_block(int(owner[chosen[0]]), doc[chosen], start[chosen]) for chosen in parts])
 
     def settle(held: list[dict]) -> Iterator[pa.RecordBatch]:
         if held:
