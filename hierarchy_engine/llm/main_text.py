@@ -19,13 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-_HIDDEN = "script|style|title|noscript|template|textarea|select|button|svg|iframe|object|math"
+# Elements whose content is never text of the page. Those of the first kind hold no elements: unclosed, they run to its end.
+_RAW = "script|style|title|textarea|iframe"
+_HIDDEN = "noscript|template|select|button|svg|object|math"
+_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>",
     re.S | re.I,
 )
+_HIDDEN_TAGS = re.compile(rf"<!--.*?(?:-->|\Z)|<script(?=[\s/>]).*?</script\s*>|<(/?)({_HIDDEN})(?=[\s/>])({_ATTRIBUTES})>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -76,6 +79,25 @@ def _place(name: str, attributes: str, above: float) -> float:
     return above
 
 
+def _is_empty(name: str, attributes: str) -> bool:
+    """Whether a tag is a whole element: only drawings and formulas can end in their own tag."""
+    return name in ("svg", "math") and attributes.endswith("/")
+
+
+def _hidden_ends(page: str) -> dict[int, int]:
+    """Where each hidden element that is closed starts and ends; an unclosed one hides nothing."""
+    opened: dict[str, list[int]] = {}
+    ends: dict[int, int] = {}
+    for tag in _HIDDEN_TAGS.finditer(page):
+        name = (tag[2] or "").lower()
+        if tag[1]:
+            if opened.get(name):
+                ends[opened[name].pop()] = tag.end()
+        elif name and not _is_empty(name, tag[3]):
+            opened.setdefault(name, []).append(tag.start())
+    return ends
+
+
 def regions(page: str) -> list[Region]:
     """The text regions of a page in order. White space is one space, character references are decoded."""
     found: list[Region] = []
@@ -108,11 +130,12 @@ def regions(page: str) -> list[Region]:
             if any(e.name == "a" for e in stack[-3:]):
                 linked += len(text)
 
-    for tag in _MARKUP.finditer(page):
+    hidden = _hidden_ends(page)
+    while tag := _MARKUP.search(page, at):
         add(page[at : tag.start()])
-        at = tag.end()
+        at = hidden.get(tag.start(), tag.end())
         name = (tag[3] or "").lower()
-        if not name:
+        if not name or tag.start() in hidden or _is_empty(name, tag[4]):
             continue
         if name in _INLINE and name not in _VOID:
             if tag[2]:
