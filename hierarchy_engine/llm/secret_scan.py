@@ -28,6 +28,9 @@ RATE = 0.05
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "lower32": "abcdefghijklmnopqrstuvwxyz234567",
+    "upper36": "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789",
+    "lower36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 # Evidence against randomness is counted in tenths of -log10 p, up to this many.
@@ -61,12 +64,14 @@ def _spans(text: Column, pattern: str, kind: int, extra: str = "") -> Column:
 
 
 def _encoding(token: Column) -> Column:
-    """The narrowest encoding a string fits; null if it looks like words or a plain number."""
-    digit, lower, upper = (token.rlike(p) for p in ("[0-9]", "[a-z]", "[A-Z]"))
+    """The narrowest encoding a string fits. Every string has one, so the tests judge them all."""
     return (
-        F.when(digit & token.rlike("^([0-9]*[a-f][0-9a-f]*|[0-9]*[A-F][0-9A-F]*)$"), F.lit("hex"))
-        .when(digit & token.rlike("^[A-Z2-7]+$"), F.lit("base32"))
-        .when(digit & lower & upper, F.lit("base64"))
+        F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), F.lit("hex"))
+        .when(token.rlike("^[A-Z2-7]+$"), F.lit("base32"))
+        .when(token.rlike("^[a-z2-7]+$"), F.lit("lower32"))
+        .when(token.rlike("^[A-Z0-9]+$"), F.lit("upper36"))
+        .when(token.rlike("^[a-z0-9]+$"), F.lit("lower36"))
+        .otherwise(F.lit("base64"))
     )
 
 
@@ -146,8 +151,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     )
     free = F.filter(
         "others",
-        lambda o: _encoding(o["hit"]).isNotNull()
-        & ~F.exists(F.col("known"), lambda s: (s["start"] < o["end"]) & (s["end"] > o["start"])),
+        lambda o: ~F.exists(F.col("known"), lambda s: (s["start"] < o["end"]) & (s["end"] > o["start"])),
     )
     found = materialize(found.select(F.monotonically_increasing_id().alias("row"), "doc_id", "known", free.alias("others")))
     tokens = found.where(F.size("others") > 0).select("row", F.inline("others")).withColumn("encoding", _encoding(F.col("hit")))
