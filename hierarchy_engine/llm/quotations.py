@@ -10,12 +10,14 @@ Only built-in SQL functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hierarchy_engine.workspace import materialize, materialize_observed
 
 _MARKS = r"^(?:\s*>)+"
+# Turns that are searched together for the writer of a line, which bounds the rows of a line that a whole conversation repeats.
+_BLOCK_TURNS = 64
 
 
 def _normal(line: Column) -> Column:
@@ -29,6 +31,25 @@ def _level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">")))
 
 
+def _latest_writers(lines: DataFrame) -> DataFrame:
+    """``origin`` for each ``conv_id``, ``hash`` and ``turn`` that quotes a line: the latest earlier turn that wrote it.
+
+    Turns are searched in blocks; a block without an earlier writer takes the last one of the blocks before it.
+    """
+    line, wrote = ["conv_id", "hash"], F.when(F.col("level") == 0, F.col("turn"))
+    turns = (
+        lines.where("conv_id IS NOT NULL AND turn IS NOT NULL")
+        .groupBy(*line, F.floor(F.col("turn") / _BLOCK_TURNS).alias("block"), "turn")
+        .agg(F.max(wrote).alias("writer"), F.max("level").alias("level"))
+    )
+    before = (Window.unboundedPreceding, -1)
+    in_block = F.last("writer", ignorenulls=True).over(Window.partitionBy(*line, "block").orderBy("turn").rowsBetween(*before))
+    in_others = F.last("last", ignorenulls=True).over(Window.partitionBy(*line).orderBy("block").rowsBetween(*before))
+    blocks = turns.groupBy(*line, "block").agg(F.max("writer").alias("last")).select(*line, "block", in_others.alias("carried"))
+    found = turns.withColumn("near", in_block).where("level > 0").join(blocks, [*line, "block"])
+    return found.select(*line, "turn", F.coalesce("near", "carried").alias("origin"))
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """One row per row of ``messages`` (``conv_id``, ``turn``, ``role``, ``text``), in reply order.
 
@@ -38,7 +59,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     * ``text``: the message without quoted lines, trimmed
 
     Rows are sorted by ``conv_id``, ``thread`` and ``turn``. A line that several
-    earlier turns wrote belongs to the first of them. A null text is empty;
+    earlier turns wrote belongs to the latest of them. A null text is empty;
     repeated turns keep every row and count as one message in links; rows
     without an id or turn quote nothing. Other columns are ignored.
     """
@@ -54,10 +75,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     )
     blank = F.xxhash64(F.lit(""))
     each = rows.select("row", "conv_id", "turn", F.inline("lines")).where(F.col("hash") != blank)
-    # One row per line and conversation, so a line that everybody writes joins once.
-    written = each.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("origin"))
-    quoted = each.where("level > 0").join(written, ["conv_id", "hash"], "left")
-    earlier = F.col("origin") < F.col("turn")
+    # One row per line and turn, so a line that everybody writes joins once.
+    quoted = each.where("level > 0").join(_latest_writers(each), ["conv_id", "hash", "turn"], "left")
+    earlier = F.col("origin").isNotNull()
     links = quoted.groupBy("row").agg(
         F.max(F.when(earlier & (F.col("level") == 1), F.col("origin"))).alias("reply_to"),
         F.max("level").alias("quote_levels"),
