@@ -118,14 +118,18 @@ def top_k_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 10, fa
     numbers by ``floor(factor * x)``. Ties go to the smaller id; fewer than ``k``
     other rows are all returned. Vectors that are null, or hold a null or
     non-finite component, take no part. Missing trailing components count as
-    0. Rows that share an id are never each other's result.
+    0. Rows that share an id are never each other's result; equal rows count once.
     """
     spark = vectors.sparkSession
     schema = "query_id bigint, rank int, vec_id bigint, score bigint"
     rows = materialize(
         vectors.select(
             F.col("vec_id").cast("long"), F.coalesce(is_query, F.lit(False)).alias("is_query"), whole_numbers(F.col("embedding"), factor).alias("vector")
-        ).where("vector IS NOT NULL")
+        )
+        .where("vector IS NOT NULL")
+        .groupBy("vec_id", "vector")
+        .agg(F.max("is_query").alias("is_query"))
+        .select("vec_id", "is_query", "vector")
     )
     width = rows.agg(F.max(F.size("vector"))).first()[0]
     if not width:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.llm.fm_index import FmIndex
 from hierarchy_engine.llm.words import batches_by_size, hash_words, mix, powers
+from hierarchy_engine.operators.ranking import global_rank
 from hierarchy_engine.workspace import materialize_observed
 
 _STEP = 0xD1342543DE82EF95
@@ -264,6 +265,15 @@ def _repeated_windows(docs: DataFrame, by_id: DataFrame, width: int, shard_segme
     return blocks.mapInArrow(search, _BLOCKS).repartition("shard").mapInArrow(gather, _REPEATS)
 
 
+def _told_apart(rows: DataFrame) -> DataFrame:
+    """``rows`` with a ``doc_id`` that identifies them: stored numbers in the order of the ids if an id is repeated."""
+    with_id = rows.where("doc_id IS NOT NULL")
+    if with_id.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return rows
+    ranked = global_rank(with_id.withColumn("_text", F.xxhash64("text")), ["doc_id", "_text"], "_number")
+    return ranked.select(F.col("_number").alias("doc_id"), "id", "text").union(rows.where("doc_id IS NULL"))
+
+
 def remove_repeated_passages(
     docs: DataFrame, width: int = 20, with_text: bool = False, shard_segments: int = SHARD_SEGMENTS
 ) -> DataFrame:
@@ -273,17 +283,20 @@ def remove_repeated_passages(
     start. Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept_sha256`` of the kept
     words joined by one space; ``with_text`` adds these words as ``text``. Windows are
     judged on the input, not on what is left. Null, empty and short texts lose
-    nothing. ``shard_segments`` sets the size of an index, never the result. ``doc_id`` must identify the rows; rows without one are left as they are.
+    nothing. ``shard_segments`` sets the size of an index, never the result. Rows
+    that share an id are documents of their own, one after the other; rows without
+    one are left as they are.
     """
     # Partitioned once for both joins, so the texts are shuffled once.
-    rows = docs.select(F.col("doc_id").cast("long"), "text")
+    given = F.col("doc_id").cast("long")
+    rows = _told_apart(docs.select(given.alias("doc_id"), given.alias("id"), "text"))
     by_id = rows.repartition("doc_id")
     starts = _repeated_windows(rows, by_id, width, shard_segments)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out: list[tuple] = []
-            columns = (batch.column(c).to_pylist() for c in ("doc_id", "text", "starts"))
+            columns = (batch.column(c).to_pylist() for c in ("id", "text", "starts"))
             for doc_id, text, found in zip(*columns):
                 words = text.encode("utf-8", "surrogatepass").split() if text else []
                 n_words = len(words)
@@ -299,4 +312,4 @@ def remove_repeated_passages(
 
     names = ["doc_id", "n_words", "n_removed", "kept_sha256"] + ["text"] * with_text
     schema = "doc_id bigint, n_words bigint, n_removed bigint, kept_sha256 string" + ", text string" * with_text
-    return by_id.join(starts, "doc_id", "left").select("doc_id", "text", "starts").mapInArrow(cut, schema)
+    return by_id.join(starts, "doc_id", "left").select("id", "text", "starts").mapInArrow(cut, schema)

@@ -176,9 +176,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``docs`` with all columns, each secret in ``text`` replaced by ``mark`` and ``n_chars`` counted anew.
 
-    Rows whose text holds no secret stay as they are. ``doc_id`` must identify the rows.
+    Rows whose text holds no secret stay as they are. Repeated rows and rows without an id each give one.
     """
-    spans = find_secrets(docs).where(F.size("secrets") > 0)
+    # The whole row stands in for its id, so it travels with its own secrets.
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("doc_id"), "text")).select("doc_id.*", F.col("secrets").alias("_secrets"))
 
     def cut(state: Column, span: Column) -> Column:
         before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
@@ -189,9 +190,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         )
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate("secrets", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    clean = F.when(F.col("secrets").isNotNull(), rest).otherwise(F.col("text"))
-    marked = docs.join(spans, "doc_id", "left").withColumn("text", clean)
+    rest = F.aggregate("_secrets", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    holds = F.size("_secrets") > 0
+    marked = found.withColumn("text", F.when(holds, rest).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        marked = marked.withColumn("n_chars", F.when(F.col("secrets").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast("long"))
+        marked = marked.withColumn("n_chars", F.when(holds, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
     return marked.select(docs.columns)
