@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.llm.words import batches_by_size
+from hierarchy_engine.workspace import materialize
 
 Q = 12
 PIECE, STRIDE = 80, 40
@@ -193,5 +194,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with all columns, less the documents that hold a benchmark passage."""
-    found = benchmark_passages(docs, benchmark).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    # Stored row numbers stand in for ids, which may be missing or repeated.
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
