@@ -1,6 +1,6 @@
 """Find passages of a benchmark in documents by q-gram counts and banded alignment.
 
-Benchmark texts are cut into overlapping pieces. If a piece of ``m`` bytes occurs
+Every 80 bytes of a benchmark text are a piece, wherever they start. If a piece of ``m`` bytes occurs
 in a document with at most ``e`` edits, the two share at least
 ``m - q + 1 - q * e`` q-grams whose diagonals (document position minus piece
 position) lie within ``e`` of each other. Shared q-grams are counted in
@@ -21,7 +21,7 @@ from hierarchy_engine.llm.words import batches_by_size
 from hierarchy_engine.workspace import materialize
 
 Q = 12
-PIECE, STRIDE = 80, 40
+PIECE = 80
 EDIT_RATE = 0.05
 # Diagonals between the starts of neighbouring bands; a band is twice as wide. Not below any piece's edit budget.
 BAND = int(PIECE * EDIT_RATE)
@@ -29,6 +29,8 @@ BAND = int(PIECE * EDIT_RATE)
 BLOCK_CHARS = 4_000_000
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 _SLOT_BITS = 22
+# Pieces aligned at once, which bounds the memory of a task.
+_ALIGNED = 20_000
 _SPACES = bytes(32 if b in b" \t\n\r\x0b\x0c" else b for b in range(256))
 
 
@@ -50,33 +52,27 @@ def gram_codes(data: np.ndarray) -> np.ndarray:
 
 
 class PieceIndex:
-    """The q-grams of a block of benchmark items and where they occur in its pieces."""
+    """The q-grams of a block of benchmark items. Every ``PIECE`` bytes of an item are a piece; a shorter item is one."""
 
     def __init__(self, items: list[tuple[int, bytes]]) -> None:
-        pieces = []
-        for item, text in items:
-            last = max(0, len(text) - PIECE)
-            pieces += [(item, text[a : a + PIECE]) for a in sorted({*range(0, last, STRIDE), last})]
-        self.items = [item for item, _ in pieces]
-        self.length = np.array([len(t) for _, t in pieces], dtype=np.int64)
+        self.items = [item for item, _ in items]
+        self.size = np.array([len(t) for _, t in items], dtype=np.int64)
+        self.length = np.minimum(self.size, PIECE)
         self.edits = np.minimum((self.length * EDIT_RATE).astype(np.int64), (self.length - Q) // Q)
         self.bound = self.length - Q + 1 - Q * self.edits
-        self.letters = np.zeros((len(pieces), PIECE), dtype=np.uint8)
-        codes, where = [], []
-        for k, (_, text) in enumerate(pieces):
-            data = np.frombuffer(text, dtype=np.uint8)
-            self.letters[k, : len(data)] = data
-            codes.append(gram_codes(data))
-            where.append(np.stack([np.full(len(codes[-1]), k), np.arange(len(codes[-1]))]))
-        code, places = np.concatenate(codes), np.concatenate(where, axis=1)
+        self.begin = np.cumsum(self.size) - self.size
+        self.letters = np.frombuffer(b"".join(t for _, t in items) + bytes(PIECE), dtype=np.uint8)
+        code = np.concatenate([gram_codes(np.frombuffer(t, dtype=np.uint8)) for _, t in items])
+        grams = self.size - Q + 1
         order = np.argsort(code, kind="stable")
-        self.piece, self.offset = places[:, order]
+        self.item = np.repeat(np.arange(len(items)), grams)[order]
+        self.offset = (np.arange(len(code)) - np.repeat(np.cumsum(grams) - grams, grams))[order]
         self.codes, self.first, self.count = np.unique(code[order], return_index=True, return_counts=True)
         self.slots = np.zeros(1 << _SLOT_BITS, dtype=bool)
         self.slots[self.codes >> np.uint64(64 - _SLOT_BITS)] = True
 
-    def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces and bands (by their first diagonal) that share enough q-grams with ``data``."""
+    def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces (item and start) and bands (by their first diagonal) that share enough q-grams with ``data``."""
         codes = gram_codes(data)
         at = np.flatnonzero(self.slots[codes >> np.uint64(64 - _SLOT_BITS)])
         k = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
@@ -84,27 +80,40 @@ class PieceIndex:
         at, k = at[same], k[same]
         each = self.count[k]
         entry = np.repeat(self.first[k] - np.cumsum(each) + each, each) + np.arange(each.sum())
-        piece = self.piece[entry]
-        band = (np.repeat(at, each) - self.offset[entry] + PIECE) // BAND
-        n_bands = len(data) // BAND + PIECE
-        key, shared = np.unique(np.concatenate([piece * n_bands + band, piece * n_bands + band - 1]), return_counts=True)
-        piece, band = np.divmod(key, n_bands)
-        enough = shared >= self.bound[piece]
-        return piece[enough], band[enough] * BAND - PIECE
-
-    def align(self, data: np.ndarray, piece: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        longest = int(self.size.max())
+        band = (np.repeat(at, each) - self.offset[entry] + longest) // BAND
+        n_bands = (len(data) + longest) // BAND + 1
+        key = self.item[entry] * n_bands + band
+        key, offset = np.concatenate([key, key - 1]), np.tile(self.offset[entry], 2)
+        order = np.lexsort((offset, key))
+        key, offset = key[order], offset[order]
+        # Shared q-grams, as many as the bound asks for, that lie within one piece: all pieces around them are candidates.
+        item = key // n_bands
+        last = np.arange(len(key)) + self.bound[item] - 1
+        k = np.flatnonzero(last < len(key))
+        k = k[(key[last[k]] == key[k]) & (offset[last[k]] - offset[k] <= self.length[item[k]] - Q)]
+        key, item, last = key[k], item[k], offset[last[k]]
+        low = np.maximum(0, last - self.length[item] + Q)
+        high = np.minimum(offset[k], self.size[item] - self.length[item])
+        low[1:] = np.where(key[1:] == key[:-1], np.maximum(low[1:], high[:-1] + 1), low[1:])
+        each = np.maximum(0, high - low + 1)
+        start = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
+        return np.repeat(item, each), start, np.repeat(key % n_bands * BAND - longest, each) + start
+
+    def align(self, data: np.ndarray, item: np.ndarray, start: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits that turn each piece into text on its band, and where that text ends."""
         width = 2 * BAND + 2 * BAND
         padded = np.concatenate([np.zeros(2 * PIECE, np.uint8), data, np.zeros(2 * PIECE + width, np.uint8)])
         lanes = np.arange(width)
         base = diagonal[:, None] - BAND + lanes + 2 * PIECE
-        cost = np.zeros((len(piece), width), dtype=np.int64)
-        edits, ends = np.full(len(piece), PIECE), np.zeros(len(piece), dtype=np.int64)
+        cost = np.zeros((len(item), width), dtype=np.int64)
+        edits, ends = np.full(len(item), PIECE), np.zeros(len(item), dtype=np.int64)
+        first, length = self.begin[item] + start, self.length[item]
         for s in range(PIECE):
-            new = cost + (self.letters[piece, s][:, None] != padded[base + s])
+            new = cost + (self.letters[np.minimum(first + s, len(self.letters) - 1)][:, None] != padded[base + s])
             new[:, :-1] = np.minimum(new[:, :-1], cost[:, 1:] + 1)
             cost = np.minimum.accumulate(new - lanes, axis=1) + lanes
-            done = self.length[piece] == s + 1
+            done = length == s + 1
             if done.any():
                 edits[done] = cost[done].min(axis=1)
                 ends[done] = base[done, cost[done].argmin(axis=1)] + s + 1 - 2 * PIECE
@@ -121,10 +130,11 @@ def _search(texts: list[str | None], index: PieceIndex) -> Iterator[tuple[int, i
     encoded = [plain(t) for t in texts]
     data = np.frombuffer(b"\0".join(encoded) + b"\0", dtype=np.uint8)
     with np.errstate(over="ignore"):
-        piece, diagonal = index.candidates(data)
+        piece, first, diagonal = index.candidates(data)
     if not len(piece):
         return
-    edits, ends = index.align(data, piece, diagonal)
+    parts = [slice(a, a + _ALIGNED) for a in range(0, len(piece), _ALIGNED)]
+    edits, ends = (np.concatenate(c) for c in zip(*(index.align(data, piece[p], first[p], diagonal[p]) for p in parts)))
     near = edits <= index.edits[piece]
     piece, edits, ends = piece[near], edits[near], ends[near]
     starts_of = np.cumsum([0] + [len(e) + 1 for e in encoded])
