@@ -23,10 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from hierarchy_engine.llm.components import connected_components
 from hierarchy_engine.llm.words import batches_by_size, hash_words, mix, powers
+from hierarchy_engine.operators.ranking import rank_within_groups
 from hierarchy_engine.workspace import materialize, materialize_observed
 
 # Bands in each of the two collections, and hashes in a band. A pair of similarity 0.8 meets in some
@@ -136,9 +136,8 @@ def _table_entries(nodes: DataFrame) -> DataFrame:
     shared = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(entries.join(shared, "entry"))
     # The text that others were made from meets most of them, so it comes first and saves comparisons among the others.
-    met = members.groupBy("node").agg(F.sum("size").alias("met"))
-    by_entry = Window.partitionBy("entry").orderBy(F.desc("met"), "node")
-    return members.join(met, "node").withColumn("place", F.row_number().over(by_entry)).drop("met")
+    met = members.groupBy("node").agg((-F.sum("size")).alias("_order"))
+    return rank_within_groups(members.join(met, "node"), ["entry"], ["_order", "node"], "place", "_members").drop("_order", "_members")
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
