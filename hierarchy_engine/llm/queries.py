@@ -5,6 +5,7 @@ Every function takes ``(spark, tables_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,11 +18,15 @@ from hierarchy_engine.llm import (
     near_duplicates,
     nearest,
     packed_ids,
+    periodic_runs,
     quality,
     repeated_passages,
     secret_scan,
+    toxicity,
+    vector_codes,
 )
-from hierarchy_engine.workspace import scratch_dir
+from hierarchy_engine.operators.answers import salted_join
+from hierarchy_engine.workspace import materialize, scratch_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -106,3 +111,41 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 or more words that occur earlier."""
     return repeated_passages.remove_repeated_passages(_table(spark, tables_dir, "documents"), width=20)
+
+
+def compressed_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A four-byte code for every embedding, its error, and the errors of each label in total."""
+    codes, entries = vector_codes.compress_vectors(_table(spark, tables_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, entries.reshape(-1).tolist())).encode()).hexdigest()
+    # Rows without a label belong together, and joins never match nulls.
+    group = {"_group": F.coalesce("label", F.lit(0)), "_unlabelled": F.col("label").isNull()}
+    codes = materialize(codes.withColumns(group))
+    totals = codes.groupBy(*group).agg(F.sum("error").alias("label_error"))
+    return salted_join(codes, totals, list(group), ["vec_id"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def periodic_run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: how many, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic_runs.collapse_periodic_runs(docs)
+    best = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.array_join(lines, "").alias("lines"), "text").select(
+        "doc_id",
+        "n_runs",
+        (-F.col("best.start")).alias("start"),
+        F.col("best.length").alias("length"),
+        (-F.col("best.period")).alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document, learned from labelled documents outside the held-out quarter."""
+    docs = _table(spark, tables_dir, "documents")
+    model = toxicity.fit_toxicity_model(docs, _table(spark, tables_dir, "labels").where(~_held_out()))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

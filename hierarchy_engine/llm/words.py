@@ -40,13 +40,14 @@ def powers(base: int, n: int) -> np.ndarray:
 
 
 def hash_words(
-    texts: list[str | None], lower: bool = False, split_marks: bool = False
+    texts: list[str | None], lower: bool = False, split_marks: bool = False, cut: int | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
     """Word hashes of all texts in order, and the bounds of each text among them.
 
     Text ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``; a null or empty text
     has none. ``lower`` turns A-Z into a-z first. ``split_marks`` makes runs of
-    marks, such as ``!!`` at the end of a word, words of their own.
+    marks, such as ``!!`` at the end of a word, words of their own. ``cut`` hashes
+    only so many bytes of each word, so that forms of one stem are the same.
     """
     encoded = [t.encode("utf-8", "surrogatepass") if t else b"" for t in texts]
     joined = b"\n" + b"\n".join(encoded) + b"\n"
@@ -55,6 +56,8 @@ def hash_words(
     change = np.flatnonzero(np.diff(kind)) + 1
     filled = kind[change[:-1]] > 0
     starts, ends = change[:-1][filled], change[1:][filled]
+    if cut is not None:
+        ends = np.minimum(ends, starts + cut)
     sums = np.multiply(data + np.uint64(1), powers(_BASE, len(data)))
     np.cumsum(sums, out=sums)
     hashes = mix((sums[ends - 1] - sums[starts - 1]) * powers(_INVERSE, len(data))[starts])
