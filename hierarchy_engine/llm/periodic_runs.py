@@ -43,13 +43,16 @@ def _gram_hashes(words: np.ndarray, sizes: list[int]) -> Iterator[np.ndarray]:
         yield _joined_hashes(power[: len(words) - size + 1], power[size - width : len(words) - width + 1])
 
 
-def _lags_of_next(grams: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """How far behind each gram the same gram starts again in its text; 0 if it doesn't."""
-    order = np.argsort(grams, kind="stable")
-    again = (grams[order[1:]] == grams[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
-    lags = np.zeros(len(grams), dtype=np.int64)
-    lags[order[:-1][again]] = np.diff(order)[again]
-    return lags
+def _next_occurrences(grams: np.ndarray, at: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the positions ``at`` whose gram starts at another of them in the same text, and how far behind it does so next (0 for the last)."""
+    at = at[at < len(grams)]
+    order = np.argsort(grams[at], kind="stable")
+    sorted_at = at[order]
+    again = (grams[sorted_at[1:]] == grams[sorted_at[:-1]]) & (text[sorted_at[1:]] == text[sorted_at[:-1]])
+    lags, repeated = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=bool)
+    lags[order[:-1][again]] = np.diff(sorted_at)[again]
+    repeated[order[:-1][again]] = repeated[order[1:][again]] = True
+    return at[repeated], lags[repeated]
 
 
 def _matching(words: np.ndarray, i: int, j: int, step: int, room: int) -> int:
@@ -74,18 +77,21 @@ def runs_of_texts(words: np.ndarray, bounds: np.ndarray) -> list[list[tuple[int,
     while low <= longest:
         groups.append((low, low * 3 // 2))
         low = low * 3 // 2 + 1
+    at = np.arange(len(words))
     with np.errstate(over="ignore"):
         for (low, high), grams in zip(groups, _gram_hashes(words, [3 * low for low, _ in groups])):
-            if not len(grams):
+            # A gram occurs again only where the shorter gram at its start does, so few positions are left soon.
+            at, lags = _next_occurrences(grams, at, text)
+            if not len(at):
                 break
-            lags = _lags_of_next(grams, text)
             covered: dict[tuple[int, int], int] = {}
-            seeds = np.flatnonzero((lags >= low) & (lags <= high))
+            fits = (lags >= low) & (lags <= high)
+            seeds, seed_lags = at[fits], lags[fits]
             # Seeds that follow one of the same lag lie on its stretch.
             first = np.ones(len(seeds), dtype=bool)
-            first[1:] = (np.diff(seeds) > 1) | (np.diff(lags[seeds]) != 0)
-            for i in seeds[first].tolist():
-                lag, t = int(lags[i]), int(text[i])
+            first[1:] = (np.diff(seeds) > 1) | (np.diff(seed_lags) != 0)
+            for i, lag in zip(seeds[first].tolist(), seed_lags[first].tolist()):
+                t = int(text[i])
                 if i < covered.get((t, lag), 0):
                     continue
                 begin, end = int(bounds[t]), int(bounds[t + 1])

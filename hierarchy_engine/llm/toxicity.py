@@ -64,7 +64,8 @@ def _weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
 
 
 def _probability(log_odds: np.ndarray | float) -> np.ndarray | float:
-    return 1 / (1 + np.exp(-np.clip(log_odds, -500, 500)))
+    with np.errstate(over="ignore"):
+        return 1 / (1 + np.exp(-log_odds))
 
 
 def train_ftrl(texts: list[np.ndarray], labels: np.ndarray, seed: int = 5) -> ToxicityModel:

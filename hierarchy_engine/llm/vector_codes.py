@@ -28,7 +28,7 @@ from hierarchy_engine.workspace import materialize
 # Numbers are exact as floats while sums of squares stay below 2**53.
 _EXACT = 1 << 22
 # Entries of a list looked at together, and vectors searched together, which bounds the memory of a task.
-_STEP, _ROWS = 32, 32_768
+_STEP, _ROWS = 128, 32_768
 
 
 @dataclass
