@@ -12,6 +12,7 @@ from hierarchy_engine.functions.terms import (
     shift_left,
     shift_right,
     triple_object,
+    triple_predicate,
     triple_subject,
 )
 
@@ -27,5 +28,6 @@ __all__ = [
     "shift_left",
     "shift_right",
     "triple_object",
+    "triple_predicate",
     "triple_subject",
 ]

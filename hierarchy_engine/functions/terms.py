@@ -29,6 +29,11 @@ def triple_subject(line: Column) -> Column:
     return F.regexp_extract(line, TRIPLE_PATTERN, 1)
 
 
+def triple_predicate(line: Column) -> Column:
+    """Predicate term of a well-formed line, or '' when the line does not match."""
+    return F.regexp_extract(line, TRIPLE_PATTERN, 2)
+
+
 def triple_object(line: Column) -> Column:
     """Object term of a well-formed line, or '' when the line does not match."""
     return F.regexp_extract(line, TRIPLE_PATTERN, 3)

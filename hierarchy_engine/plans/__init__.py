@@ -5,6 +5,13 @@
 shared checkpoint folder (see :mod:`hierarchy_engine.workspace`).
 """
 
+from hierarchy_engine.plans.curation import (
+    explain_type_answers,
+    repair_unknown_concepts,
+    sibling_overlaps,
+    simplify_hierarchy,
+    summarise_links_by_concept,
+)
 from hierarchy_engine.plans.deliveries import answer_counts_by_export_day, fact_load_delays
 from hierarchy_engine.plans.extents import (
     approx_concept_extent_sizes,

@@ -257,6 +257,56 @@ SELECT f.instance, count(*)::BIGINT AS n_facts,
        (SELECT count(*) FROM inferred i WHERE i.instance = f.instance)::BIGINT AS n_inferred
 FROM facts f GROUP BY f.instance"""
 
+_GROUPS = """,
+groups AS (
+  SELECT c.concept, least(c.concept, min(d.descendant)) AS name
+  FROM concepts c
+  LEFT JOIN (SELECT a.ancestor, a.descendant FROM closure a
+             JOIN closure b ON b.ancestor = a.descendant AND b.descendant = a.ancestor) d ON d.ancestor = c.concept
+  GROUP BY c.concept),
+links AS (
+  SELECT DISTINCT g.name AS parent, h.name AS child
+  FROM edges e JOIN groups g ON g.concept = e.parent JOIN groups h ON h.concept = e.child WHERE g.name <> h.name)
+"""
+SIMPLIFY_HIERARCHY_SQL = VIEWS_SQL + _GROUPS + """
+SELECT parent, child FROM links l
+WHERE NOT EXISTS (
+  SELECT 1 FROM closure a JOIN closure b ON b.ancestor = a.descendant JOIN groups k ON k.concept = a.descendant
+  WHERE a.ancestor = l.parent AND b.descendant = l.child AND k.name <> l.parent AND k.name <> l.child)"""
+SIBLING_OVERLAPS_SQL = VIEWS_SQL + """,
+siblings AS (
+  SELECT DISTINCT a.child AS concept_a, b.child AS concept_b
+  FROM edges a JOIN edges b ON b.parent = a.parent AND a.child < b.child)
+SELECT concept_a, concept_b, count(*)::BIGINT AS n_shared
+FROM siblings JOIN inferred a ON a.concept = concept_a JOIN inferred b ON b.concept = concept_b AND b.instance = a.instance
+WHERE NOT EXISTS (SELECT 1 FROM closure WHERE ancestor = concept_a AND descendant = concept_b)
+  AND NOT EXISTS (SELECT 1 FROM closure WHERE ancestor = concept_b AND descendant = concept_a)
+GROUP BY concept_a, concept_b"""
+SUMMARISE_LINKS_BY_CONCEPT_SQL = VIEWS_SQL + f""",
+specific AS ({MOST_SPECIFIC_TYPES_SQL[len(VIEWS_SQL):]}),
+links AS (
+  SELECT DISTINCT regexp_extract(line, '{_P}', 1) AS s, regexp_extract(line, '{_P}', 2) AS p, regexp_extract(line, '{_P}', 3) AS o
+  FROM abox_lines WHERE regexp_extract(line, '{_P}', 1) <> '')
+SELECT a.concept AS source_concept, p AS predicate, b.concept AS target_concept, count(*)::BIGINT AS n_links
+FROM links JOIN specific a ON a.instance = s JOIN specific b ON b.instance = o
+WHERE o NOT IN (SELECT concept FROM concepts) GROUP BY ALL"""
+
+
+def _form(term: str) -> str:
+    bare = f"trim({term}, chr(32) || chr(9) || chr(13) || chr(10))"
+    bare = f"lower(CASE WHEN {bare} LIKE '<%>' THEN substr({bare}, 2, length({bare}) - 2) ELSE {bare} END)"
+    return f"regexp_replace(regexp_replace({bare}, '^https://', 'http://'), '/$', '')"
+
+
+REPAIR_UNKNOWN_CONCEPTS_SQL = VIEWS_SQL + f""",
+terms AS (
+  SELECT concept AS term, count(*) FILTER (WHERE fact) AS n_facts, count(*) FILTER (WHERE NOT fact) AS n_queries
+  FROM (SELECT concept, true AS fact FROM facts UNION ALL SELECT concept, false FROM type_queries)
+  WHERE concept IS NOT NULL AND concept NOT IN (SELECT concept FROM concepts) GROUP BY concept)
+SELECT term, c.concept, (count(*) OVER (PARTITION BY term))::BIGINT AS n_candidates,
+       n_facts::BIGINT AS n_facts, n_queries::BIGINT AS n_queries
+FROM terms JOIN concepts c ON {_form('term')} = {_form('c.concept')}"""
+
 _DAY = "CAST(NULLIF(regexp_extract(src, '(\\d{4}-\\d{2}-\\d{2})', 1), '') AS DATE)"
 ANSWER_COUNTS_BY_EXPORT_DAY_SQL = VIEWS_SQL + f"""
 SELECT s.query_id, {_DAY} AS export_day, count(*)::BIGINT AS n_matches

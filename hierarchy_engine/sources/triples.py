@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierarchy_engine.functions import line_kind, triple_object, triple_subject
+from hierarchy_engine.functions import line_kind, triple_object, triple_predicate, triple_subject
 from hierarchy_engine.functions.terms import BLANK_PATTERN, COMMENT_PATTERN
 
 
@@ -57,6 +57,13 @@ def type_facts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def statements(lines: DataFrame) -> DataFrame:
+    """``(subject, predicate, object)`` of every well-formed raw line; repeated lines repeat their row."""
+    line = F.col("line")
+    terms = lines.select(triple_subject(line).alias("subject"), triple_predicate(line).alias("predicate"), triple_object(line).alias("object"))
+    return terms.where("subject <> ''")
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines that are neither triples, blank nor comments: ``(src, line_no, line)``."""
     return parsed.where(F.col("subject").isNull()).select("src", "line_no", "line")
