@@ -14,18 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierarchy_engine.llm import decontamination, length_buckets, near_duplicates, quality, queries, secret_scan
-from hierarchy_engine.operators.ranking import global_rank
+from hierarchy_engine.llm.columns import unused_name
 from hierarchy_engine.workspace import materialize
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier scores 0.7 or more."""
     model = quality.fit_quality_model(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    # Stored row numbers stand in for ids, which may be missing or repeated.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    scores = quality.score_documents(rows.select(F.col("_row").alias("doc_id"), "text"), model)
-    good = scores.where("score >= 0.7").select(F.col("doc_id").alias("_row"))
-    return rows.join(good, "_row", "left_semi").select(docs.columns)
+    return quality.good_documents(docs, model, least=0.7)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,12 +29,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     A document without an id is kept if its group has none with one.
     """
-    # Stored numbers in the order of the ids stand in for them, as ids may be missing or repeated.
-    keys = docs.withColumn("_no_id", F.col("doc_id").isNull()).withColumn("_text", F.xxhash64("text"))
-    rows = global_rank(keys, ["_no_id", "doc_id", "_text"], "_row")
-    groups = near_duplicates.near_duplicate_groups(rows.select(F.col("_row").alias("doc_id"), "text"))
-    kept = groups.where("kept").select(F.col("doc_id").alias("_row"))
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    row = unused_name(docs, "row")
+    # Stored row numbers stand in for ids, which may be missing or repeated.
+    rows = materialize(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates.near_duplicate_groups(rows.select(F.col(row).alias("doc_id"), "text"))
+    order = rows.select(F.col(row).alias("row"), F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"), F.col(row).alias("row")).alias("place"))
+    placed = groups.select(F.col("doc_id").alias("row"), "component_id").join(order, "row")
+    kept = placed.groupBy("component_id").agg(F.min("place").alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(kept, row, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -5,6 +5,8 @@ in a document with at most ``e`` edits, the two share at least
 ``m - q + 1 - q * e`` q-grams whose diagonals (document position minus piece
 position) lie within ``e`` of each other. Shared q-grams are counted in
 overlapping bands of diagonals; bands that meet the bound are aligned.
+
+Items too short to hold a q-gram must occur exactly, as words of their own.
 """
 
 from __future__ import annotations
@@ -18,7 +20,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.llm.words import batches_by_size
-from hierarchy_engine.workspace import materialize
 
 Q = 12
 PIECE = 80
@@ -51,10 +52,21 @@ def gram_codes(data: np.ndarray) -> np.ndarray:
     return eights[: len(data) - Q + 1] * _FACTORS[0] + eights[Q - 8 :] * _FACTORS[1]
 
 
+def _by_length(items: list[tuple[int, bytes]]) -> dict[int, dict[bytes, list[int]]]:
+    """Short items by their length and bytes, without outer spaces; blank items are left out."""
+    found: dict[int, dict[bytes, list[int]]] = {}
+    for item, text in items:
+        if text := text.strip(b" "):
+            found.setdefault(len(text), {}).setdefault(text, []).append(item)
+    return found
+
+
 class PieceIndex:
     """The q-grams of a block of benchmark items. Every ``PIECE`` bytes of an item are a piece; a shorter item is one."""
 
     def __init__(self, items: list[tuple[int, bytes]]) -> None:
+        self.whole = _by_length([(item, t) for item, t in items if len(t) < Q])
+        items = [(item, t) for item, t in items if len(t) >= Q]
         self.items = [item for item, _ in items]
         self.size = np.array([len(t) for _, t in items], dtype=np.int64)
         self.length = np.minimum(self.size, PIECE)
@@ -62,7 +74,7 @@ class PieceIndex:
         self.bound = self.length - Q + 1 - Q * self.edits
         self.begin = np.cumsum(self.size) - self.size
         self.letters = np.frombuffer(b"".join(t for _, t in items) + bytes(PIECE), dtype=np.uint8)
-        code = np.concatenate([gram_codes(np.frombuffer(t, dtype=np.uint8)) for _, t in items])
+        code = np.concatenate([np.zeros(0, np.uint64), *(gram_codes(np.frombuffer(t, dtype=np.uint8)) for _, t in items)])
         grams = self.size - Q + 1
         order = np.argsort(code, kind="stable")
         self.item = np.repeat(np.arange(len(items)), grams)[order]
@@ -73,6 +85,8 @@ class PieceIndex:
 
     def candidates(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pieces (item and start) and bands (by their first diagonal) that share enough q-grams with ``data``."""
+        if not self.items:
+            return (np.zeros(0, dtype=np.int64),) * 3
         codes = gram_codes(data)
         at = np.flatnonzero(self.slots[codes >> np.uint64(64 - _SLOT_BITS)])
         k = np.minimum(np.searchsorted(self.codes, codes[at]), len(self.codes) - 1)
@@ -100,6 +114,20 @@ class PieceIndex:
         start = np.repeat(low - np.cumsum(each) + each, each) + np.arange(each.sum())
         return np.repeat(item, each), start, np.repeat(key % n_bands * BAND - longest, each) + start
 
+    def whole_words(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Where ``data`` holds a short item between spaces or ends of a text: item, start and end."""
+        if not self.whole:
+            return
+        apart = np.concatenate([[True], (data == 32) | (data == 0), np.ones(Q, dtype=bool)])
+        starts = np.flatnonzero(apart[: len(data)] & ~apart[1 : len(data) + 1])
+        padded = np.concatenate([data, np.zeros(Q, dtype=np.uint8)])
+        for length, texts in self.whole.items():
+            at = starts[apart[starts + length + 1]]
+            words = np.ascontiguousarray(padded[at[:, None] + np.arange(length)]).view(f"S{length}")[:, 0]
+            for k in np.flatnonzero(np.isin(words, np.array(list(texts)))).tolist():
+                for item in texts[bytes(words[k])]:
+                    yield item, int(at[k]), int(at[k]) + length
+
     def align(self, data: np.ndarray, item: np.ndarray, start: np.ndarray, diagonal: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Fewest edits that turn each piece into text on its band, and where that text ends."""
         width = 2 * BAND + 2 * BAND
@@ -131,13 +159,17 @@ def _search(texts: list[str | None], index: PieceIndex) -> Iterator[tuple[int, i
     data = np.frombuffer(b"\0".join(encoded) + b"\0", dtype=np.uint8)
     with np.errstate(over="ignore"):
         piece, first, diagonal = index.candidates(data)
+    starts_of = np.cumsum([0] + [len(e) + 1 for e in encoded])
+    for item, start, end in index.whole_words(data):
+        t = int(np.searchsorted(starts_of, start, side="right")) - 1
+        before = len(encoded[t][: start - starts_of[t]].decode("utf-8", "ignore"))
+        yield t, item, before, before + len(bytes(data[start:end]).decode("utf-8", "ignore")), 0
     if not len(piece):
         return
     parts = [slice(a, a + _ALIGNED) for a in range(0, len(piece), _ALIGNED)]
     edits, ends = (np.concatenate(c) for c in zip(*(index.align(data, piece[p], first[p], diagonal[p]) for p in parts)))
     near = edits <= index.edits[piece]
     piece, edits, ends = piece[near], edits[near], ends[near]
-    starts_of = np.cumsum([0] + [len(e) + 1 for e in encoded])
     text = np.searchsorted(starts_of, ends - 1, side="right") - 1
     found: dict[tuple[int, int], list[list[int]]] = {}
     rows = zip(text.tolist(), piece.tolist(), (ends - starts_of[text]).tolist(), edits.tolist())
@@ -155,15 +187,15 @@ def _search(texts: list[str | None], index: PieceIndex) -> Iterator[tuple[int, i
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, bytes]]]:
-    """The benchmark in blocks of bounded size; items below ``Q`` bytes hold no q-gram and are too short to search."""
+    """The benchmark in blocks of bounded size."""
     block, size = [], 0
     for item, text in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
-        if len(data := plain(text)) >= Q:
-            block.append((item, data))
-            size += len(data)
-            if size >= BLOCK_CHARS:
-                yield block
-                block, size = [], 0
+        data = plain(text)
+        block.append((item, data))
+        size += len(data)
+        if size >= BLOCK_CHARS:
+            yield block
+            block, size = [], 0
     if block:
         yield block
 
@@ -173,8 +205,9 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (code points) and
     ``edits``, the most edits in one piece of the region; up to 5 % are allowed,
-    case and kind of white space don't count. Shorter items must occur whole.
-    Null and empty texts match nothing; repeated documents each give their rows.
+    case and kind of white space don't count. Shorter items must occur whole,
+    items below 24 bytes without an edit, and items below 12 bytes also between
+    white space. Null, blank and empty texts match nothing; repeated documents each give their rows.
     A benchmark of any size is searched in blocks, one pass over the documents each.
     """
     spark = docs.sparkSession
@@ -203,8 +236,23 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with all columns, less the documents that hold a benchmark passage."""
-    # Stored row numbers stand in for ids, which may be missing or repeated.
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
-    found = benchmark_passages(rows.select(F.col("_row").alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    """``docs`` with all columns, less the documents that hold a benchmark passage.
+
+    Items below 12 bytes rule no document out: a word or two can be in any text.
+    No row needs an id, and repeated rows stay or go together.
+    """
+    kept = docs
+    for block in _blocks(benchmark):
+        shared = docs.sparkSession.sparkContext.broadcast([(item, text) for item, text in block if len(text) >= Q])
+
+        def select(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            index = _index(shared)
+            for batch in batches:
+                texts, clean = batch.column("text").to_pylist(), np.ones(len(batch), dtype=bool)
+                for part in batches_by_size(texts):
+                    for t, *_ in _search(texts[part], index):
+                        clean[part.start + t] = False
+                yield batch.filter(pa.array(clean))
+
+        kept = kept.mapInArrow(select, docs.schema)
+    return kept

@@ -127,12 +127,15 @@ def _full_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _table_entries(nodes: DataFrame) -> DataFrame:
-    """Members of every table entry with two or more texts: ``entry``, ``node`` with its sketch, ``place`` and ``size``."""
+    """Members of every table entry with two or more texts: ``entry``, ``node``, ``place`` and ``size``.
+
+    Every text is in all tables, so only numbers travel here; the signatures stay with ``nodes``.
+    """
     tables = (
         f"flatten(transform(sequence(0, {BANDS - 1}), i -> transform(sequence(0, {BANDS - 1}), "
         f"j -> xxhash64(i, j, bands[i], bands[j + {BANDS}]))))"
     )
-    entries = nodes.select("node", "n_shingles", "parity", F.explode(F.expr(tables)).alias("entry"))
+    entries = nodes.select("node", F.explode(F.expr(tables)).alias("entry"))
     shared = entries.groupBy("entry").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = materialize(entries.join(shared, "entry"))
     # The text that others were made from meets most of them, so it comes first and saves comparisons among the others.
@@ -167,10 +170,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     largest = seen["largest"] or 0
 
     chosen = members.select(F.col("node").alias("doc_id")).distinct()
+    signatures = materialize(nodes.select("node", "n_shingles", "parity").join(members.select("node"), "node", "left_semi")) if largest else None
     sets = materialize(_full_sets(docs.select("doc_id", "text").join(chosen, "doc_id", "left_semi"), width)) if largest else None
     links, labels, tested, centres = None, None, 0, 1
     while tested < largest - 1:
-        current = members.where(F.col("size") > tested + 1).select("entry", "node", "n_shingles", "parity", "place")
+        current = members.where(F.col("size") > tested + 1).select("entry", "node", "place").join(signatures, "node")
         if labels is None:
             current = current.withColumn("component", F.col("node"))
         else:

@@ -162,6 +162,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 10_
     return _train(table, np.array([r.quality for r in rows]), vectors)
 
 
+def _scores(model: QualityModel, texts: list[str | None]) -> np.ndarray:
+    if model.constant is not None:
+        return np.full(len(texts), model.constant)
+    return 1 / (1 + np.exp(-np.clip(_logits(model, pooled(texts, model.vectors)) / model.temperature, -500, 500)))
+
+
+def good_documents(docs: DataFrame, model: QualityModel, least: float) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores ``least`` or more, with all columns. No row needs an id."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(shared.value, batch.column("text").to_pylist()) >= least))
+
+    return docs.mapInArrow(select, docs.schema)
+
+
 def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) for every row of ``docs``, from its whole ``text`` alone.
 
@@ -171,13 +188,8 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
-            if model.constant is not None:
-                scores = np.full(len(batch), model.constant)
-            else:
-                logits = _logits(model, pooled(batch.column("text").to_pylist(), model.vectors))
-                scores = 1 / (1 + np.exp(-np.clip(logits / model.temperature, -500, 500)))
+            scores = _scores(shared.value, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id bigint, score double")

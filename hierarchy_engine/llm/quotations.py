@@ -85,7 +85,7 @@ def link_quotations(messages: DataFrame) -> DataFrame:
         F.count(F.when(earlier, F.lit(1))).alias("n_linked"),
     )
     own = F.array_join(F.transform(F.filter("lines", lambda x: x["level"] == 0), lambda x: x["line"]), "\n")
-    linked = materialize(rows.join(links, "row", "left").withColumn("text", F.trim(own)).drop("lines"))
+    linked = materialize(rows.join(links, "row", "left").withColumn("text", F.regexp_replace(own, r"^\s+|\s+$", "")).drop("lines"))
 
     # Follow the replies upwards, twice as far in every round; messages that have reached their first turn rest.
     replies = linked.where("reply_to IS NOT NULL").groupBy("conv_id", "turn").agg(F.max("reply_to").alias("thread"))

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hierarchy_engine.llm.columns import unused_name
 from hierarchy_engine.workspace import materialize
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -178,8 +179,9 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
     Rows whose text holds no secret stay as they are. Repeated rows and rows without an id each give one.
     """
+    secrets = unused_name(docs, "secrets")
     # The whole row stands in for its id, so it travels with its own secrets.
-    found = find_secrets(docs.select(F.struct(*docs.columns).alias("doc_id"), "text")).select("doc_id.*", F.col("secrets").alias("_secrets"))
+    found = find_secrets(docs.select(F.struct(*docs.columns).alias("doc_id"), "text")).select("doc_id.*", F.col("secrets").alias(secrets))
 
     def cut(state: Column, span: Column) -> Column:
         before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
@@ -190,8 +192,8 @@ def redact(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         )
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = F.aggregate("_secrets", start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
-    holds = F.size("_secrets") > 0
+    rest = F.aggregate(secrets, start, cut, lambda s: F.concat(s["out"], F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
+    holds = F.size(secrets) > 0
     marked = found.withColumn("text", F.when(holds, rest).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         marked = marked.withColumn("n_chars", F.when(holds, F.length("text")).otherwise(F.col("n_chars")).cast("long"))
