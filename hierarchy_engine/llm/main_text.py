@@ -22,14 +22,15 @@ from pyspark.sql import functions as F
 # Elements whose content is never text of the page. Those of the first kind hold no elements: unclosed, they run to its end.
 _RAW = "script|style|title|textarea|iframe"
 _HIDDEN = "noscript|template|select|button|svg|object|math"
-_ATTRIBUTES = r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*"
+# A quote opens a value only after the equals sign; elsewhere it is an ordinary character.
+_ATTRIBUTES = r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?)*+"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
     rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>|<[!?][^>]*>",
     re.S | re.I,
 )
 _HIDDEN_TAGS = re.compile(rf"<!--.*?(?:-->|\Z)|<script(?=[\s/>]).*?</script\s*>|<(/?)({_HIDDEN})(?=[\s/>])({_ATTRIBUTES})>", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
@@ -37,12 +38,19 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ASIDE = frozenset("head nav footer aside form menu dialog".split())
 _BODY = frozenset("article main".split())
 _PROSE = frozenset("p h1 h2 h3 h4 h5 h6 pre blockquote figcaption dd dt".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in names that mark boilerplate wherever they stand, and words that also name parts of an article.
 _ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"comments?|disqus|replies|respond|share|sharing|social|sidebar|related|recommended|menu|nav(?:bar|igation)?|breadcrumbs?|"
-    r"pagination|pager|footer|header|masthead|toolbar|widget|login|search|complementary|contentinfo)(?:$|[\s_-])",
+    r"comments?|disqus|respond|sidebar|nav(?:bar|igation)?|breadcrumbs?|pagination|pager|masthead|toolbar|widget|complementary|contentinfo)"
+    r"(?:$|[\s_-])",
     re.I,
 )
+_DOUBTFUL_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:header|footer|related|recommended|search|login|menu|replies|share|sharing|social)(?:$|[\s_-])", re.I
+)
+# "with-sidebar" describes what stands beside an element, not the element.
+_BESIDE = re.compile(r"(?:^|(?<=[\s_-]))(?:has|with|without|no)[_-][^\s_-]+", re.I)
 _BODY_NAMES = re.compile(r"(?:^|[\s_-])(?:article(?:-?body)?|main|content|post|entry|story)(?:$|[\s_-])", re.I)
 
 
@@ -66,17 +74,22 @@ class Region:
 
 
 def _place(name: str, attributes: str, above: float) -> float:
-    """Boilerplate stays boilerplate all the way down; a body of text may sit in anything else."""
-    if above < 0:
+    """Sure boilerplate stays so all the way down. A doubtful name only lowers the evidence, and the text decides."""
+    if above <= -12:
         return above
-    if name in _ASIDE or (name == "header" and above == 0):
+    if name in _ASIDE or (name == "header" and above <= 0):
         return -12.0
     names = " ".join("".join(m) for m in _NAMES.findall(attributes)) if attributes else ""
-    if names and _ASIDE_NAMES.search(names) and name not in ("body", "html") and name not in _BODY:
-        return -12.0
-    if name in _BODY or (names and _BODY_NAMES.search(names)):
+    names = _BESIDE.sub("", names)
+    if name in _BODY:
         return 6.0
-    return above
+    if not names or name in ("body", "html") or name in _HEADINGS:
+        return above
+    if _ASIDE_NAMES.search(names):
+        return -12.0
+    if above == 0 and _BODY_NAMES.search(names):
+        above = 6.0
+    return above - 6.0 if _DOUBTFUL_NAMES.search(names) else above
 
 
 def _is_empty(name: str, attributes: str) -> bool:
@@ -180,35 +193,64 @@ def minimum_cut(sources: list[float], sinks: list[float], ties: list[tuple[int,
     """Whether each node is on the source's side of a minimum cut.
 
     ``sources`` and ``sinks`` are capacities from the source and to the sink,
-    ``ties`` capacities in both directions. Flow is sent along shortest paths.
+    ``ties`` capacities in both directions. Each round fills all shortest paths
+    at once. Most ties join neighbours, so a page takes few rounds.
     """
     n = len(sources)
-    flow: list[dict[int, float]] = [{} for _ in range(n + 2)]
+    source, sink = n, n + 1
+    ends: list[int] = []  # edge e leads to ends[e], and e ^ 1 leads back
+    left: list[float] = []
+    edges: list[list[int]] = [[] for _ in range(n + 2)]
+
+    def join(i: int, j: int, there: float, back: float) -> None:
+        edges[i].append(len(ends))
+        edges[j].append(len(ends) + 1)
+        ends.extend((j, i))
+        left.extend((there, back))
+
     for i, (a, b) in enumerate(zip(sources, sinks)):
-        flow[n][i], flow[i][n] = a, 0.0
-        flow[i][n + 1], flow[n + 1][i] = b, 0.0
+        join(source, i, a, 0.0)
+        join(i, sink, b, 0.0)
     for i, j, weight in ties:
-        flow[i][j] = flow[i].get(j, 0.0) + weight
-        flow[j][i] = flow[j].get(i, 0.0) + weight
+        join(i, j, weight, weight)
+
     while True:
-        came = {n: n}
-        queue = deque([n])
-        while queue and n + 1 not in came:
+        level = [-1] * (n + 2)
+        level[source] = 0
+        queue = deque([source])
+        while queue:
             i = queue.popleft()
-            for j, left in flow[i].items():
-                if left > 1e-9 and j not in came:
-                    came[j] = i
-                    queue.append(j)
-        if n + 1 not in came:
-            return [i in came for i in range(n)]
-        path, j = [], n + 1
-        while j != n:
-            path.append((came[j], j))
-            j = came[j]
-        least = min(flow[i][j] for i, j in path)
-        for i, j in path:
-            flow[i][j] -= least
-            flow[j][i] += least
+            for e in edges[i]:
+                if left[e] > 1e-9 and level[ends[e]] < 0:
+                    level[ends[e]] = level[i] + 1
+                    queue.append(ends[e])
+        if level[sink] < 0:
+            return [level[i] >= 0 for i in range(n)]
+        tried = [0] * (n + 2)
+        path: list[int] = []
+        i = source
+        while True:
+            if i == sink:
+                least = min(left[e] for e in path)
+                for e in path:
+                    left[e] -= least
+                    left[e ^ 1] += least
+                full = next(k for k, e in enumerate(path) if left[e] <= 1e-9)
+                i = ends[path[full] ^ 1]
+                del path[full:]
+            while tried[i] < len(edges[i]):
+                e = edges[i][tried[i]]
+                if left[e] > 1e-9 and level[ends[e]] == level[i] + 1:
+                    break
+                tried[i] += 1
+            if tried[i] < len(edges[i]):
+                path.append(e)
+                i = ends[e]
+            elif i == source:
+                break
+            else:
+                i = ends[path.pop() ^ 1]
+                tried[i] += 1
 
 
 def main_text(page: str | None) -> str:
@@ -218,7 +260,8 @@ def main_text(page: str | None) -> str:
     ties, last_of = [], {}
     for i, region in enumerate(found):
         if i:
-            ties.append((i - 1, i, 0.5))
+            # A heading belongs to what it stands above.
+            ties.append((i - 1, i, 2.0 if found[i - 1].name in _HEADINGS else 0.5))
         if region.parent in last_of:
             ties.append((last_of[region.parent], i, 2.0))
         last_of[region.parent] = i
