@@ -86,6 +86,7 @@ def test_type_jobs(spark, tables):
 
 
 def test_no_table_stays_cached(spark, tables):
+    before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
     plans.inferred_types(spark, tables).count()
     plans.subconcepts_by_interval(spark, tables).count()
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= before
