@@ -1,12 +1,15 @@
 """Find credentials in texts: known forms, and strings that pass as random.
 
 Three forms are matched by pattern. Any other long string of an encoding's
-alphabet is put through three tests of randomness for the encoding it seems to
-be in: a chi-squared test of uniform symbols, a runs test and a test of serial
-correlation. The tests ask whether the string departs from random; strings of
-one encoding and length class are judged together by the Benjamini-Hochberg
-rule, so that at most ``RATE`` of the strings dismissed as ordinary are random
-ones. What isn't dismissed is reported as ``random``.
+alphabet is put through tests of randomness for the encoding it seems to be in:
+chi-squared tests of uniform symbols and of uniform kinds of symbols (halves of
+the letters, digits), a runs test and a test of serial correlation.
+
+Random strings agree with the tests to every degree equally often; ordinary ones
+hardly ever agree well. So the strings that agree well tell how many of one
+encoding and length class are random, and how many of those that agree less are
+not. A string is reported as ``random`` as long as at most ``RATE`` of the
+reports of its class are ordinary strings by this estimate.
 
 Only built-in SQL functions are used.
 """
@@ -34,8 +37,18 @@ ALPHABETS = {
     "lower36": "abcdefghijklmnopqrstuvwxyz0123456789",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
-# Evidence against randomness is counted in tenths of -log10 p, up to this many.
-_STEPS = 300
+# The last symbol of each kind in these alphabets: halves of the letters, digits.
+KINDS_OF_SYMBOLS = {
+    "hex": [10, 16],
+    "base32": [13, 26, 32],
+    "lower32": [13, 26, 32],
+    "upper36": [13, 26, 36],
+    "lower36": [13, 26, 36],
+    "base64": [13, 26, 39, 52, 64],
+}
+# Evidence against randomness is counted in tenths of -log10 p, up to this many. Strings that agree
+# well have less than the second number (p above a half); with the third (p below 0.01) any string is ordinary.
+_STEPS, _AGREES, _ORDINARY = 300, 3, 20
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -82,11 +95,18 @@ def _upper_tail(z: Column) -> Column:
     return 1 / (1 + F.exp(1.5976 * z + 0.07056 * z * z * z))
 
 
+def _chi_squared_z(statistic: Column, cells: Column) -> Column:
+    """A chi-squared statistic as a value of the standard normal distribution (Wilson and Hilferty)."""
+    free = 2 / (9 * (cells - 1))
+    return (F.pow(statistic / (cells - 1), F.lit(1 / 3)) - (1 - free)) / F.sqrt(free)
+
+
 def randomness_tests(tokens: DataFrame) -> DataFrame:
     """Add ``p`` to ``tokens`` (``hit``, ``encoding``): how well the string agrees with random symbols.
 
-    ``p`` is three times the smallest p-value of the three tests, at most 1.
+    ``p`` is the chance that random symbols do as badly in the worst of the four tests.
     """
+    last = F.create_map(*[x for name, ends in KINDS_OF_SYMBOLS.items() for x in (F.lit(name), F.array(*[F.lit(float(e)) for e in ends]))])
     table = F.create_map(*[F.lit(x) for pair in ALPHABETS.items() for x in pair])
     plain = F.translate("hit", "-_", "+/")
     symbols = F.when(F.col("encoding") == "hex", F.lower(plain)).otherwise(plain)
@@ -111,28 +131,42 @@ def randomness_tests(tokens: DataFrame) -> DataFrame:
     runs = F.aggregate(pairs, F.lit(1.0), lambda s, p: s + ((p["a"] > half) != (p["b"] > half)).cast("double"))
     high = F.aggregate("_values", zero, lambda s, v: s + (v > half).cast("double"))
     serial = F.aggregate(pairs, zero, lambda s, p: s + (p["a"] - half) * (p["b"] - half))
-    tested = counted.withColumns({"_squares": squares, "_runs": runs, "_high": high, "_serial": serial})
-    free = 2 / (9 * (k - 1))
-    z_uniform = (F.pow((k * F.col("_squares") / n - n) / (k - 1), F.lit(1 / 3)) - (1 - free)) / F.sqrt(free)
+    ends = last[F.col("encoding")]
+
+    def add_kind(state: Column, end: Column) -> Column:
+        found = F.size(F.filter("_values", lambda v: (v > state["end"]) & (v <= end))).cast("double")
+        expected = n * (end - state["end"]) / k
+        return F.struct(end.alias("end"), (state["sum"] + F.pow(found - expected, F.lit(2.0)) / expected).alias("sum"))
+
+    kinds = F.aggregate(ends, F.struct(zero.alias("end"), zero.alias("sum")), add_kind, lambda s: s["sum"])
+    tested = counted.withColumns({"_squares": squares, "_runs": runs, "_high": high, "_serial": serial, "_kinds": kinds})
+    z_uniform = _chi_squared_z(k * F.col("_squares") / n - n, k)
+    z_kinds = _chi_squared_z(F.col("_kinds"), F.size(ends))
     both = 2 * F.col("_high") * (n - F.col("_high"))
     spread = F.sqrt(F.greatest(F.lit(1e-9), both * (both - n) / (n * n * (n - 1))))
     z_runs = F.when(both > 0, (F.col("_runs") - both / n - 1) / spread).otherwise(8.0)
     z_serial = F.col("_serial") * 12 / ((k * k - 1) * F.sqrt(n - 1))
-    least = F.least(_upper_tail(z_uniform), 2 * _upper_tail(F.abs(z_runs)), 2 * _upper_tail(F.abs(z_serial)))
-    return tested.withColumn("p", F.least(F.lit(1.0), 3 * least)).select(*tokens.columns, "p")
+    least = F.least(_upper_tail(z_uniform), _upper_tail(z_kinds), 2 * _upper_tail(F.abs(z_runs)), 2 * _upper_tail(F.abs(z_serial)))
+    worst = F.least(F.lit(1.0), least)
+    return tested.withColumn("p", F.greatest(worst, 1 - F.pow(1 - worst, F.lit(4.0)))).select(*tokens.columns, "p")
 
 
-def dismissal_limits(tested: DataFrame, rate: float = RATE) -> DataFrame:
-    """``limit`` per ``encoding`` and ``length_class``: strings with this much evidence or more are ordinary.
+def report_limits(tested: DataFrame, rate: float = RATE) -> DataFrame:
+    """``limit`` per ``encoding`` and ``length_class``: strings with less evidence against randomness are reported.
 
-    The Benjamini-Hochberg rule over counts of evidence steps: at most 301 rows per class, whatever the corpus.
+    What a limit would report beyond the random strings expected there, and beyond
+    chance (one standard deviation), are ordinary strings. The largest limit
+    counts whose share of them is at most ``rate``. A class without a limit has
+    no reports. At most 301 counts per class are compared, whatever the corpus.
     """
     counts = tested.groupBy("encoding", "length_class", "evidence").count()
     by_class = Window.partitionBy("encoding", "length_class")
-    so_far = F.sum("count").over(by_class.orderBy(F.desc("evidence")))
-    share = so_far / F.sum("count").over(by_class)
-    passed = F.pow(F.lit(10.0), -F.col("evidence") / 10) <= rate * share
-    return counts.withColumn("_passed", passed).where("_passed").groupBy("encoding", "length_class").agg(F.min("evidence").alias("limit"))
+    reported = F.sum("count").over(by_class.orderBy("evidence"))
+    agreeing = F.sum(F.when(F.col("evidence") < _AGREES, F.col("count")).otherwise(0)).over(by_class)
+    random = agreeing * (1 - F.pow(F.lit(10.0), -F.col("limit") / 10)) / (1 - 10 ** (-_AGREES / 10))
+    ordinary = reported - random - F.sqrt(reported)
+    limits = counts.withColumn("limit", F.col("evidence") + 1).withColumn("_passed", ordinary <= rate * reported)
+    return limits.where(F.col("_passed") & (F.col("limit") <= _ORDINARY)).groupBy("encoding", "length_class").agg(F.max("limit").alias("limit"))
 
 
 def find_secrets(docs: DataFrame) -> DataFrame:
@@ -163,10 +197,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         .withColumn("length_class", F.least(F.lit(12), F.floor(F.log2(F.length("hit")))))
         .select("row", "start", "kind", "end", "encoding", "length_class", "evidence")
     )
-    limits = dismissal_limits(tested)
+    limits = report_limits(tested)
     random = (
-        tested.join(F.broadcast(limits), ["encoding", "length_class"], "left")
-        .where("limit IS NULL OR evidence < limit")
+        tested.join(F.broadcast(limits), ["encoding", "length_class"])
+        .where("evidence < limit")
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "kind", "end")).alias("random"))
     )
