@@ -8,12 +8,14 @@ from hierarchy_engine.streaming.facts import (
     read_inferred_types,
     read_ingested_facts,
     read_match_counts,
-    unique_lines,
+    read_quarantined_lines,
 )
+from hierarchy_engine.streaming.keyed import KeyedTable
 from hierarchy_engine.streaming.workload import answer_query_stream, read_streamed_answers
 
 __all__ = [
     "BatchLog",
+    "KeyedTable",
     "answer_query_stream",
     "count_matches_stream",
     "infer_types_stream",
@@ -21,6 +23,6 @@ __all__ = [
     "read_inferred_types",
     "read_ingested_facts",
     "read_match_counts",
+    "read_quarantined_lines",
     "read_streamed_answers",
-    "unique_lines",
 ]
