@@ -1,84 +1,18 @@
-"""Instance retrieval: joining subconcept sets to the fact bag, with hot-key salting.
+"""Instance retrieval: joining subconcept sets to the fact bag.
 
-One concept may carry a large share of all facts. A plain shuffle join would
-send all of them to one task, so keys holding more than one task's share are
-salted: their facts are spread over several sub-keys by a deterministic hash,
-and the matching subconcept rows are repeated once per sub-key. The hot-key
-table has at most one row per shuffle partition, so it is safe to broadcast.
+One concept may carry a large share of all facts, so these joins split popular concepts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators.closure import ClosureIndex
-from hierarchy_engine.workspace import materialize
-
-_SALT = "_salt"
-_N_SALT = "_n_salt"
-_COUNT = "_rows"
-
-
-def _target_partitions(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
-def hot_keys(big: DataFrame, key: str | list[str], partitions: int | None = None) -> DataFrame | None:
-    """Keys of ``big`` holding more than one task's share of rows, with a salt count each.
-
-    Returns None when no key is hot. A hot key holds more than
-    ``total / partitions`` rows, so there are fewer hot keys than partitions.
-    """
-    partitions = partitions or _target_partitions(big)
-    key = [key] if isinstance(key, str) else key
-    counts = materialize(big.groupBy(*key).agg(F.count(F.lit(1)).alias(_COUNT)))
-    stats = counts.agg(F.sum(_COUNT).alias("total"), F.max(_COUNT).alias("top")).first()
-    total, top = int(stats["total"] or 0), int(stats["top"] or 0)
-    share = max(-(-total // partitions), 1)
-    if top <= share:
-        return None
-    return counts.where(F.col(_COUNT) > share).select(
-        *key, F.ceil(F.col(_COUNT) / F.lit(share)).cast("int").alias(_N_SALT)
-    )
-
-
-_DETECT = object()
-
-
-def salted_join(
-    big: DataFrame,
-    small: DataFrame,
-    key: str | list[str],
-    salt_from: Sequence[str],
-    hot: DataFrame | None | object = _DETECT,
-) -> DataFrame:
-    """Inner equi-join of ``big`` and ``small`` on ``key`` that splits hot keys of ``big``.
-
-    ``salt_from`` are columns of ``big`` whose hash spreads a hot key's rows;
-    the salt is deterministic, so a retried task sees the same assignment.
-    ``hot`` is a table from :func:`hot_keys` (None: no hot key); by default
-    it is detected from ``big``.
-    """
-    if hot is _DETECT:
-        hot = hot_keys(big, key)
-    if hot is None:
-        return big.join(small, key)
-    key = [key] if isinstance(key, str) else key
-    hot = F.broadcast(hot)
-    n_salt = F.coalesce(F.col(_N_SALT), F.lit(1))
-    salted_big = big.join(hot, key, "left").withColumn(
-        _SALT, F.pmod(F.xxhash64(*[F.col(c) for c in salt_from]), n_salt).cast("int")
-    )
-    spread_small = small.join(hot, key, "left").withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), n_salt - F.lit(1)))
-    )
-    return salted_big.drop(_N_SALT).join(spread_small.drop(_N_SALT), [*key, _SALT]).drop(_SALT)
+from hierarchy_engine.operators.salting import DETECT, N_SALT, salted_join
 
 
-def encode_facts(facts: DataFrame, dictionary: DataFrame, hot: DataFrame | None | object = _DETECT) -> DataFrame:
+def encode_facts(facts: DataFrame, dictionary: DataFrame, hot: DataFrame | None | object = DETECT) -> DataFrame:
     """Facts with the concept replaced by its interval id: ``(instance, lo, src, line_no)``.
 
     Facts on concepts outside the dictionary are dropped; repeats stay.
@@ -93,11 +27,11 @@ def hot_ids(hot: DataFrame | None, dictionary: DataFrame) -> DataFrame | None:
     """Hot fact concepts keyed by interval id instead of name."""
     if hot is None:
         return None
-    return hot.join(dictionary.select("concept", "lo"), "concept").select("lo", _N_SALT)
+    return hot.join(dictionary.select("concept", "lo"), "concept").select("lo", N_SALT)
 
 
 def interval_answers(
-    subconcepts: DataFrame, encoded_facts: DataFrame, hot: DataFrame | None | object = _DETECT
+    subconcepts: DataFrame, encoded_facts: DataFrame, hot: DataFrame | None | object = DETECT
 ) -> DataFrame:
     """Bag answers ``(query_id, instance)`` from per-query subconcept ids ``(query_id, lo)``."""
     return salted_join(
@@ -137,7 +71,7 @@ def closure_superconcepts(workload: DataFrame, index: ClosureIndex) -> DataFrame
     return salted_join(above, index.ids, "id", ["query_id"]).select("query_id", "concept")
 
 
-def fact_answers(subconcepts: DataFrame, facts: DataFrame, hot: DataFrame | None | object = _DETECT) -> DataFrame:
+def fact_answers(subconcepts: DataFrame, facts: DataFrame, hot: DataFrame | None | object = DETECT) -> DataFrame:
     """Bag answers with their source: ``(query_id, instance, concept)`` for facts on a subconcept."""
     return salted_join(
         facts.select("concept", "instance", "src", "line_no"),

@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierarchy_engine.operators.answers import hot_keys, salted_join
 from hierarchy_engine.operators.iteration import semi_naive
+from hierarchy_engine.operators.salting import hot_keys, salted_join
 from hierarchy_engine.workspace import materialize
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.iteration import semi_naive
 from hierarchy_engine.operators.ranking import global_rank
+from hierarchy_engine.operators.salting import hot_keys, salted_join
 from hierarchy_engine.workspace import materialize
 
 PAIR_KEY = ["ancestor_id", "descendant_id"]
@@ -33,7 +34,8 @@ def encode_edges(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Replace both ends of each edge by its id: ``(parent_id, child_id)``."""
     parent = ids.select(F.col("concept").alias("parent"), F.col("id").alias("parent_id"))
     child = ids.select(F.col("concept").alias("child"), F.col("id").alias("child_id"))
-    return edges.join(parent, "parent").join(child, "child").select("parent_id", "child_id")
+    # A parent can have very many children; a child has few parents.
+    return salted_join(edges, parent, "parent", ["child"]).join(child, "child").select("parent_id", "child_id")
 
 
 def closure_rounds(encoded_edges: DataFrame, state_dir: str | None = None) -> list[DataFrame]:
@@ -44,11 +46,12 @@ def closure_rounds(encoded_edges: DataFrame, state_dir: str | None = None) -> li
     round is kept there and a restarted job resumes after the last one.
     """
     links = materialize(encoded_edges.select("parent_id", "child_id").distinct())
+    wide = hot_keys(links, "parent_id")
     seed = links.select(F.col("parent_id").alias("ancestor_id"), F.col("child_id").alias("descendant_id"))
 
     def extend(delta: DataFrame, _known: DataFrame) -> DataFrame:
         reached = delta.select("ancestor_id", F.col("descendant_id").alias("parent_id"))
-        return reached.join(links, "parent_id").select("ancestor_id", F.col("child_id").alias("descendant_id"))
+        return salted_join(links, reached, "parent_id", ["child_id"], wide).select("ancestor_id", F.col("child_id").alias("descendant_id"))
 
     return semi_naive(seed, extend, PAIR_KEY, state_dir=state_dir).rounds
 

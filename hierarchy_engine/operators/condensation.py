@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hierarchy_engine.operators.answers import salted_join
 from hierarchy_engine.operators.closure import ClosureIndex
+from hierarchy_engine.operators.salting import salted_join
 from hierarchy_engine.workspace import materialize
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from hierarchy_engine.functions import MAX_CODE_BITS, aligned_low, bit_length, shift_left
 from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.ranking import global_rank, rank_within_groups
+from hierarchy_engine.operators.salting import hot_keys, salted_join
 from hierarchy_engine.workspace import materialize, materialize_observed
 
 
@@ -81,7 +82,7 @@ def forest_depths(root_concepts: DataFrame, forest: DataFrame) -> DataFrame:
     while True:
         above = level.select(F.col("concept").alias("parent"), F.col("depth").alias("_parent_depth"))
         nxt, seen = materialize_observed(
-            above.join(children, "parent").select(
+            salted_join(children, above, "parent", ["concept"], wide).select(
                 F.col("child").alias("concept"), (F.col("_parent_depth") + 1).alias("depth")
             ),
             F.count(F.lit(1)).alias("n"),
@@ -110,6 +111,7 @@ def path_codes(roots: DataFrame, siblings: DataFrame, n_concepts: int | None = N
     ``n_concepts`` is given and some concept is not reached from any root.
     """
     children = materialize(siblings.select("parent", "concept", "local_id", "local_bits"))
+    wide = hot_keys(children, "parent")
     metrics = (
         F.count(F.lit(1)).alias("n"),
         F.max("bits").alias("w"),
@@ -138,7 +140,7 @@ def path_codes(roots: DataFrame, siblings: DataFrame, n_concepts: int | None = N
             F.col("depth").alias("_parent_depth"),
         )
         nxt, seen = materialize_observed(
-            above.join(children, "parent").select(
+            salted_join(children, above, "parent", ["concept"], wide).select(
                 "concept",
                 (shift_left(F.col("_parent_code"), F.col("local_bits")) + F.col("local_id")).alias("code"),
                 (F.col("_parent_bits") + F.col("local_bits")).alias("bits"),
@@ -182,7 +184,7 @@ def exception_index(extra: DataFrame, dictionary: DataFrame) -> DataFrame:
         F.col("hi").alias("child_hi"),
         F.col("bits").alias("child_bits"),
     )
-    return extra.join(parent, "parent").join(child, "child").select(
+    return salted_join(extra, parent, "parent", ["child"]).join(child, "child").select(
         "parent_lo", "child_lo", "child_hi", "child_bits"
     )
 

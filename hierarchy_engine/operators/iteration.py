@@ -2,8 +2,10 @@
 
 Recursive SQL enumerates paths and has fixed depth and row limits, so
 recursion over graphs runs as a loop of joins on the newest rows only. Each
-round is written to the shared folder before the next starts. With a state
-folder, a stopped job resumes after its last completed round.
+round is written to the shared folder before the next starts, in buckets of its
+key, so that later rounds shuffle only their own candidates and read the known
+rows where they lie. With a state folder, a stopped job resumes after its last
+completed round.
 """
 
 from __future__ import annotations
@@ -17,9 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from pyspark.sql import functions as F
 
-from hierarchy_engine.workspace import materialize_observed
+from hierarchy_engine.workspace import scratch_dir
 
 _DONE = ".done"
+# Bucketed tables that candidates are compared with one after the other; more are merged into one.
+_MOST_TABLES = 6
 
 
 @dataclass
@@ -85,52 +89,72 @@ def semi_naive(
         if rounds and rounds[-1].isEmpty():
             # The stored loop already reached its fixpoint.
             return FixpointResult(rounds=rounds, n_rounds=k - 1)
-    if not rounds:
-        first, _ = _store(seed, state_dir, 0)
-        rounds.append(first)
-        k = 1
-    delta = rounds[-1]
-    while True:
-        known = reduce(lambda a, b: a.unionByName(b), rounds)
-        fresh = _unseen(step(delta, known), known, key)
-        fresh, n_fresh = _store(fresh, state_dir, k)
-        if not n_fresh:
-            break
-        rounds.append(fresh)
-        delta = fresh
-        k += 1
+    known = _KnownRows(spark, key)
+    try:
+        if rounds:
+            known.add(known.write(reduce(lambda a, b: a.unionByName(b), rounds), scratch_dir(spark)))
+        else:
+            rounds.append(_store(known, seed, state_dir, 0)[0])
+            k = 1
+        while True:
+            candidates = step(rounds[-1], reduce(lambda a, b: a.unionByName(b), rounds))
+            fresh, n_fresh = _store(known, known.without(candidates), state_dir, k)
+            if not n_fresh:
+                break
+            rounds.append(fresh)
+            k += 1
+    finally:
+        known.release()
     return FixpointResult(rounds=rounds, n_rounds=k)
 
 
-def _unseen(candidates: DataFrame, known: DataFrame, key: list[str]) -> DataFrame:
-    """Candidates whose key is not known yet, one row per key.
+class _KnownRows:
+    """All rows found so far, in tables bucketed by ``key``.
 
-    De-duplication and the anti-join are one aggregation over candidates and
-    known keys together: a single shuffle, with duplicates combined map-side.
+    Spark reads buckets only through its catalog, so the tables have names there while the loop runs.
     """
-    others = [c for c in candidates.columns if c not in key]
-    flagged = candidates.select(*key, *others, F.lit(0).alias("_seen"))
-    seen = known.select(*key, F.lit(1).alias("_seen"))
-    merged = flagged.unionByName(seen, allowMissingColumns=True)
-    return (
-        merged.groupBy(*key)
-        .agg(*[F.first(c, ignorenulls=True).alias(c) for c in others], F.max("_seen").alias("_seen"))
-        .where(F.col("_seen") == 0)
-        .select(*candidates.columns)
-    )
-
-
-def _store(df: DataFrame, state_dir: str | None, k: int) -> tuple[DataFrame, int]:
-    """Write one round and return the stored table with its row count."""
-    count = F.count(F.lit(1)).alias("n")
-    if state_dir is None:
-        stored, seen = materialize_observed(df, count)
-        return stored, int(seen["n"])
+
+    def __init__(self, spark: SparkSession, key: list[str]):
+        self.spark, self.key = spark, key
+        self.n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.tables: list[str] = []
+        self.named: list[str] = []
+
+    def write(self, df: DataFrame, path: str) -> str:
+        """Write ``df`` to ``path`` and return its name in the catalog."""
+        name = f"known_rows_{uuid.uuid4().hex}"
+        self.named.append(name)
+        dealt = df.repartition(self.n_buckets, *self.key)
+        dealt.write.bucketBy(self.n_buckets, *self.key).sortBy(*self.key).option("path", path).format("parquet").saveAsTable(name)
+        return name
+
+    def add(self, name: str) -> None:
+        self.tables.append(name)
+        if len(self.tables) > _MOST_TABLES:
+            everything = reduce(lambda a, b: a.unionByName(b), [self.spark.table(t).select(*self.key) for t in self.tables])
+            self.tables = [self.write(everything, scratch_dir(self.spark))]
+
+    def without(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose key isn't known, one row per key."""
+        fresh = candidates.dropDuplicates(self.key)
+        for name in self.tables:
+            fresh = fresh.join(self.spark.table(name).select(*self.key), self.key, "left_anti")
+        return fresh.select(*candidates.columns)
+
+    def release(self) -> None:
+        """Take the names out of the catalog; the files stay."""
+        for name in self.named:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _store(known: _KnownRows, df: DataFrame, state_dir: str | None, k: int) -> tuple[DataFrame, int]:
+    """Write one round, add it to the known rows, and return the stored table with its row count."""
     spark = df.sparkSession
     # Every attempt writes to a new folder; the marker, written last, names
     # the attempt that completed, so a half-written round is never read.
-    data_path = f"{state_dir}/round-{k:05d}-{uuid.uuid4().hex[:12]}"
+    path = f"{state_dir}/round-{k:05d}-{uuid.uuid4().hex[:12]}" if state_dir else scratch_dir(spark)
     observation = Observation(f"round{uuid.uuid4().hex}")
-    df.observe(observation, count).write.mode("errorifexists").parquet(data_path)
-    _write_marker(spark, f"{state_dir}/round-{k:05d}{_DONE}", data_path)
-    return spark.read.parquet(data_path), int(observation.get["n"])
+    known.add(known.write(df.observe(observation, F.count(F.lit(1)).alias("n")), path))
+    if state_dir:
+        _write_marker(spark, f"{state_dir}/round-{k:05d}{_DONE}", path)
+    return spark.read.schema(df.schema).parquet(path), int(observation.get["n"])

@@ -18,8 +18,9 @@ from hierarchy_engine.operators import graph
 from hierarchy_engine.operators.closure import ClosureIndex, build_closure_index
 from hierarchy_engine.operators.encoding import EncodingError, IntervalIndex, build_interval_index
 from hierarchy_engine.indexstore import IndexStore, source_fingerprint
-from hierarchy_engine.operators.answers import encode_facts, hot_keys
+from hierarchy_engine.operators.answers import encode_facts
 from hierarchy_engine.operators.intervals import concept_bounds, interval_cover, resolve_workload
+from hierarchy_engine.operators.salting import hot_keys
 from hierarchy_engine.sources.tables import SourceTables, read_source_tables
 from hierarchy_engine.sources.triples import hierarchy_edges, parse_lines, quarantined_lines, type_facts
 from hierarchy_engine.workspace import materialize, new_run_dir, write_table

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators import chains, condensation, inference, links, siblings, spelling
-from hierarchy_engine.operators.answers import fact_counts_by_concept, salted_join
+from hierarchy_engine.operators.answers import fact_counts_by_concept
 from hierarchy_engine.operators.closure import encode_edges
+from hierarchy_engine.operators.salting import salted_join
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.plans.indexes import _closure
 from hierarchy_engine.sources.triples import statements

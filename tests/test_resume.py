@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hierarchy_engine.operators.closure import PAIR_KEY, transitive_closure
-from hierarchy_engine.operators.iteration import semi_naive
+from hierarchy_engine.operators.iteration import _KnownRows, semi_naive
 from tests.conftest import SCRATCH
 
 
@@ -42,3 +42,21 @@ def test_resume_after_stop(spark):
     got = resumed.union()
     assert got.count() == 66
     assert got.exceptAll(full).isEmpty() and full.exceptAll(got).isEmpty()
+
+
+def test_known_rows_are_not_shuffled_again(spark):
+    known = _KnownRows(spark, PAIR_KEY)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for k in range(3):
+            pairs = spark.range(k * 10, k * 10 + 10).selectExpr("id AS ancestor_id", "id + 1 AS descendant_id")
+            known.add(known.write(pairs, tempfile.mkdtemp(prefix="pairs-", dir=SCRATCH) + "/rows"))
+        fresh = known.without(spark.range(40).selectExpr("id AS ancestor_id", "id + 1 AS descendant_id"))
+        plan = fresh._jdf.queryExecution().executedPlan().toString()
+        # The candidates move once, the three known tables never.
+        assert plan.count("LeftAnti") == 3 and plan.count("Exchange ") == 1, plan
+        assert sorted(r.ancestor_id for r in fresh.collect()) == list(range(30, 40))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        known.release()

@@ -6,7 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from hierarchy_engine.operators.answers import hot_keys, salted_join
+from hierarchy_engine.operators.salting import hot_keys, salted_join
 
 
 def _big(spark):
