@@ -84,7 +84,8 @@ def semi_naive(
     k = 0
     if state_dir is not None:
         while (done := _completed_attempt(spark, f"{state_dir}/round-{k:05d}{_DONE}")) is not None:
-            rounds.append(spark.read.parquet(done))
+            # An empty round has no files that could tell its columns.
+            rounds.append(spark.read.schema(seed.schema).parquet(done))
             k += 1
         if rounds and rounds[-1].isEmpty():
             # The stored loop already reached its fixpoint.
