@@ -5,6 +5,8 @@ One concept may carry a large share of all facts, so these joins split popular c
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,6 +45,19 @@ def interval_answers(
     ).select("query_id", "instance")
 
 
+def facts_near(encoded_facts: DataFrame, members: DataFrame, width: int, range_bits: int = 6) -> DataFrame:
+    """The encoded facts in the ranges of ``lo`` that hold the ids ``lo`` of ``members``.
+
+    The ids' space of ``width`` bits is cut into ``2 ** range_bits`` equal parts, and each part's
+    smallest and largest id in ``members`` bound one range. A scan of facts sorted by ``lo`` skips
+    the rest. Facts between two ids of a part stay, so a join has to follow.
+    """
+    part = F.shiftright("lo", max(width - range_bits, 0))
+    spans = members.groupBy(part.alias("_part")).agg(F.min("lo").alias("low"), F.max("lo").alias("high")).collect()
+    wanted = [F.col("lo").between(span.low, span.high) for span in spans]
+    return encoded_facts.where(reduce(lambda left, right: left | right, wanted, F.lit(False)))
+
+
 def closure_subconcepts(workload: DataFrame, index: ClosureIndex, include_self: bool = True) -> DataFrame:
     """Each query's concept and its descendants by the closure: ``(query_id, concept)``.
 

@@ -152,7 +152,7 @@ class HierarchyRun:
 
     def rebuild_interval_index(self) -> None:
         """Build the interval index anew, stored with this run, even where an earlier job left one."""
-        built = build_interval_index(self.edges, self.concepts, self.forest)
+        built = build_interval_index(self.edges)
         self.interval_index = IntervalIndex(
             dictionary=self.save("interval_index", built.dictionary),
             exceptions=self.save("exception_index", built.exceptions),
@@ -167,6 +167,14 @@ class HierarchyRun:
             ids=self.save("concept_ids", built.ids), pairs=self.save("closure_index", built.pairs)
         )
 
+    def _encoded_by_lo(self) -> DataFrame:
+        encoded = encode_facts(self.facts, self.interval_index.dictionary, self.hot_concepts)
+        return encoded.repartitionByRange("lo", "src", "line_no").sortWithinPartitions("lo")
+
+    def reencode_facts(self) -> None:
+        """Encode the facts anew, stored with this run, even where an earlier job left them."""
+        self.encoded_facts_table = self.save("encoded_facts", self._encoded_by_lo())
+
     @cached_property
     def encoded_facts_table(self) -> DataFrame:
         """Facts keyed by interval id ``(instance, lo, src, line_no)``, stored with their dictionary.
@@ -177,9 +185,7 @@ class HierarchyRun:
         index = self.interval_index
 
         def build():
-            encoded = encode_facts(self.facts, index.dictionary, self.hot_concepts)
-            ordered = encoded.repartitionByRange("lo", "src", "line_no").sortWithinPartitions("lo")
-            return {"encoded_facts": ordered, "dictionary": index.dictionary}, {"width": index.width}
+            return {"encoded_facts": self._encoded_by_lo(), "dictionary": index.dictionary}, {"width": index.width}
 
         key = f"{self.hierarchy_key}-{self.facts_key}"
         tables, _ = self.store.get_or_build("encoded_facts", key, build)

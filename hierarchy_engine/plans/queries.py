@@ -244,15 +244,18 @@ def _timed(timings: list, label: str, fn):
     return out
 
 
-def _benchmark(run: HierarchyRun, workload: DataFrame | None, keep_all: DataFrame, write_text: bool) -> DataFrame:
+def _benchmark(run: HierarchyRun, workload: DataFrame, keep_all: DataFrame, write_text: bool) -> DataFrame:
     """Per-query bag counts under both strategies; builds and answers are timed separately.
 
-    Both indexes are built here, so the times are those of real builds. ``workload``
-    is None for the submitted queries, whose stored cover is then used.
+    What both strategies read (edges, facts, popular concepts) is prepared before the clock starts.
+    Everything else is built here, even where an earlier job left it, so first and later runs
+    compare. The interval strategy's encoding of the facts is a step of its own.
     """
+    _ = run.edges, run.facts, run.hot_concepts
     timings: list = []
     _timed(timings, "interval_build", run.rebuild_interval_index)
     _timed(timings, "closure_build", run.rebuild_closure_index)
+    _timed(timings, "interval_fact_encoding", run.reencode_facts)
     interval_index, closure_index = run.interval_index, _closure(run)
     if write_text:
         text_index.write_interval_dictionary(interval_index.dictionary, f"{run.run_dir}/interval_dictionary")
@@ -282,7 +285,7 @@ def run_type_query_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = HierarchyRun(spark, tables_dir, "run_type_query_benchmark")
     queries = run.sources.type_queries.select("query_id", "concept")
-    counts = _benchmark(run, None, queries, write_text=False)
+    counts = _benchmark(run, run.workload, queries, write_text=False)
     result = counts.withColumn("agree", F.col("n_interval") == F.col("n_closure"))
     return run.save("counts", result)
 

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from hierarchy_engine import plans
+from hierarchy_engine.operators.encoding import interval_index_checks
+from hierarchy_engine.workspace import job_root
 from tests.conftest import write_tables
 
 NAMES = "ABCDEFGHZ"
@@ -67,6 +70,25 @@ def test_dictionary(spark, golden):
     assert got == DICTIONARY
 
 
+@pytest.mark.parametrize(
+    ("change", "failed"),
+    [
+        ({}, {}),
+        ({"H": None}, {"n_encoded": 8}),
+        ({"D": (6, 44, 46)}, {"ids_unique": False}),
+        ({"B": (4, 40, 50)}, {"nested_or_disjoint": False}),
+        ({"B": (4, 41, 49)}, {"nested_or_disjoint": False}),
+        ({"G": (63, 45, 46)}, {"width": 63, "fits": False}),
+    ],
+)
+def test_checks_find_a_broken_dictionary(spark, change, failed):
+    rows = [(c(name), *code) for name, code in (DICTIONARY | change).items() if code]
+    dictionary = spark.createDataFrame(rows, "concept string, bits int, lo bigint, hi bigint")
+    concepts = spark.createDataFrame([(c(name),) for name in NAMES], "concept string")
+    healthy = {"n_concepts": 9, "n_encoded": 9, "ids_unique": True, "nested_or_disjoint": True, "width": 7, "fits": True}
+    assert interval_index_checks(dictionary, concepts).first().asDict() == healthy | failed
+
+
 def test_exceptions(spark, golden):
     rows = plans.exception_index(spark, golden).collect()
     assert sorted((r.parent_lo, r.child_lo, r.child_bits) for r in rows) == [(43, 45, 7), (48, 42, 6), (64, 48, 4)]
@@ -103,6 +125,18 @@ def test_strategies_agree(spark, golden):
     assert all(r.agree for r in rows)
 
 
+def test_benchmark_times_every_step_on_later_runs_too(spark, golden):
+    folders = Path(job_root(spark, "run_type_query_benchmark"))
+    for _ in range(2):
+        earlier = set(folders.glob("run-*"))
+        plans.run_type_query_benchmark(spark, golden)
+        (new,) = set(folders.glob("run-*")) - earlier
+        steps = {r.step: r.seconds for r in spark.read.parquet(f"{new}/timings").collect()}
+        assert list(sorted(steps)) == ["closure_answers", "closure_build", "interval_answers", "interval_build", "interval_fact_encoding"]
+        assert min(steps.values()) > 0
+        assert spark.read.parquet(f"{new}/encoded_facts").count() == len(FACTS) - 1
+
+
 def test_single_concept(spark, golden):
     assert plans.instances_of_concept(spark, golden, c("B")).count() == 5
     assert plans.instances_of_concept(spark, golden, c("B"), include_self=False).count() == 5

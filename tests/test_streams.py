@@ -5,8 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+
 from hierarchy_engine import streaming
-from tests.conftest import SCRATCH, iri
+from hierarchy_engine.operators.answers import facts_near
+from hierarchy_engine.plans.context import HierarchyRun
+from tests.conftest import SCRATCH, iri, write_tables
 
 LINES = "src string, line_no bigint, line string, loaded_at timestamp"
 OCTOBER, JANUARY = dt.datetime(2026, 10, 1, 1), dt.datetime(2027, 1, 9, 1)
@@ -70,3 +74,35 @@ def test_keyed_table_keeps_untouched_buckets_and_skips_replays(spark):
     expected = {f"k{i}": i for i in range(20)} | {"k1": 50, None: 7}
     rows = table.read().collect()
     assert len(rows) == 21 and {r.k: r.v for r in rows} == expected
+
+
+QUERIES = "query_id bigint, concept string"
+
+
+@pytest.mark.parametrize("by_interval", [True, False])
+def test_each_submitted_query_is_answered_once(spark, by_interval):
+    edges = [("animal", "dog"), ("animal", "cat"), ("plant", "tree"), ("pet", "dog"), ("pet", "fern"), ("plant", "fern")]
+    facts = [("a", "dog"), ("a", "dog"), ("b", "cat"), ("c", "tree"), ("d", "fern"), ("e", "stone")]
+    tables = write_tables(spark, [(iri(p), iri(c)) for p, c in edges], [(iri(i), iri(c)) for i, c in facts])
+    run = HierarchyRun(spark, tables, "test")
+    intervals, stored = (run.interval_index, run.encoded_facts) if by_interval else (None, run.facts)
+    root = tempfile.mkdtemp(prefix="workload-", dir=SCRATCH)
+    for rows in ([(1, "animal"), (2, "stone"), (3, None)], [(4, "pet"), (5, "tree")], [(6, "stone")]):
+        asked = spark.createDataFrame([(q, c and iri(c)) for q, c in rows], QUERIES)
+        asked.write.mode("append").parquet(f"{root}/landing")
+        submitted = spark.readStream.schema(QUERIES).parquet(f"{root}/landing")
+        streaming.answer_query_stream(
+            submitted, run.closure_index(), stored, f"{root}/out", f"{root}/checkpoint", run.hot_concepts, intervals
+        ).awaitTermination()
+    found = sorted((r.query_id, r.instance) for r in streaming.read_streamed_answers(spark, f"{root}/out").collect())
+    assert found == [(1, iri("a")), (1, iri("a")), (1, iri("b")), (4, iri("a")), (4, iri("a")), (4, iri("d")), (5, iri("c"))]
+
+
+def test_a_batch_reads_only_facts_near_its_subconcepts(spark):
+    path = f"{tempfile.mkdtemp(prefix='near-', dir=SCRATCH)}/facts"
+    spark.range(1024).withColumnRenamed("id", "lo").write.parquet(path)
+    members = spark.createDataFrame([(3,), (5,), (700,), (1023,)], "lo bigint")
+    near = facts_near(spark.read.parquet(path), members, width=10)
+    assert sorted(r.lo for r in near.collect()) == [3, 4, 5, 700, 1023]
+    assert "GreaterThanOrEqual(lo,700)" in near._jdf.queryExecution().toString()
+    assert facts_near(spark.read.parquet(path), members.limit(0), width=10).isEmpty()
