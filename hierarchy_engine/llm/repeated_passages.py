@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from hierarchy_engine.llm.fm_index import FmIndex
 from hierarchy_engine.llm.words import batches_by_size, hash_words, mix, powers
 from hierarchy_engine.operators.ranking import global_rank
+from hierarchy_engine.operators.salting import N_SALT, salted_join
 from hierarchy_engine.workspace import materialize_observed
 
 _STEP = 0xD1342543DE82EF95
@@ -167,19 +168,33 @@ def _repeats_in_shard(
     return np.append(copied[0], doc[again]), np.append(copied[1], start[again])
 
 
+def _frequent(seen: dict, partitions: int) -> dict[int, int]:
+    """Anchors with more than one task's share of all runs, and how many tasks should share each.
+
+    Estimates will do: they decide which task joins a run, never whether it is joined.
+    """
+    share = -(-(seen["n"] or 0) // partitions)
+    return {anchor: -(-n // share) for anchor, n in seen["top"] or [] if n > share}
+
+
 def _repeated_windows(docs: DataFrame, by_id: DataFrame, width: int, shard_segments: int) -> DataFrame:
     """``doc_id`` and ``starts`` (packed word positions) of all windows that also start earlier, one row per document.
 
     ``by_id`` holds the rows of ``docs`` partitioned by ``doc_id``.
     """
     owners = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    runs, seen = materialize_observed(_anchor_runs(docs.where("doc_id IS NOT NULL"), width), F.count(F.lit(1)).alias("n"))
+    # Fewer anchors than tasks can each hold more than one task's share; the sketch tracks several times as many.
+    top = F.expr(f"approx_top_k(anchor, {min(owners, 10_000)}, {min(owners * 20, 1_000_000)})").alias("top")
+    found = _anchor_runs(docs.where("doc_id IS NOT NULL"), width)
+    runs, seen = materialize_observed(found, F.count(F.lit(1)).alias("n"), top)
+    frequent = _frequent(seen, owners)
+    hot = docs.sparkSession.createDataFrame(list(frequent.items()), f"anchor bigint, {N_SALT} int") if frequent else None
     shards = (seen["n"] or 0) // shard_segments + 1
     counts = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Runs of a frequent anchor have no shard of their own: each of their windows gets one.
     shard = F.when(F.col("n") <= shard_segments, F.pmod("anchor", F.lit(shards)))
     by_document = (
-        runs.join(counts, "anchor")
+        salted_join(runs, counts, "anchor", ["doc_id", "place"], hot)
         .select("doc_id", F.struct("place", shard.alias("shard")).alias("run"))
         .groupBy("doc_id")
         .agg(F.collect_list("run").alias("runs"))
