@@ -77,12 +77,13 @@ def forest_depths(root_concepts: DataFrame, forest: DataFrame) -> DataFrame:
     and are absent.
     """
     children = materialize(forest.select("parent", "child"))
+    wide = hot_keys(children, "parent")
     level = materialize(root_concepts.select("concept", F.lit(0).alias("depth")))
     levels = [level]
     while True:
         above = level.select(F.col("concept").alias("parent"), F.col("depth").alias("_parent_depth"))
         nxt, seen = materialize_observed(
-            salted_join(children, above, "parent", ["concept"], wide).select(
+            salted_join(children, above, "parent", ["child"], wide).select(
                 F.col("child").alias("concept"), (F.col("_parent_depth") + 1).alias("depth")
             ),
             F.count(F.lit(1)).alias("n"),
