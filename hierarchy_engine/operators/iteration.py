@@ -15,9 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from hierarchy_engine.workspace import scratch_dir
 
@@ -154,8 +152,9 @@ def _store(known: _KnownRows, df: DataFrame, state_dir: str | None, k: int) -> t
     # Every attempt writes to a new folder; the marker, written last, names
     # the attempt that completed, so a half-written round is never read.
     path = f"{state_dir}/round-{k:05d}-{uuid.uuid4().hex[:12]}" if state_dir else scratch_dir(spark)
-    observation = Observation(f"round{uuid.uuid4().hex}")
-    known.add(known.write(df.observe(observation, F.count(F.lit(1)).alias("n")), path))
+    known.add(known.write(df, path))
     if state_dir:
         _write_marker(spark, f"{state_dir}/round-{k:05d}{_DONE}", path)
-    return spark.read.schema(df.schema).parquet(path), int(observation.get["n"])
+    stored = spark.read.schema(df.schema).parquet(path)
+    # Counted from the file footers: Spark reports no observed metrics for a plan it finds empty while running.
+    return stored, stored.count()

@@ -57,7 +57,7 @@ def test_second_benchmark_builds_again(spark, tables):
     runs = glob(f"{job_root(spark, 'run_type_query_benchmark')}/run-*")
     assert len(glob(f"{job_root(spark, 'run_type_query_benchmark')}/run-*/closure_index")) == len(runs) >= 2
     steps = [r.step for r in newest(spark, "run_type_query_benchmark", "timings").collect()]
-    assert sorted(steps) == ["closure_answers", "closure_build", "interval_answers", "interval_build"]
+    assert sorted(steps) == ["closure_answers", "closure_build", "interval_answers", "interval_build", "interval_fact_encoding"]
 
 
 def test_facts_of_a_popular_concept_span_files(spark):
