@@ -14,6 +14,13 @@ from pyspark.sql import functions as F
 # IRIs in angle brackets or blank nodes; literals never match.
 TRIPLE_PATTERN = r"^\s*(<[^>\s]*>|_:\S+)\s+(<[^>\s]*>)\s+(<[^>\s]*>|_:\S*[^\s.])\s*\.?\s*$"
 
+# A line whose object is a quoted literal with an optional language tag or type:
+# subject, predicate and literal. Nothing is tried twice, so long literals are safe.
+LITERAL_PATTERN = (
+    r"^\s*(<[^>\s]*>|_:\S+)\s+(<[^>\s]*>)\s+"
+    r"(\"[^\"\\]*+(?:\\.[^\"\\]*+)*+\"(?:@[A-Za-z0-9-]+|\^\^<[^>\s]*>)?)\s*\.?\s*$"
+)
+
 # Lines that are skipped rather than quarantined: empty or white space only
 # (space, tab, carriage return), and comments whose first non-blank is '#'.
 BLANK_PATTERN = r"^[ \t\r]*$"

@@ -13,6 +13,8 @@ from hierarchy_engine.plans.curation import (
     summarise_links_by_concept,
 )
 from hierarchy_engine.plans.deliveries import answer_counts_by_export_day, fact_load_delays
+from hierarchy_engine.plans.discovery import answer_link_queries, concept_catalogue, suggest_related_concepts
+from hierarchy_engine.plans.evaluation import evaluate_inheritance_limits
 from hierarchy_engine.plans.extents import (
     approx_concept_extent_sizes,
     approx_distinct_instances_per_query,

@@ -291,6 +291,66 @@ SELECT a.concept AS source_concept, p AS predicate, b.concept AS target_concept,
 FROM links JOIN specific a ON a.instance = s JOIN specific b ON b.instance = o
 WHERE o NOT IN (SELECT concept FROM concepts) GROUP BY ALL"""
 
+ANSWER_LINK_QUERIES_SQL = VIEWS_SQL + f""",
+links AS (
+  SELECT DISTINCT regexp_extract(line, '{_P}', 1) AS s, regexp_extract(line, '{_P}', 2) AS p, regexp_extract(line, '{_P}', 3) AS o
+  FROM abox_lines WHERE regexp_extract(line, '{_P}', 1) <> '')
+SELECT DISTINCT query_id, s AS source, p AS predicate, o AS target
+FROM links JOIN answers ON instance = o WHERE o NOT IN (SELECT concept FROM concepts)"""
+
+_LITERAL = r"""^\s*(<[^>\s]*>|_:\S+)\s+(<[^>\s]*>)\s+("(?:[^"\\]|\\.)*"(?:@[A-Za-z0-9-]+|\^\^<[^>\s]*>)?)\s*\.?\s*$"""
+CONCEPT_CATALOGUE_SQL = VIEWS_SQL + f""",
+literals AS (
+  SELECT DISTINCT regexp_extract(line, '{_LITERAL}', 1) AS s, regexp_extract(line, '{_LITERAL}', 2) AS p,
+         regexp_extract(line, '{_LITERAL}', 3) AS text
+  FROM tbox_lines WHERE regexp_extract(line, '{_LITERAL}', 1) <> ''),
+texts AS (
+  SELECT s AS concept, list(text ORDER BY text) FILTER (WHERE p LIKE '%schema#label>') AS labels,
+         list(text ORDER BY text) FILTER (WHERE p LIKE '%schema#comment>') AS comments
+  FROM literals GROUP BY s),
+parents AS (SELECT child AS concept, list(parent ORDER BY parent) AS parents FROM edges GROUP BY child)
+SELECT c.concept, coalesce(labels, []) AS labels, coalesce(comments, []) AS comments, coalesce(parents, []) AS parents,
+       (SELECT count(*) FROM edges WHERE parent = c.concept)::BIGINT AS n_children,
+       (SELECT count(*) FROM inferred i WHERE i.concept = c.concept)::BIGINT AS n_instances
+FROM concepts c LEFT JOIN texts USING (concept) LEFT JOIN parents USING (concept)"""
+
+SUGGEST_RELATED_CONCEPTS_SQL = VIEWS_SQL + """,
+sizes AS (
+  SELECT ancestor AS concept, 1 - ln(count(*)) / ln((SELECT count(*) FROM concepts)) AS ic FROM up GROUP BY ancestor),
+extents AS (SELECT concept, count(*) AS n_instances FROM inferred GROUP BY concept),
+compared AS (
+  SELECT c.concept AS asked, d.descendant AS concept, max(a.ic) AS shared
+  FROM (SELECT DISTINCT concept FROM workload) c JOIN up u ON u.descendant = c.concept
+  JOIN sizes a ON a.concept = u.ancestor JOIN up d ON d.ancestor = u.ancestor
+  WHERE d.descendant <> c.concept GROUP BY ALL),
+scored AS (
+  SELECT asked, concept, 2 * shared / (c.ic + d.ic) AS similarity, n_instances
+  FROM compared JOIN extents USING (concept) JOIN sizes c ON c.concept = asked JOIN sizes d USING (concept)
+  WHERE shared > 0)
+SELECT query_id, rank::INT AS rank, s.concept, similarity, n_instances::BIGINT AS n_instances
+FROM workload w JOIN (
+  SELECT *, row_number() OVER (PARTITION BY asked ORDER BY similarity DESC, n_instances DESC, concept) AS rank FROM scored) s
+  ON s.asked = w.concept
+WHERE rank <= 10"""
+
+EVALUATE_INHERITANCE_LIMITS_SQL = VIEWS_SQL + """,
+ranked AS (SELECT parent, child, row_number() OVER (PARTITION BY child ORDER BY parent) AS k FROM edges),
+limits AS (SELECT DISTINCT k AS m FROM ranked),
+reach(m, ancestor, descendant) AS (
+  SELECT m, parent, child FROM limits JOIN ranked ON k <= m
+  UNION
+  SELECT r.m, r.ancestor, e.child FROM reach r JOIN ranked e ON e.parent = r.descendant AND e.k <= r.m),
+matched AS (
+  SELECT m, query_id, descendant AS concept FROM workload w JOIN reach ON ancestor = w.concept
+  UNION SELECT m, query_id, concept FROM workload CROSS JOIN limits),
+found AS (SELECT m, count(*) AS n FROM matched JOIN facts USING (concept) GROUP BY m)
+SELECT m::BIGINT AS max_parents,
+       (SELECT count(*) FROM ranked WHERE k <= m)::BIGINT AS n_edges,
+       (SELECT count(*) FROM ranked WHERE k <= m AND k > 1)::BIGINT AS n_extra_edges,
+       (SELECT count(*) FROM reach r WHERE r.m = limits.m)::BIGINT AS n_closure_pairs,
+       coalesce(n, 0)::BIGINT AS n_interval, coalesce(n, 0)::BIGINT AS n_closure
+FROM limits LEFT JOIN found USING (m)"""
+
 
 def _form(term: str) -> str:
     bare = f"trim({term}, chr(32) || chr(9) || chr(13) || chr(10))"

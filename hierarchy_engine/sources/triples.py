@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hierarchy_engine.functions import line_kind, triple_object, triple_predicate, triple_subject
-from hierarchy_engine.functions.terms import BLANK_PATTERN, COMMENT_PATTERN
+from hierarchy_engine.functions.terms import BLANK_PATTERN, COMMENT_PATTERN, LITERAL_PATTERN
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -64,6 +64,14 @@ def statements(lines: DataFrame) -> DataFrame:
     return terms.where("subject <> ''")
 
 
+def literals(lines: DataFrame) -> DataFrame:
+    """``(subject, predicate, literal)`` of every raw line that states a literal; repeated lines repeat their row."""
+    terms = lines.select(
+        *[F.regexp_extract("line", LITERAL_PATTERN, k).alias(name) for k, name in ((1, "subject"), (2, "predicate"), (3, "literal"))]
+    )
+    return terms.where("subject <> ''")
+
+
 def quarantined_lines(parsed: DataFrame) -> DataFrame:
     """Parsed lines that are neither triples, blank nor comments: ``(src, line_no, line)``."""
     return parsed.where(F.col("subject").isNull()).select("src", "line_no", "line")
