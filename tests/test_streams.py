@@ -76,6 +76,18 @@ def test_keyed_table_keeps_untouched_buckets_and_skips_replays(spark):
     assert len(rows) == 21 and {r.k: r.v for r in rows} == expected
 
 
+def test_updates_of_a_keyed_table_write_few_old_rows_again(spark):
+    root = tempfile.mkdtemp(prefix="keyed-", dir=SCRATCH)
+    table = streaming.KeyedTable(spark, root, "k bigint, v bigint", ["k"], ["k"], n_buckets=2)
+    for n in range(17):
+        rows = spark.range(100 * n, 100 * n + 100).selectExpr("id AS k", f"{n} AS v")
+        assert table.upsert(rows.unionByName(spark.createDataFrame([(0, n)], "k bigint, v bigint")), "s", n)
+    stored = {r.k: r.v for r in table.read().collect()}
+    assert stored == {k: k // 100 for k in range(1, 1700)} | {0: 16} and table.read().count() == 1700
+    written = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").schema("k bigint").parquet(root)
+    assert written.count() < 2 * 1800
+
+
 QUERIES = "query_id bigint, concept string"
 
 
