@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hierarchy_engine.operators import iteration
 from hierarchy_engine.operators.closure import PAIR_KEY, transitive_closure
 from hierarchy_engine.operators.iteration import _KnownRows, semi_naive
 from tests.conftest import SCRATCH
@@ -60,3 +62,21 @@ def test_known_rows_are_not_shuffled_again(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
         known.release()
+
+
+def test_short_loops_store_no_file_per_bucket(spark):
+    state = tempfile.mkdtemp(prefix="rounds-", dir=SCRATCH)
+    edges = spark.range(200).selectExpr("id AS parent_id", "id + 1000 AS child_id")
+    assert transitive_closure(edges, state).count() == 200
+    assert len(list(Path(state).glob("round-00000-*/*.parquet"))) < 8
+
+
+def test_known_rows_move_into_buckets_once_they_are_many(spark, monkeypatch):
+    edges = spark.createDataFrame([(n, n + 1) for n in range(9)] + [(n, n + 2) for n in range(8)], "parent_id long, child_id long")
+    few = sorted(tuple(r) for r in transitive_closure(edges).collect())
+    assert few == [(a, d) for a in range(10) for d in range(a + 1, 10)]
+    moved, write = [], _KnownRows.write
+    monkeypatch.setattr(iteration, "_ROWS_PER_BUCKET", 3)
+    monkeypatch.setattr(_KnownRows, "write", lambda self, df, path: moved.append(path) or write(self, df, path))
+    assert sorted(tuple(r) for r in transitive_closure(edges).collect()) == few
+    assert moved
