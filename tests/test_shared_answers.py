@@ -31,3 +31,8 @@ def test_a_concept_is_followed_once_for_all_its_queries(spark, tables):
     run = HierarchyRun(spark, tables, "test")
     assert sorted(r.concept for r in run.asked.collect()) == [iri("animal"), iri("pet")]
     assert run.asked_cover.where("outermost").count() == 3
+
+
+def test_answers_are_not_stored_before_they_are_returned(spark, tables):
+    for job in (plans.typed_answers_with_source, plans.inherited_instances):
+        assert any("fact_lines" in path for path in job(spark, tables).inputFiles()), job.__name__
