@@ -117,6 +117,16 @@ def fact_answers(subconcepts: DataFrame, facts: DataFrame, hot: DataFrame | None
     ).select("query_id", "instance", "concept")
 
 
+def answer_checksums(found: DataFrame) -> DataFrame:
+    """Rows and checksums of each query's bag of instances, the same in whatever order they come: ``(query_id, sums)``.
+
+    The checksums are sums of two independent 64-bit hashes by halves, so that they do not overflow.
+    """
+    hashes = [F.xxhash64(F.lit(seed), F.col("instance")) for seed in (1, 2)]
+    halves = [half for h in hashes for half in (F.shiftrightunsigned(h, 32), h.bitwiseAND(F.lit(0xFFFFFFFF)))]
+    return found.groupBy("query_id").agg(F.array(F.count(F.lit(1)), *[F.sum(half) for half in halves]).alias("sums"))
+
+
 def fact_counts_by_concept(facts: DataFrame) -> DataFrame:
     """Facts per concept, pre-aggregated map-side: ``(concept, n_facts)``."""
     return facts.groupBy("concept").agg(F.count(F.lit(1)).alias("n_facts"))

@@ -300,28 +300,28 @@ def run_type_query_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strategy_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Answers whose multiplicity differs between the two strategies (empty when both are right)."""
+    """Answers whose multiplicity differs between the two strategies (empty when both are right).
+
+    Checksums of all answers of both strategies show which concepts differ; only theirs are compared one by one.
+    """
     run = HierarchyRun(spark, tables_dir, "strategy_mismatches")
-    by_interval = (
-        _interval_answers(run, _interval_subconcepts(run))
-        .groupBy("query_id", "instance")
-        .agg(F.count(F.lit(1)).alias("n_interval"))
+    by_lo, by_name = materialize(_interval_subconcepts(run)), materialize(_closure_subconcepts(run))
+    sums = answers.answer_checksums(_interval_answers(run, by_lo)).join(
+        answers.answer_checksums(_closure_answers(run, by_name)).withColumnRenamed("sums", "_sums"), "query_id", "full"
     )
-    by_closure = (
-        _closure_answers(run, _closure_subconcepts(run)).groupBy("query_id", "instance").agg(F.count(F.lit(1)).alias("n_closure"))
-    )
-    zero = F.lit(0).cast("long")
-    differing = (
-        by_interval.join(by_closure, ["query_id", "instance"], "full")
-        .select(
-            "query_id",
-            "instance",
-            F.coalesce(F.col("n_interval").cast("long"), zero).alias("n_interval"),
-            F.coalesce(F.col("n_closure").cast("long"), zero).alias("n_closure"),
-        )
-        .where(F.col("n_interval") != F.col("n_closure"))
+    differing = materialize(sums.where(~F.col("sums").eqNullSafe(F.col("_sums"))).select("query_id"))
+    if differing.isEmpty():
+        return spark.createDataFrame([], "query_id bigint, instance string, n_interval bigint, n_closure bigint")
+    by_interval = _interval_answers(run, by_lo.join(differing, "query_id", "left_semi"))
+    by_closure = _closure_answers(run, by_name.join(differing, "query_id", "left_semi"))
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    counts = (
+        by_interval.select("*", one.alias("_interval"), none.alias("_closure"))
+        .unionByName(by_closure.select("*", none.alias("_interval"), one.alias("_closure")))
+        .groupBy("query_id", "instance")
+        .agg(F.sum("_interval").alias("n_interval"), F.sum("_closure").alias("n_closure"))
     )
-    return run.for_every_query(differing)
+    return run.for_every_query(counts.where(F.col("n_interval") != F.col("n_closure")))
 
 
 # Seeded workloads -------------------------------------------------------------------------------

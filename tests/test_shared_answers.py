@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from hierarchy_engine import plans
+from hierarchy_engine.plans import queries
 from hierarchy_engine.plans.context import HierarchyRun
 from tests.conftest import iri, write_tables
 
@@ -36,3 +37,17 @@ def test_a_concept_is_followed_once_for_all_its_queries(spark, tables):
 def test_answers_are_not_stored_before_they_are_returned(spark, tables):
     for job in (plans.typed_answers_with_source, plans.inherited_instances):
         assert any("fact_lines" in path for path in job(spark, tables).inputFiles()), job.__name__
+
+
+def test_answers_only_one_strategy_gives_are_listed(spark, tables, monkeypatch):
+    moved, right = [], queries._closure_answers
+
+    def one_instance_renamed(run, subconcepts):
+        moved.append(right(run, subconcepts).replace(iri("b"), iri("c"), "instance"))
+        return moved[-1]
+
+    monkeypatch.setattr(queries, "_closure_answers", one_instance_renamed)
+    found = sorted(tuple(r) for r in plans.strategy_mismatches(spark, tables).collect())
+    assert found == sorted([(n, iri("b"), 1, 0) for n in range(40)] + [(n, iri("c"), 0, 1) for n in range(40)])
+    # The first pass only sums up the answers; the second reads those of the one concept that differs.
+    assert [f.select("query_id").distinct().count() for f in moved] == [2, 1]
