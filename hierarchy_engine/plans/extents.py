@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from hierarchy_engine.operators import inference
 from hierarchy_engine.operators.answers import closure_subconcepts, fact_counts_by_concept
+from hierarchy_engine.operators.salting import dealt
 from hierarchy_engine.plans.context import HierarchyRun
 from hierarchy_engine.plans.indexes import _closure
 from hierarchy_engine.workspace import materialize
@@ -17,7 +18,7 @@ from hierarchy_engine.workspace import materialize
 class _TypeRun(HierarchyRun):
     @cached_property
     def asserted(self) -> DataFrame:
-        return inference.asserted_types(self.facts)
+        return materialize(inference.asserted_types(dealt(self.facts, self.n_facts, "instance")))
 
     @cached_property
     def upward(self) -> DataFrame:
@@ -25,7 +26,15 @@ class _TypeRun(HierarchyRun):
 
     @cached_property
     def inferred(self) -> DataFrame:
-        return inference.inferred_types(self.asserted, self.upward)
+        return inference.inferred_types(self.asserted, self.upward, self.n_inferred)
+
+    @cached_property
+    def n_facts(self) -> int:
+        return self.facts.count()
+
+    @cached_property
+    def n_inferred(self) -> int:
+        return inference.n_inferred(self.asserted, self.upward)
 
 
 def inferred_types(spark: SparkSession, tables_dir: str) -> DataFrame:
