@@ -51,7 +51,8 @@ def most_specific_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 def instance_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per instance: fact lines, distinct known asserted types and distinct inferred types."""
     run = _TypeRun(spark, tables_dir, "instance_type_counts")
-    lines = run.facts.groupBy("instance").agg(F.count(F.lit(1)).alias("n_facts"))
+    # Dealt like the inferred types, so that both lie together.
+    lines = dealt(run.facts.select("instance"), run.n_inferred, "instance").groupBy("instance").agg(F.count(F.lit(1)).alias("n_facts"))
     types = run.inferred.groupBy("instance").agg(
         F.count_if("asserted").alias("n_asserted"), F.count(F.lit(1)).alias("n_inferred")
     )
