@@ -1,5 +1,8 @@
-"""Jobs that make many rows of few get more tasks as these rows grow."""
+"""Jobs that make many rows of few get more tasks as these rows grow, and repeat answers last."""
 
+from conftest import iri, write_tables
+
+from hierarchy_engine import plans
 from hierarchy_engine.operators import inference, salting
 
 
@@ -12,3 +15,17 @@ def test_tasks_follow_the_number_of_inferred_types(spark, monkeypatch):
     expected = {(f"i{n}", f"c{j}", j < 2) for n in range(40) for j in range(10)}
     rows = [tuple(r) for r in found.collect()]
     assert len(rows) == len(expected) and set(rows) == expected
+
+
+def _tables(spark):
+    edges = [(iri("Top"), iri("A")), (iri("Top"), iri("B")), (iri("A"), iri("C")), (iri("B"), iri("C"))]
+    facts = [("<urn:i:1>", iri("A")), ("<urn:i:1>", iri("C")), ("<urn:i:1>", iri("C")), ("<urn:i:2>", iri("B")), ("<urn:i:2>", iri("A"))]
+    return write_tables(spark, edges, facts, [(1, iri("Top")), (2, iri("Top")), (3, iri("B")), (4, iri("C")), (5, None)])
+
+
+def test_distinct_answers_are_found_before_queries_repeat_them(spark):
+    found = plans.distinct_instances(spark, _tables(spark))
+    one, two = "<urn:i:1>", "<urn:i:2>"
+    assert sorted(tuple(r) for r in found.collect()) == [(1, one), (1, two), (2, one), (2, two), (3, one), (3, two), (4, one)]
+    last_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1].splitlines()[0]
+    assert "_asked" not in last_join and "lo#" in last_join
