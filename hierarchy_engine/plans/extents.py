@@ -106,13 +106,14 @@ def approx_concept_extent_sizes(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_distinct_instances_per_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct matching instances per resolved workload query.
 
-    Sketches are built once per concept and merged over each query's
-    subconcepts, so no fact is joined to the workload.
+    Sketches are built once per concept and merged once over the subconcepts of each
+    concept asked for, so no fact is joined to the workload and queries share estimates.
     """
     run = _TypeRun(spark, tables_dir, "approx_distinct_instances_per_query")
     sketches = inference.concept_sketches(run.facts)
-    members = closure_subconcepts(run.workload, _closure(run))
+    members = closure_subconcepts(run.asked, _closure(run))
     estimates = inference.merged_estimates(members, sketches, "query_id")
-    return run.workload.select("query_id").join(estimates, "query_id", "left").select(
+    found = run.asked.select("query_id").join(estimates, "query_id", "left").select(
         "query_id", F.coalesce(F.col("est_instances"), F.lit(0.0)).alias("est_instances")
     )
+    return run.for_every_query(found)

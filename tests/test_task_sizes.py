@@ -29,3 +29,10 @@ def test_distinct_answers_are_found_before_queries_repeat_them(spark):
     assert sorted(tuple(r) for r in found.collect()) == [(1, one), (1, two), (2, one), (2, two), (3, one), (3, two), (4, one)]
     last_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1].splitlines()[0]
     assert "_asked" not in last_join and "lo#" in last_join
+
+
+def test_queries_for_one_concept_share_its_estimate(spark):
+    found = plans.approx_distinct_instances_per_query(spark, _tables(spark))
+    assert sorted((r.query_id, round(r.est_instances)) for r in found.collect()) == [(1, 2), (2, 2), (3, 2), (4, 1)]
+    last_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1].splitlines()[0]
+    assert "_asked" in last_join
