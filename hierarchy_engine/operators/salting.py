@@ -30,14 +30,15 @@ def _target_partitions(df: DataFrame) -> int:
 def dealt(df: DataFrame, n_rows: int, key: str | list[str], always: bool = False) -> DataFrame:
     """``df`` dealt by ``key`` to so many tasks that each gets about a million of its ``n_rows`` rows.
 
-    Few rows are left as they are: there the session's number of shuffle partitions is enough,
-    and Spark merges small ones. With ``always`` they are dealt too, to that number. Two tables dealt
-    for the same ``n_rows`` join without another shuffle.
+    One task's rows are left as they are; with ``always`` they are dealt too. More rows get the session's
+    number of shuffle partitions at least. That number is always given, as Spark otherwise merges partitions
+    that are small before a join, however many rows the join makes of them. Two tables dealt for the same
+    ``n_rows`` join without another shuffle.
     """
     key = [key] if isinstance(key, str) else key
     partitions = -(-n_rows // _ROWS_PER_TASK)
-    if partitions > _target_partitions(df):
-        return df.repartition(partitions, *key)
+    if partitions > 1:
+        return df.repartition(max(partitions, _target_partitions(df)), *key)
     return df.repartition(*key) if always else df
 
 

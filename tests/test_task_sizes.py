@@ -36,3 +36,13 @@ def test_queries_for_one_concept_share_its_estimate(spark):
     assert sorted((r.query_id, round(r.est_instances)) for r in found.collect()) == [(1, 2), (2, 2), (3, 2), (4, 1)]
     last_join = found._jdf.queryExecution().optimizedPlan().toString().split("Join", 1)[1].splitlines()[0]
     assert "_asked" in last_join
+
+
+def test_tasks_are_not_merged_where_a_join_makes_many_rows_of_few(spark, monkeypatch):
+    # 760 inferred types from 80 asserted ones: few enough for the session's 8 partitions, too many for one task.
+    monkeypatch.setattr(salting, "_ROWS_PER_TASK", 100)
+    asserted = spark.createDataFrame([(f"i{n}", c) for n in range(40) for c in ("c0", "c1")], "instance string, concept string")
+    above = [(f"c{k}", f"c{j}") for k in range(10) for j in range(k, 10)]
+    found = inference.inferred_types(asserted, spark.createDataFrame(above, "descendant string, ancestor string"))
+    assert found.count() == 40 * 10
+    assert found.rdd.getNumPartitions() == 8
