@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from glob import glob
 
 import pytest
 
 from hierarchy_engine import plans
+from hierarchy_engine.operators import siblings
 from hierarchy_engine.operators.encoding import build_interval_index
 from hierarchy_engine.workspace import job_root
 from tests.conftest import data_dir, iri, write_tables
@@ -78,6 +79,15 @@ def test_parent_with_many_children_forms_no_pairs_without_a_shared_instance(spar
     assert named(got.collect()) == {("00007", "00008", 1), ("00007", "00009", 1), ("00008", "00009", 1)}
 
 
+def test_instances_with_the_same_types_are_one_numbered_set(spark):
+    typed = spark.createDataFrame([("i1", 1), ("i1", 2), ("i2", 2), ("i2", 1), ("i3", 2)], "instance string, id long")
+    sets = defaultdict(set)
+    for r in siblings.type_combinations(typed).collect():
+        assert isinstance(r.set_id, int)
+        sets[r.set_id, r.n_instances].add(r.id)
+    assert sorted((n, sorted(ids)) for (_, n), ids in sets.items()) == [(1, [2]), (2, [1, 2])]
+
+
 def test_links_count_once_per_pair_of_types(spark):
     facts = [("<urn:i:1>", iri("B")), ("<urn:i:1>", iri("C")), ("<urn:i:1>", iri("A")), ("<urn:i:2>", iri("B")), ("<urn:c:B>", iri("C"))]
     linked = ["<urn:i:1> <p> <urn:i:2> .", "<urn:i:1> <p> <urn:i:2>.", "<urn:i:1> <q> <urn:i:2> .", "<urn:i:1> <p> <urn:i:1> .",
