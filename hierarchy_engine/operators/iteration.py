@@ -148,12 +148,16 @@ class _KnownRows:
             self.few, self.n_few = [], 0
 
     def without(self, candidates: DataFrame) -> DataFrame:
-        """The candidates whose key isn't known, one row per key."""
+        """The candidates whose key isn't known, one row per key.
+
+        Known rows are merged where they lie. Small files can hold many rows, and a broadcast would
+        send all of them through the driver again in every round.
+        """
         fresh = candidates.dropDuplicates(self.key)
         if self.few:
-            fresh = fresh.join(reduce(lambda a, b: a.unionByName(b), self.few), self.key, "left_anti")
+            fresh = fresh.join(reduce(lambda a, b: a.unionByName(b), self.few).hint("merge"), self.key, "left_anti")
         for name in self.tables:
-            fresh = fresh.join(self.spark.table(name).select(*self.key), self.key, "left_anti")
+            fresh = fresh.join(self.spark.table(name).select(*self.key).hint("merge"), self.key, "left_anti")
         return fresh.select(*candidates.columns)
 
     def release(self) -> None:

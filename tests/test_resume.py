@@ -80,3 +80,12 @@ def test_known_rows_move_into_buckets_once_they_are_many(spark, monkeypatch):
     monkeypatch.setattr(_KnownRows, "write", lambda self, df, path: moved.append(path) or write(self, df, path))
     assert sorted(tuple(r) for r in transitive_closure(edges).collect()) == few
     assert moved
+
+
+def test_known_rows_do_not_pass_through_the_driver(spark):
+    known = _KnownRows(spark, PAIR_KEY)
+    stored = _chain_edges(spark, 50).toDF(*PAIR_KEY)
+    known.keep(stored, 49)
+    fresh = known.without(_chain_edges(spark, 60).toDF(*PAIR_KEY))
+    assert fresh.count() == 10
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
