@@ -75,7 +75,8 @@ def summarise_links_by_concept(spark: SparkSession, tables_dir: str) -> DataFram
     aren't links, and neither are those whose object is no record or a concept.
     """
     run = HierarchyRun(spark, tables_dir, "summarise_links_by_concept")
-    types = materialize(inference.most_specific_types(inference.asserted_types(run.facts), _closure(run)))
+    asserted = materialize(inference.asserted_types(run.facts))
+    types = materialize(inference.most_specific_types(asserted, _closure(run)))
     records = types.select(F.col("instance").alias("record")).distinct()
     records = records.join(run.concepts.select(F.col("concept").alias("record")), "record", "left_anti")
     found = materialize(links.record_links(statements(run.sources.abox_lines), records))

@@ -4,6 +4,8 @@ from conftest import iri, write_tables
 
 from hierarchy_engine import plans
 from hierarchy_engine.operators import inference, salting
+from hierarchy_engine.operators.closure import ClosureIndex
+from hierarchy_engine.workspace import materialize
 
 
 def test_tasks_follow_the_number_of_inferred_types(spark, monkeypatch):
@@ -46,3 +48,13 @@ def test_tasks_are_not_merged_where_a_join_makes_many_rows_of_few(spark, monkeyp
     found = inference.inferred_types(asserted, spark.createDataFrame(above, "descendant string, ancestor string"))
     assert found.count() == 40 * 10
     assert found.rdd.getNumPartitions() == 8
+
+
+def test_most_specific_types_work_out_typed_instances_once(spark):
+    ids = materialize(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "concept string, id long"))
+    pairs = materialize(spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "ancestor_id long, descendant_id long"))
+    asserted = spark.createDataFrame([("i", "a"), ("i", "c"), ("j", "b"), ("j", "x")], "instance string, concept string")
+    found = inference.most_specific_types(asserted, ClosureIndex(ids, pairs))
+    assert sorted(map(tuple, found.collect())) == [("i", "c"), ("j", "b")]
+    # The result reads stored rows, not the asserted types again in each of its steps.
+    assert "LogicalRDD" not in found._jdf.queryExecution().optimizedPlan().toString()
